@@ -1,0 +1,5 @@
+-- uses: fact_diagnoses
+SELECT
+    row_number() OVER (ORDER BY encounter_diagnosis_id) AS bridge_id,
+    encounter_id, diagnosis_id, diagnosis_sequence
+FROM fact_diagnoses

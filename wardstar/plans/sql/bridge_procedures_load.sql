@@ -1,0 +1,5 @@
+-- uses: fact_procedures
+SELECT
+    row_number() OVER (ORDER BY encounter_procedure_id) AS bridge_id,
+    encounter_id, procedure_id, strftime(procedure_date, '%Y%m%d')::INTEGER AS procedure_date_key
+FROM fact_procedures

@@ -1,0 +1,219 @@
+"""Made-up source tables of any size, for load tests and for environments without patient data.
+
+Every value is a hash of the seed, its purpose and the row's id. The tables are therefore the same
+however they are partitioned, and a lost task recomputes exactly the rows that it lost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardstar.functions.clinical import (
+    DENIED,
+    EMERGENCY,
+    INPATIENT,
+    OUTPATIENT,
+    PAID,
+    PENDING,
+    is_inpatient,
+)
+from wardstar.functions.dates import SECONDS_PER_DAY, day_of
+from wardstar.operators.constraints import conform
+from wardstar.schemas import SOURCE
+from wardstar.sources.tables import Tables
+
+# Shares of encounter types and claim statuses, in percent.
+TYPE_SHARES = {OUTPATIENT: 60, INPATIENT: 20, EMERGENCY: 20}
+STATUS_SHARES = {PAID: 50, PENDING: 25, DENIED: 25}
+
+# Duration of each encounter type: fewest units, most units, and seconds in a unit.
+DURATIONS = {OUTPATIENT: (15, 60, 60), INPATIENT: (1, 10, 86_400), EMERGENCY: (2, 12, 3_600)}
+
+CREDENTIALS = ("MD", "DO", "NP", "PA")
+SYLLABLES = ("ba", "del", "fi", "gor", "ha", "jun", "ke", "lor", "mi", "nat", "ru", "sel", "tov")
+HISTORY_DAYS = 730
+OLDEST_AGE = 90
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Reproducible random values for each row, told apart by their purpose."""
+
+    seed: int
+    row_id: str
+
+    def number(self, purpose: str, low: int, high: int) -> Column:
+        """An integer from low to high, both included."""
+        hashed = F.xxhash64(F.lit(f"{self.seed} {purpose}"), self.row_id)
+        return F.pmod(hashed, F.lit(high - low + 1)) + low
+
+    def choice(self, purpose: str, values: Sequence) -> Column:
+        return F.get(F.lit(list(values)), self.number(purpose, 0, len(values) - 1).cast("int"))
+
+    def weighted(self, purpose: str, shares: dict[str, int]) -> Column:
+        roll, reached, chosen = self.number(purpose, 1, sum(shares.values())), 0, []
+        for value, share in shares.items():
+            reached += share
+            chosen.append(F.when(roll <= reached, value))
+        return F.coalesce(*chosen)
+
+    def name(self, purpose: str) -> Column:
+        first = self.choice(f"{purpose} start", [syllable.title() for syllable in SYLLABLES])
+        return F.concat(first, *(self.choice(f"{purpose} {n}", SYLLABLES) for n in range(2)))
+
+
+def synthetic_source(
+    spark: SparkSession,
+    lists: Tables,
+    *,
+    providers: int,
+    patients: int,
+    encounters: int,
+    as_of: date,
+    seed: int = 0,
+) -> Tables:
+    """Ten consistent source tables: the four code lists of `lists`, and six that are made up."""
+
+    def ids(name: str) -> list[int]:
+        """Code lists do not grow with the hospital, so their ids fit in an expression."""
+        found = sorted(key for (key,) in lists[name].select(SOURCE[name].key).collect())
+        if not found:
+            raise ValueError(f"{name} has no row to choose from")
+        return found
+
+    if encounters and not (providers and patients):
+        raise ValueError("encounters need at least one provider and one patient")
+    departments = ids("departments")
+    visits = synthetic_encounters(spark, encounters, patients, providers, departments, as_of, seed)
+    tables = {
+        "providers": synthetic_providers(spark, providers, ids("specialties"), departments, seed),
+        "patients": synthetic_patients(spark, patients, as_of, seed),
+        "encounters": visits,
+        "encounter_diagnoses": synthetic_diagnoses(visits, ids("diagnosis_codes"), seed),
+        "encounter_procedures": synthetic_procedures(visits, ids("procedure_codes"), seed),
+        "billing": synthetic_billing(visits, seed),
+    }
+    made_up = {name: conform(rows, SOURCE[name]) for name, rows in tables.items()}
+    return Tables.of(**made_up, **{name: lists[name] for name in SOURCE if name not in made_up})
+
+
+def synthetic_providers(
+    spark: SparkSession, count: int, specialties: list[int], departments: list[int], seed: int
+) -> DataFrame:
+    """Providers of any specialty. Those of one specialty share a department."""
+    draw = Draws(seed, "provider_id")
+    homes = [departments[n % len(departments)] for n in range(len(specialties))]
+    return _numbered(spark, count, "provider_id").withColumns(
+        {
+            "first_name": draw.name("provider's first name"),
+            "last_name": draw.name("provider's last name"),
+            "credential": draw.choice("credential", CREDENTIALS),
+            "specialty_id": draw.choice("specialty", specialties),
+            "department_id": draw.choice("specialty", homes),
+        }
+    )
+
+
+def synthetic_patients(spark: SparkSession, count: int, as_of: date, seed: int) -> DataFrame:
+    """Patients aged 0 to 90, with consecutive record numbers."""
+    draw = Draws(seed, "patient_id")
+    days_old = draw.number("age", 0, (OLDEST_AGE + 1) * 365).cast("int")
+    return _numbered(spark, count, "patient_id").withColumns(
+        {
+            "first_name": draw.name("first name"),
+            "last_name": draw.name("last name"),
+            "date_of_birth": F.date_sub(F.lit(as_of), days_old),
+            "gender": draw.choice("gender", "MF"),
+            "mrn": F.format_string("MRN%05d", "patient_id"),
+        }
+    )
+
+
+def synthetic_encounters(
+    spark: SparkSession,
+    count: int,
+    patients: int,
+    providers: int,
+    departments: list[int],
+    as_of: date,
+    seed: int,
+) -> DataFrame:
+    """Encounters in the two years before `as_of`, whose duration depends on their type."""
+    draw = Draws(seed, "encounter_id")
+    seconds_ago = draw.number("start", 1, HISTORY_DAYS * SECONDS_PER_DAY)
+    start = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(secs=seconds_ago)
+    seconds = F.coalesce(
+        *(
+            F.when(F.col("encounter_type") == kind, draw.number("duration", fewest, most) * unit)
+            for kind, (fewest, most, unit) in DURATIONS.items()
+        )
+    )
+    rows = _numbered(spark, count, "encounter_id").withColumns(
+        {
+            "patient_id": draw.number("patient", 1, patients),
+            "provider_id": draw.number("provider", 1, providers),
+            "department_id": draw.choice("department", departments),
+            "encounter_type": draw.weighted("type", TYPE_SHARES),
+            "encounter_date": start,
+        }
+    )
+    end = F.col("encounter_date") + F.make_dt_interval(secs=seconds)
+    return rows.withColumn("discharge_date", end)
+
+
+def synthetic_diagnoses(encounters: DataFrame, diagnoses: list[int], seed: int) -> DataFrame:
+    """One to three different diagnoses for each encounter, ranked from 1."""
+    rows = _with_distinct_codes(encounters, "diagnosis", diagnoses, most=3, seed=seed)
+    return rows.withColumn("diagnosis_sequence", F.col("position") + 1)
+
+
+def synthetic_procedures(encounters: DataFrame, procedures: list[int], seed: int) -> DataFrame:
+    """One or two different procedures for each encounter, done on its first day."""
+    rows = _with_distinct_codes(encounters, "procedure", procedures, most=2, seed=seed)
+    return rows.withColumn("procedure_date", day_of("encounter_date"))
+
+
+def synthetic_billing(encounters: DataFrame, seed: int) -> DataFrame:
+    """One claim for each encounter, dated 1 to 30 days after its start.
+
+    It asks for 100 to 5,000, or five times that for an inpatient; 60% to 90% of it is allowed.
+    """
+    draw = Draws(seed, "encounter_id")
+    cents = draw.number("amount", 10_000, 500_000) * F.when(is_inpatient(), 5).otherwise(1)
+    asked = cents.cast("decimal(12,0)") / 100
+    delay = draw.number("delay", 1, 30).cast("int")
+    return encounters.withColumns(
+        {
+            "billing_id": F.col("encounter_id"),
+            "claim_amount": asked,
+            "allowed_amount": asked * draw.number("allowed share", 600, 900) / 1_000,
+            "claim_date": F.date_add(day_of("encounter_date"), delay),
+            "claim_status": draw.weighted("status", STATUS_SHARES),
+        }
+    )
+
+
+def _numbered(spark: SparkSession, count: int, key: str) -> DataFrame:
+    return spark.range(1, count + 1).toDF(key)
+
+
+def _with_distinct_codes(
+    encounters: DataFrame, kind: str, codes: list[int], most: int, seed: int
+) -> DataFrame:
+    """Expand encounters into codes that lie a stride apart, too short to come back to the first."""
+    draw, most = Draws(seed, "encounter_id"), min(most, len(codes))
+    positions = F.sequence(F.lit(0), draw.number(f"{kind} count", 0, most - 1))
+    first = draw.number(f"first {kind}", 0, len(codes) - 1)
+    stride = draw.number(f"{kind} stride", 1, len(codes) // most)
+    index = ((first + F.col("position") * stride) % len(codes)).cast("int")
+    return encounters.withColumn("position", F.explode(positions)).withColumns(
+        {
+            f"encounter_{kind}_id": (F.col("encounter_id") - 1) * most + F.col("position") + 1,
+            f"{kind}_id": F.get(F.from_json(F.lit(str(codes)), "array<bigint>"), index),
+        }
+    )
