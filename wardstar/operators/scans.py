@@ -69,6 +69,7 @@ class OrderedGroups:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column, ...]
+    is_hot: Column | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -83,19 +84,24 @@ class OrderedGroups:
         return self._scan(measures, backwards=True)
 
     def _scan(self, measures: dict[str, Running], backwards: bool) -> OrderedGroups:
-        frame, partition = self.frame, list(self.keys)
-        carried = dict.fromkeys(measures, F.lit(None))
-        if SLICE in frame.columns:
-            partition.append(SLICE)
+        is_sliced = self.is_hot is not None
+        partition = [*self.keys, SLICE] if is_sliced else self.keys
+
+        def own(measure: Running) -> Column:
+            window = _window(partition, self.order, backwards, measure.include_current)
+            return measure.fold(measure.value).over(window)
+
+        def corrected(name: str) -> Column:
+            carried = F.col("_carried")[name] if is_sliced else F.lit(None)
+            return measures[name].combine(F.col(name), carried)
+
+        frame = self.frame.withColumns({name: own(measure) for name, measure in measures.items()})
+        if is_sliced:
             # At most two rows for each cut, whose number `piece_rows` bounds.
             earlier = F.broadcast(self._earlier_slices(measures, backwards))
             frame = frame.withColumn("_part", F.struct(*partition)).join(earlier, "_part", "left")
-            carried = {name: F.col("_carried")[name] for name in measures}
-        columns = {}
-        for name, measure in measures.items():
-            window = _window(partition, self.order, backwards, measure.include_current)
-            columns[name] = measure.combine(measure.fold(measure.value).over(window), carried[name])
-        return replace(self, frame=frame.withColumns(columns).drop("_part", "_carried"))
+        frame = frame.withColumns({name: corrected(name) for name in measures})
+        return replace(self, frame=frame.drop("_part", "_carried"))
 
     def _earlier_slices(self, measures: dict[str, Running], backwards: bool) -> DataFrame:
         """For each slice of a hot group, the measures over all slices scanned before it."""
@@ -107,7 +113,7 @@ class OrderedGroups:
             return (F.min_by if backwards else F.max_by)(measure.value, position)
 
         slices = (
-            self.frame.where(F.col(SLICE).isNotNull())
+            self.frame.where(self.is_hot)
             .groupBy(*self.keys, SLICE)
             .agg(*(over_slice(measure).alias(name) for name, measure in measures.items()))
         )
@@ -133,13 +139,18 @@ def ordered(
     input is read more than once: pass stored rows, or name in `sample_from` a stored table with
     the same order and group columns that they derive from.
     """
-    order = tuple(as_column(column) for column in by)
+    keys, order = tuple(within), tuple(as_column(column) for column in by)
     sampled = rows if sample_from is None else sample_from
-    if not within or not is_small(sampled):
-        slice_number = _slice_number(sampled, within, order)
-        if slice_number is not None:
-            rows = rows.withColumn(SLICE, slice_number)
-    return OrderedGroups(rows, tuple(within), order)
+    if keys and is_small(sampled):
+        return OrderedGroups(rows, keys, order)
+
+    group = key_hash(keys)
+    place = F.struct(group.alias("group"), *(by.alias(f"by_{n}") for n, by in enumerate(order)))
+    cuts = _cuts_in_hot_groups(sampled.select(place.alias("place")))
+    if not cuts:
+        return OrderedGroups(rows, keys, order)
+    is_hot = group.isin(*{cut["group"] for cut in cuts})
+    return OrderedGroups(_with_slice_number(rows, F.when(is_hot, place), cuts), keys, order, is_hot)
 
 
 def assign_keys(
@@ -168,36 +179,34 @@ def _window(
     )
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Column | None:
-    """A number that rises along each hot group and is null elsewhere; None if no group is hot."""
-    total_rows = rows.count()
-    slice_rows = piece_rows(rows.sparkSession, total_rows)
-    if total_rows <= slice_rows:
-        return None
+def _cuts_in_hot_groups(places: DataFrame) -> list[dict]:
+    """Sorted places that cut the hot groups into about even slices.
 
-    group = key_hash(keys)
-    place = F.struct(group.alias("group"), *(by.alias(f"by_{n}") for n, by in enumerate(order)))
-    places = rows.select(place.alias("place"))
-    sample = places.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
-    # JSON takes values of any type from Spark's sort order into a single literal.
-    in_order = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])
+    The sample has a fixed expected size per slice. JSON takes its values, of whatever type, from
+    Spark's sort order into literals.
+    """
+    total_rows = places.count()
+    slice_rows = piece_rows(places.sparkSession, total_rows)
+    if total_rows <= slice_rows:
+        return []
     step = min(SAMPLES_PER_SLICE, int(slice_rows))
-    samples_of = Counter(sampled["group"] for sampled in in_order)
-    cuts = [cut for cut in in_order[step::step] if samples_of[cut["group"]] > step]
-    if not cuts:
-        return None
-
-    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
-    is_hot = group.isin(*{cut["group"] for cut in cuts})
-    return F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), place))
-
+    sample = places.sample(step / slice_rows, seed=0)
+    in_order = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])
+    samples_of = Counter(place["group"] for place in in_order)
+    return [cut for cut in in_order[step::step] if samples_of[cut["group"]] > step]
 
-def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of the sorted values are at most `value`, by binary search."""
 
-    def advance(count: Column, stride: Column) -> Column:
-        fits = F.get(sorted_values, count + stride - 1) <= value
-        return F.when(fits, count + stride).otherwise(count)
+def _with_slice_number(rows: DataFrame, place: Column, cuts: list[dict]) -> DataFrame:
+    """Number each row by how many cuts lie at or before its place; 0 if it has none.
 
-    strides = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    This is a binary search with one projection per step, which Spark compiles; a loop in
+    `aggregate` would be interpreted and many times slower.
+    """
+    rows = rows.withColumns({"_place": place, SLICE: F.lit(0)})
+    cuts_type = ArrayType(rows.schema["_place"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        stride = 2**level
+        midpoints = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), cuts_type)
+        is_past = F.get(midpoints, SLICE) <= F.col("_place")
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(is_past, 1).otherwise(0))
+    return rows.drop("_place")

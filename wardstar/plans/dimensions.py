@@ -14,6 +14,7 @@ from wardstar.functions.text import full_name
 from wardstar.operators.calendars import days_between, days_spanned
 from wardstar.operators.joins import lookup, union_all
 from wardstar.operators.scans import assign_keys
+from wardstar.operators.sizing import reusable
 from wardstar.schemas import STAR
 from wardstar.session import run_for_each
 from wardstar.sources.store import Store
@@ -47,7 +48,8 @@ def members(source: Tables, dimension: str, load_date: date) -> DataFrame:
         rows = placed_providers(source)
         rows = rows.withColumn("provider_name", full_name("first_name", "last_name"))
     elif dimension == "dim_encounter_type":
-        rows = source["encounters"].select("encounter_type").distinct().toDF("encounter_type_name")
+        types = source["encounters"].select("encounter_type").distinct()
+        rows = reusable(types).toDF("encounter_type_name")
     else:
         rows = source[CODE_LISTS[dimension]]
     return rows.select(*STAR[dimension].columns[1:])

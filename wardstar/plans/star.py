@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,19 @@ def star_view(source: Tables, load_date: date = DEFAULT_LOAD_DATE) -> Tables:
     drops the rollups that a report does not use. Amounts keep the width of sums.
     """
 
+    @cache
+    def keyed_encounters() -> DataFrame:
+        return _keyed_encounters(source)
+
     def derive(name: str) -> DataFrame:
         if name == CALENDAR:
             return covering_calendar(source)
         if name == FACT:
-            facts = with_measures(_keyed_encounters(source), source)
+            facts = with_measures(keyed_encounters(), source)
             month = month_label("encounter_date").alias(FACT_PARTITION)
             return facts.select(*STAR[name].columns, month)
         if name in BRIDGES:
-            rows = links(name, source, view, _keyed_encounters(source))
+            rows = links(name, source, view, keyed_encounters())
             stand_in = SOURCE[BRIDGES[name].junction].key
         else:
             rows, stand_in = members(source, name, load_date), natural_key(name)

@@ -12,7 +12,7 @@ from wardstar.functions.clinical import RETURN_DAYS, is_inpatient
 from wardstar.functions.dates import add_days, elapsed_seconds, time_literal
 from wardstar.operators.changes import differences
 from wardstar.operators.intervals import asof_join
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import KeyFilter, lookup
 from wardstar.operators.sizing import reusable
 from wardstar.scratch import materialize
 from wardstar.sources.store import Store
