@@ -6,11 +6,13 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.definitions import definition
+from wardstar.operators import sizing
 from wardstar.schemas import FEEDS, SOURCE
 
 SPARK_TYPE_NAMES = {
@@ -75,6 +77,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make nothing small enough to broadcast, and a few dozen rows enough to be a hot group."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.multiple(sizing, MIN_PIECE_ROWS=20, HOT_KEY_SAMPLE=0.5),
+    ):
+        yield
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
     return sorted(rows, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])

@@ -91,7 +91,8 @@ def eight_encounters() -> Rows:
 
 FIRST_NAMES = ["Ana", "ana ", "Anna", "Ann", "Añа", "An\U0001d51e", "ÉVA", "éva", "", "x" * 101]
 LAST_NAMES = ["Lee", "LEE", "Le", "Lea", "a Lee", 'O"Neil,\n', " ", "y" * 100]
-TYPES = ["Inpatient"] * 8 + ["ER", "Outpatient"] * 3 + ["inpatient", "ÉR", "er", "ER ", "", "t" * 51]
+ODD_TYPES = ["inpatient", "ÉR", "er", "ER ", "", "t" * 51]
+TYPES = ["Inpatient"] * 8 + ["ER", "Outpatient"] * 3 + ODD_TYPES
 STATUSES = ["Paid"] * 8 + ["Pending", "Denied"] * 3 + ["PAID", "Páid", "Paid ", "", "s" * 51]
 GOOD_AMOUNTS = ["0", "-12.5", "7.25", "100.00", "100.00", "0000000019", "88888.88"]
 BAD_AMOUNTS = ["", "+1", ".5", "5.", "1e3", "1,20", " 1", "1.234", "12345678901", "9.10\n", "４２"]

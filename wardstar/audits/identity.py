@@ -25,8 +25,8 @@ def patient_near_duplicates(spark: SparkSession, source: Location) -> DataFrame:
     """
     name = full_name(match_text("first_name"), match_text("last_name"))
     patients = open_tables(spark, source)["patients"]
-    people = patients.select("patient_id", "date_of_birth", name).toDF("patient_id", "block", "text")
-    people = people.dropna()
+    people = patients.select("patient_id", "date_of_birth", name)
+    people = people.toDF("patient_id", "block", "text").dropna()
     spellings = reusable(people.groupBy("block", "text").agg(F.min("patient_id").alias("id")))
 
     # Only the first holder of a spelling can lack an exact match, so the two kinds never overlap.

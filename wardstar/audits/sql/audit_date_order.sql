@@ -4,7 +4,8 @@ FROM (
     FROM encounters WHERE discharge_date < encounter_date
     UNION ALL SELECT 'start_before_birth', encounter_id, encounter_date, date_of_birth
     FROM encounters JOIN patients USING (patient_id) WHERE encounter_date::DATE < date_of_birth
-    UNION ALL SELECT 'procedure_before_start', encounter_procedure_id, procedure_date, encounter_date
+    UNION ALL
+    SELECT 'procedure_before_start', encounter_procedure_id, procedure_date, encounter_date
     FROM encounter_procedures JOIN encounters USING (encounter_id)
     WHERE procedure_date < encounter_date::DATE
     UNION ALL

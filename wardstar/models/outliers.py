@@ -13,6 +13,12 @@ from wardstar.sources.tables import Location, Tables, open_tables
 
 MEASURES = ("charge", "diagnosis", "procedure")
 SETTING = ["specialty_id", "encounter_type"]
+CELL = [*SETTING, "provider_id", "primary_diagnosis"]
+PEER_GROUPS = {
+    "in_setting": SETTING,
+    "in_case": [*SETTING, "primary_diagnosis"],
+    "own_in_setting": [*SETTING, "provider_id"],
+}
 
 # What peers bill for one diagnosis is blended with this many encounters of their whole setting.
 SETTING_PRIOR = 20
@@ -35,13 +41,9 @@ def unusual_billing_providers(
     billed encounter or without peers are not listed. A flag asks for a look; it proves nothing.
     """
     cells = materialize(_case_mix(open_tables(spark, source)))
+    sums = [F.sum(column).alias(column) for column in cells.columns if column not in CELL]
     rows = cells
-    for name, keys in {
-        "in_setting": SETTING,
-        "in_case": [*SETTING, "primary_diagnosis"],
-        "own_in_setting": [*SETTING, "provider_id"],
-    }.items():
-        sums = [F.sum(column).alias(column) for column in cells.columns[4:]]
+    for name, keys in PEER_GROUPS.items():
         totals = cells.groupBy(*keys).agg(F.struct(*sums).alias(name))
         rows = lookup(rows, totals, keys, sample_from=cells)
 
@@ -96,9 +98,9 @@ def _case_mix(source: Tables) -> DataFrame:
     )
     billed = count_children(billed, source["encounter_procedures"], "encounter_id", "procedures")
     values = (F.log("asked"), zero_if_null("diagnoses") * 1.0, F.col("procedures") * 1.0)
-    sums = []
+    sums = [F.count("*").alias("encounters")]
     for measure, value in zip(MEASURES, values):
         sums += [F.sum(value).alias(measure), F.sum(value * value).alias(f"{measure}_sq")]
     # As a struct, a missing primary diagnosis is a case that joins like any other.
     case = F.struct("primary_diagnosis").alias("primary_diagnosis")
-    return billed.groupBy("provider_id", *SETTING, case).agg(F.count("*").alias("encounters"), *sums)
+    return billed.groupBy("provider_id", *SETTING, case).agg(*sums)

@@ -13,6 +13,21 @@ from wardstar.operators.joins import lookup
 from wardstar.schemas import AMOUNT, Table
 
 
+class CheckFailed(RuntimeError):
+    """A job failed one of its own checks, and published nothing."""
+
+
+def require_none(offenders: DataFrame, problem: str) -> None:
+    """Fail with an example if there is any row.
+
+    No row is the usual case, which an aggregate finds in one parallel pass; `first` would search
+    a few partitions at a time.
+    """
+    count, example = offenders.agg(F.count("*"), F.first(F.struct("*"))).first()
+    if count:
+        raise CheckFailed(f"{problem}: {count} found, such as {example}")
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select a table's columns in order and cast them to its types."""
     return rows.select(
@@ -68,7 +83,7 @@ def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame])
 def _mark_missing_parents(
     rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Look up all parents, and give for each foreign key the condition that its parent is absent."""
+    """Look up all parents; give for each foreign key the condition that its parent is absent."""
     marked, missing = rows, {}
     for column, parent in parents.items():
         found = f"_found_{column}"

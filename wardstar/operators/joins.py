@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.columns import zero_if_null
-from wardstar.operators.sizing import hot_keys, is_small, key_hash
+from wardstar.operators.sizing import hot_keys, is_small, key_hash, reads_one_table
 
 SALT = "_salt"
 
@@ -73,14 +73,14 @@ def count_children(parents: DataFrame, children: DataFrame, on: str, name: str)
     return parents.join(counts, on, "left").withColumn(name, zero_if_null(name))
 
 
-def colocate(rows: DataFrame, key: str, *, sample_from: DataFrame | None = None) -> DataFrame:
+def colocate(rows: DataFrame, key: str) -> DataFrame:
     """Partition by a key, so that the aggregations and joins that follow share one shuffle.
 
     If the key has a hot value the rows are left alone, for partial aggregation to shrink first.
+    So are large joined rows, where sampling would cost more than the shuffle it could save.
     """
-    if hot_keys(rows if sample_from is None else sample_from, [key]):
-        return rows
-    return rows.repartition(key)
+    is_safe = not hot_keys(rows, [key]) if reads_one_table(rows) else is_small(rows)
+    return rows.repartition(key) if is_safe else rows
 
 
 class KeyFilter:

@@ -14,7 +14,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wardstar.functions.columns import ColumnOrName, as_column, zero_if_null
 from wardstar.operators.sizing import is_small, key_hash, piece_rows
@@ -202,8 +201,9 @@ def _with_slice_number(rows: DataFrame, place: Column, cuts: list[dict]) -> Data
     This is a binary search with one projection per step, which Spark compiles; a loop in
     `aggregate` would be interpreted and many times slower.
     """
-    rows = rows.withColumns({"_place": place, SLICE: F.lit(0)})
-    cuts_type = ArrayType(rows.schema["_place"].dataType)
+    place_type = rows.select(place).schema[0].dataType.toNullable()
+    rows = rows.withColumns({"_place": place.cast(place_type), SLICE: F.lit(0)})
+    cuts_type = f"array<{place_type.simpleString()}>"
     for level in reversed(range(len(cuts).bit_length())):
         stride = 2**level
         midpoints = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), cuts_type)

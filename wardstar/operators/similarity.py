@@ -8,7 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.columns import whole_quotient
 from wardstar.operators.joins import lookup
+from wardstar.operators.sizing import reusable
+
+SEGMENTS = 4
 
 
 def earliest_one_edit_apart(texts: DataFrame) -> DataFrame:
@@ -19,32 +23,32 @@ def earliest_one_edit_apart(texts: DataFrame) -> DataFrame:
 
     Two texts are one edit apart exactly if they share a pattern: the text with a hole that either
     replaces one code point or lies between two. A pattern is shared by at most one text per
-    character of the alphabet, so no group is large. An edit leaves one half of a text intact, so
-    holes are made only in a half whose counterpart another text has too.
+    character of the alphabet, so no group is large. An edit touches one segment of a text, so
+    holes are made only in a segment outside of which another text is the same.
     """
     text, length = F.col("text"), F.length("text")
 
-    def halves(shorter: Column) -> list[Column]:
-        half = F.shiftright(shorter, 1)
-        intact_start = (F.xxhash64("block", shorter, F.left(text, half)), half, length)
-        intact_end = (F.xxhash64("block", -shorter, F.right(text, half)), F.lit(0), length - half)
-        return [
-            F.struct(key.alias("half"), first.alias("first_hole"), last.alias("last_hole"))
-            for key, first, last in (intact_start, intact_end)
-        ]
-
     def pattern(hole: Column, width: int) -> Column:
         around = F.concat(F.left(text, hole), F.substr(text, hole + width + 1))
         return F.when(hole + width <= length, around)
 
-    # Halves are cut by the length of the shorter text of a pair: this one, or one shorter by 1.
-    halved = texts.select("*", F.inline(F.array(*halves(length), *halves(length - 1))))
-    shared = halved.groupBy("half").agg((F.min("id") < F.max("id")).alias("is_shared"))
-    candidates = lookup(halved, shared.where("is_shared").select("half"), "half", "left_semi")
+    # Segments are cut by the length of the shorter text of a pair: this one, or one shorter by 1.
+    shorter, segment = F.col("shorter"), F.col("segment")
+    first_hole, last_hole = (
+        whole_quotient(shorter * edge, SEGMENTS).cast("int") for edge in (segment, segment + 1)
+    )
+    outside = F.left(text, first_hole), F.right(text, shorter - last_hole)
+    segmented = (
+        texts.withColumn("shorter", F.explode(F.array(length, length - 1)))
+        .withColumn("segment", F.explode(F.lit(list(range(SEGMENTS)))))
+        .withColumn("rest", F.xxhash64("block", shorter, segment, *outside))
+    )
+    shared = segmented.groupBy("rest").count().where(F.col("count") > 1).select("rest")
+    candidates = lookup(segmented, reusable(shared), "rest", "left_semi")
 
     hole = F.col("hole")
     return (
-        candidates.withColumn("hole", F.explode(F.sequence("first_hole", "last_hole")))
+        candidates.withColumn("hole", F.explode(F.sequence(first_hole, last_hole)))
         .withColumn("around", F.explode(F.array(pattern(hole, 0), pattern(hole, 1))))
         .where(F.col("around").isNotNull())
         .withColumn("smallest", F.min("id").over(Window.partitionBy("block", "hole", "around")))

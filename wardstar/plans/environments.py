@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
-from wardstar.operators.constraints import conform
 from wardstar.operators.joins import union_all
 from wardstar.plans.refresh import refresh
-from wardstar.schemas import SOURCE, STAR, Table
+from wardstar.schemas import SOURCE, STAR
 from wardstar.scratch import scratch_path
 from wardstar.session import run_for_each
 from wardstar.sources.catalog import publish_database
@@ -41,16 +40,15 @@ def catalog_databases_load(
     prefix = prefix or f"wardstar_{uuid4().hex[:12]}"
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def publish(model: str, origin: Location, declared: dict[str, Table], key: str) -> Tables:
-        tables, database = open_tables(spark, origin), f"{prefix}_{model}"
-        typed = {name: conform(tables[name], table) for name, table in declared.items()}
-        publish_database(spark, database, f"{folder}/{model}", typed, bucket_by=key, buckets=buckets)
+    def publish(model: str, tables: dict[str, DataFrame], key: str) -> Tables:
+        database, files = f"{prefix}_{model}", f"{folder}/{model}"
+        publish_database(spark, database, files, tables, bucket_by=key, buckets=buckets)
         return open_tables(spark, CATALOG_PREFIX + database)
 
-    in_source = publish("source", source, SOURCE, "encounter_id")
-    built = Store(spark)
+    given, built = open_tables(spark, source), Store(spark)
+    in_source = publish("source", {name: given[name] for name in SOURCE}, "encounter_id")
     refresh(built, in_source, load_date)
-    in_star = publish("star", built, STAR, "encounter_key")
+    in_star = publish("star", {name: built[name] for name in STAR}, "encounter_key")
     return union_all(
         tables[name]
         .select(F.lit(model), F.lit(name), F.count("*"))

@@ -1,7 +1,9 @@
 -- uses: judged_messages
 WITH winners AS (
     SELECT * FROM judged_messages WHERE reject_reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY billing_id ORDER BY changed_at DESC, message_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY billing_id ORDER BY changed_at DESC, message_id DESC
+    ) = 1
 )
 SELECT *, 'kept' AS origin FROM billing WHERE billing_id NOT IN (SELECT billing_id FROM winners)
 UNION ALL

@@ -4,7 +4,8 @@ UNION ALL SELECT 'dim_patient', count(*) FROM patients
 UNION ALL SELECT 'dim_provider', count(*) FROM dim_provider_load
 UNION ALL SELECT 'dim_specialty', count(*) FROM specialties
 UNION ALL SELECT 'dim_department', count(*) FROM departments
-UNION ALL SELECT 'dim_encounter_type', count(*) FROM (SELECT DISTINCT encounter_type FROM encounters)
+UNION ALL
+SELECT 'dim_encounter_type', count(*) FROM (SELECT DISTINCT encounter_type FROM encounters)
 UNION ALL SELECT 'dim_diagnosis', count(*) FROM diagnosis_codes
 UNION ALL SELECT 'dim_procedure', count(*) FROM procedure_codes
 UNION ALL SELECT 'fact_encounters', count(*) FROM facts

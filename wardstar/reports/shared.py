@@ -41,15 +41,15 @@ def claims_with_specialty(source: Tables, *, paid_only: bool = False) -> DataFra
 def encounter_codes(source: Tables, code: str) -> DataFrame:
     """`encounter_id` and the text of each junction row whose code id exists, by encounter."""
     junction, code_list, code_id = CODE_TABLES[code]
-    rows = source[junction].where(F.col("encounter_id").isNotNull())
+    rows = colocate(source[junction].where(F.col("encounter_id").isNotNull()), "encounter_id")
     coded = lookup(rows, source[code_list].select(code_id, code), code_id)
-    return colocate(coded.select("encounter_id", code), "encounter_id", sample_from=rows)
+    return coded.select("encounter_id", code)
 
 
 def fact_codes(star: Tables, bridge: str, code: str) -> DataFrame:
     """`encounter_key` and the code's text for each row of a bridge, by fact."""
-    coded = with_attributes(star[bridge], star, code).select("encounter_key", code)
-    return colocate(coded, "encounter_key", sample_from=star[bridge])
+    rows = colocate(star[bridge], "encounter_key")
+    return with_attributes(rows, star, code).select("encounter_key", code)
 
 
 def of_known_encounters(rows: DataFrame, source: Tables) -> DataFrame:

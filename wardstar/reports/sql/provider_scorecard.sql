@@ -1,6 +1,7 @@
 -- uses: facts, dim_provider_load
 SELECT
-    *, rank() OVER (PARTITION BY specialty_name ORDER BY total_revenue DESC)::INTEGER AS revenue_rank
+    *,
+    rank() OVER (PARTITION BY specialty_name ORDER BY total_revenue DESC)::INTEGER AS revenue_rank
 FROM (
     SELECT
         provider_id, p.specialty_name,

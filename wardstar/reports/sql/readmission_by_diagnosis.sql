@@ -7,7 +7,8 @@ WITH stays AS (
             ORDER BY diagnosis_id LIMIT 1
         ) AS icd10_code,
         encounter_id IN (
-            SELECT stay_id FROM dated_returns WHERE return_type = 'Inpatient' AND return_id <> stay_id
+            SELECT stay_id FROM dated_returns
+            WHERE return_type = 'Inpatient' AND return_id <> stay_id
         ) AS readmitted
     FROM facts f
     WHERE encounter_type = 'Inpatient' AND discharge_date IS NOT NULL

@@ -7,7 +7,7 @@ FROM (
     FROM source_monthly_encounters
     UNION ALL SELECT 'source_readmission_rate', count(*), sum(readmissions)::BIGINT
     FROM source_readmission_rate
-    UNION ALL
-    SELECT 'source_diagnosis_procedure_pairs', count(*), sum(number_of_visits_with_this_pair)::BIGINT
+    UNION ALL SELECT
+        'source_diagnosis_procedure_pairs', count(*), sum(number_of_visits_with_this_pair)::BIGINT
     FROM source_diagnosis_procedure_pairs
 ) reports (report, row_count, total)

@@ -24,21 +24,33 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the data is small: keep all cores busy, and allocate memory in small pages.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("wardstar").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("wardstar").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return _is_local(spark.sparkContext.master)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -56,3 +68,7 @@ def run_for_each(
 ) -> list[Result]:
     """Run `action` on all items at once; there is one thread for each, so keep them few."""
     return run_together(spark, *(partial(action, item) for item in items))
+
+
+def _is_local(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", master) is not None

@@ -60,6 +60,18 @@ class Store:
         """The folders and files that make up a table, for any other Parquet reader."""
         return [f"{self.root}/{name}/{path}" for path in self._tables[name]["paths"]]
 
+    def unused_folders(self) -> list[str]:
+        """Folders of these tables that hold none of their rows any more, or never did.
+
+        They can be removed once no job is writing and no reader of an older release is left.
+        """
+        unused = []
+        for name in self.table_names:
+            used = {path.split("/")[0] for path in self._tables[name]["paths"]}
+            loads = Folder(self.spark, f"{self.root}/{name}").names()
+            unused += [f"{self.root}/{name}/{load}" for load in loads if load not in used]
+        return unused
+
     def row_counts(self, names: list[str]) -> DataFrame:
         """`table_name` and `row_count` of the named tables."""
         return union_all(
