@@ -17,8 +17,10 @@ from wardstar.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.driver.memory": "6g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    catalog = str(tmp_path_factory.mktemp("catalog"))
+    settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": catalog}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

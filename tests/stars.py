@@ -5,34 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tests.comparison import assert_same_rows
-from wardstar.plans.bridges import BRIDGES
+from wardstar.plans.bridges import BRIDGES, DIAGNOSIS_BRIDGE
 from wardstar.plans.dimensions import DIMENSIONS, natural_key
 from wardstar.plans.facts import FACT
 from wardstar.plans.refresh import broken_keys
-from wardstar.plans.star import star_view
+from wardstar.plans.star import DerivedStar, Star
 from wardstar.schemas import STAR
 from wardstar.session import run_for_each
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Tables
 
+NATURAL_KEYS = {STAR[name].key: natural_key(name) for name in (*DIMENSIONS, FACT)}
 
-def without_keys(star: Tables | Store, name: str) -> DataFrame:
+
+def without_keys(star: Star, name: str) -> DataFrame:
     """A star table with each surrogate key replaced by the source id that it stands for."""
-    rows = star[name].drop(STAR[name].key)
-    for key, parent in STAR[name].parents.items():
-        if parent != "dim_date":
-            rows = rows.join(star[parent].select(key, natural_key(parent)), key, "left").drop(key)
-    return rows.select(*sorted(rows.columns))
+    columns = [NATURAL_KEYS.get(column, column) for column in STAR[name].columns[1:]]
+    if name in BRIDGES:
+        links = star.diagnoses if name == DIAGNOSIS_BRIDGE else star.procedures
+        rows = links(*columns[1:]).join(star.facts("encounter_id"), "encounter_key")
+    else:
+        rows = star.facts(*columns) if name == FACT else star.dimension(name)
+    return rows.select(*columns)
 
 
-def assert_is_star_of(store: Store, source: Tables, **view_options) -> None:
+def assert_is_star_of(store: Store, source: Tables, **options) -> None:
     """The store has unique keys that all resolve, and keys aside equals a refresh of the source."""
-    expected = star_view(source, **view_options)
+    expected = DerivedStar(source, **options)
 
     def compare(name: str) -> None:
         keys = [key for (key,) in store[name].select(STAR[name].key).collect()]
         assert len(set(keys) - {None}) == len(keys), name
-        assert_same_rows(without_keys(store, name), without_keys(expected, name))
+        assert_same_rows(without_keys(Star(store), name), without_keys(expected, name))
 
     run_for_each(store.spark, compare, [*DIMENSIONS, FACT, *BRIDGES])
     assert broken_keys(store).count() == 0

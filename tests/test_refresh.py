@@ -127,7 +127,7 @@ def test_selections_reach_the_scan(spark, awkward_warehouse):
     assert absent.isEmpty()
 
 
-def test_a_report_on_the_star_view_reads_only_what_it_needs(spark, awkward):
+def test_a_report_on_a_derived_star_reads_only_what_it_needs(spark, awkward):
     plan = physical_plan(reports.star_revenue(spark, awkward))
     assert "billing.parquet" in plan
     assert "encounter_diagnoses" not in plan and "claim_amount" not in plan

@@ -12,8 +12,8 @@ from wardstar.functions.clinical import RETURN_DAYS
 from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_total, total
 from wardstar.operators.joins import lookup, union_all
-from wardstar.plans.facts import FACT, with_attributes
-from wardstar.plans.star import open_star
+from wardstar.operators.sizing import reusable
+from wardstar.plans.star import Star, open_star
 from wardstar.reports.shared import (
     claims_with_specialty,
     source_stays_and_returns,
@@ -91,12 +91,13 @@ def reconcile_readmissions(
     )
 
 
-def _revenue_entries(source: Tables, star: Tables) -> DataFrame:
+def _revenue_entries(source: Tables, star: Star) -> DataFrame:
     """Every amount that either revenue report counts, by `month` and `specialty_name`.
 
     A paid claim has it `in_source`, with a `loss` if the star misses it; a fact has it `in_star`.
     """
-    facts = star[FACT]
+    facts = star.facts("encounter_id", "claim_date", "specialty_name", "total_allowed_amount")
+    facts = reusable(facts)
     has_month = F.col("claim_date").isNotNull()
     fates = facts.select("encounter_id", has_month.alias("is_reported"))
     claims = claims_with_specialty(source, paid_only=True)
@@ -109,7 +110,7 @@ def _revenue_entries(source: Tables, star: Tables) -> DataFrame:
         F.col("allowed_amount").alias("in_source"),
         F.when(is_reported.isNull(), "dropped").when(~is_reported, "undated").alias("loss"),
     )
-    from_star = with_attributes(facts.where(has_month), star, "specialty_name").select(
+    from_star = facts.where(has_month).select(
         month, "specialty_name", F.col("total_allowed_amount").alias("in_star")
     )
     return union_all([from_source, from_star])

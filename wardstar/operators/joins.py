@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.columns import zero_if_null
-from wardstar.operators.sizing import hot_keys, is_small, key_hash, reads_one_table
+from wardstar.operators.sizing import hot_keys, is_small, key_hash
 
 SALT = "_salt"
 
@@ -23,14 +23,23 @@ class Salting:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
+        self._sampled = rows
         self._hot = hot_keys(rows, keys)
         self.join_keys = [*keys, SALT] if self._hot else self._keys
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal rows to the pieces of their key by content, so that a retried task deals alike."""
+        """Deal rows to the pieces of their key by content, so that a retried task deals alike.
+
+        Floating-point columns take no part, as a recomputed sum can differ in its last digit.
+        """
         if not self._hot:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._pieces()))
+        exact = [
+            name
+            for name, kind in rows.dtypes
+            if name in self._sampled.columns and "double" not in kind and "float" not in kind
+        ]
+        return rows.withColumn(SALT, F.pmod(F.hash(*exact), self._pieces()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for each of its pieces."""
@@ -77,10 +86,8 @@ def colocate(rows: DataFrame, key: str) -> DataFrame:
     """Partition by a key, so that the aggregations and joins that follow share one shuffle.
 
     If the key has a hot value the rows are left alone, for partial aggregation to shrink first.
-    So are large joined rows, where sampling would cost more than the shuffle it could save.
     """
-    is_safe = not hot_keys(rows, [key]) if reads_one_table(rows) else is_small(rows)
-    return rows.repartition(key) if is_safe else rows
+    return rows if hot_keys(rows, [key]) else rows.repartition(key)
 
 
 class KeyFilter:

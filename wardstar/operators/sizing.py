@@ -34,10 +34,6 @@ def is_small(rows: DataFrame) -> bool:
     return scanned <= limit or execution.optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def reads_one_table(rows: DataFrame) -> bool:
-    return rows._jdf.queryExecution().analyzed().collectLeaves().size() == 1
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for several passes: written once if large, simply recomputed if small."""
     return rows if is_small(rows) else materialize(rows)

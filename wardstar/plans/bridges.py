@@ -12,8 +12,8 @@ from wardstar.functions.dates import date_key
 from wardstar.operators.constraints import conform
 from wardstar.operators.joins import lookup
 from wardstar.operators.scans import assign_keys
-from wardstar.plans.dimensions import extend_dimensions, natural_key
-from wardstar.plans.facts import FACT, FACT_DIMENSIONS, append_facts, with_attributes
+from wardstar.plans.dimensions import extend_dimensions, natural_key, select_through
+from wardstar.plans.facts import FACT, FACT_DIMENSIONS, append_facts
 from wardstar.schemas import SOURCE, STAR
 from wardstar.session import run_for_each
 from wardstar.sources.store import Store
@@ -35,27 +35,26 @@ BRIDGES = {
 }
 
 
-def links(name: str, source: Tables, star: Tables | Store, facts: DataFrame) -> DataFrame:
-    """The junction rows of `facts` whose code exists, with all bridge columns but `bridge_id`."""
-    bridge = BRIDGES[name]
-    junction, code_id = source[bridge.junction], natural_key(bridge.dimension)
-    codes = star[bridge.dimension].select(code_id, STAR[bridge.dimension].key)
-    keys = facts.select("encounter_id", "encounter_key")
-    rows = lookup(lookup(junction, codes, code_id), keys, "encounter_id", sample_from=junction)
+def junction_rows(name: str, source: Tables) -> DataFrame:
+    """The source rows behind a bridge, with the detail that it keeps of each link."""
+    rows = source[BRIDGES[name].junction]
     if name == PROCEDURE_BRIDGE:
-        rows = rows.withColumn("procedure_date_key", date_key("procedure_date"))
+        return rows.withColumn("procedure_date_key", date_key("procedure_date"))
     return rows
 
 
 def numbered_links(name: str, source: Tables, store: Store, facts: DataFrame) -> DataFrame:
-    """The bridge rows of `facts`, numbered in order of entry after those already stored."""
-    junction = BRIDGES[name].junction
+    """The links of `facts` whose code exists, numbered in order of entry after the stored ones."""
+    bridge, junction = BRIDGES[name], junction_rows(name, source)
+    code_id = natural_key(bridge.dimension)
+    codes = store[bridge.dimension].select(code_id, STAR[bridge.dimension].key)
+    keys = facts.select("encounter_id", "encounter_key")
     rows = assign_keys(
-        links(name, source, store, facts),
+        lookup(lookup(junction, codes, code_id), keys, "encounter_id", sample_from=junction),
         "bridge_id",
-        [SOURCE[junction].key],
+        [SOURCE[bridge.junction].key],
         after=store.highest(name, "bridge_id"),
-        sample_from=source[junction],
+        sample_from=junction,
     )
     return conform(rows, STAR[name])
 
@@ -95,5 +94,4 @@ def _load(name: str, source: Tables, store: Store) -> DataFrame:
 
     code_id, detail = natural_key(dimension), STAR[name].columns[-1]
     rows = lookup(stored, facts.select("encounter_key", "encounter_id"), "encounter_key")
-    rows = with_attributes(rows, store, code_id)
-    return rows.select("bridge_id", "encounter_id", code_id, detail)
+    return select_through(rows, store, ["bridge_id", "encounter_id", code_id, detail])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,9 @@ CODE_LISTS = {
     "dim_procedure": "procedure_codes",
 }
 
+# The growing dimensions come last. A fact's department is thus its own and not its provider's.
+LOOKUP_ORDER = (CALENDAR, *CODE_LISTS, "dim_encounter_type", "dim_provider", "dim_patient")
+
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
@@ -61,6 +64,23 @@ def placed_providers(source: Tables) -> DataFrame:
     return lookup(providers, source["departments"], "department_id")
 
 
+def select_through(rows: DataFrame, star: Tables | Store, columns: Sequence[str]) -> DataFrame:
+    """Select columns of fact or bridge rows, looking up in their dimensions those they lack."""
+    own = rows.columns
+    wanted, attributes = [column for column in columns if column not in own], {}
+    for name in LOOKUP_ORDER:
+        found = [column for column in wanted if column in STAR[name].columns]
+        if found and STAR[name].key in own:
+            attributes[name] = found
+            wanted = [column for column in wanted if column not in found]
+    needed = {own[0], *columns, *(STAR[name].key for name in attributes)}
+    joined = narrow = rows.select(*(column for column in own if column in needed))
+    for name, found in attributes.items():
+        key = STAR[name].key
+        joined = lookup(joined, star[name].select(key, *found), key, sample_from=narrow)
+    return joined.select(*columns)
+
+
 def calendar_rows(days: DataFrame) -> DataFrame:
     """The calendar attributes of each `day`. Weeks start on Sunday, which is day 1."""
     return days.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,12 @@ from wardstar.functions.money import as_total
 from wardstar.operators.constraints import conform
 from wardstar.operators.joins import KeyFilter, count_children, lookup
 from wardstar.operators.scans import assign_keys
-from wardstar.plans.dimensions import natural_key, refuse_to_strand, replace_dimensions
+from wardstar.plans.dimensions import (
+    natural_key,
+    refuse_to_strand,
+    replace_dimensions,
+    select_through,
+)
 from wardstar.schemas import STAR
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
@@ -36,6 +42,9 @@ FACT_DIMENSIONS = (
 )
 REJECTS = "rejected_encounters"
 
+CLAIM_MEASURES = ("total_claim_amount", "total_allowed_amount", "claim_date")
+CODE_COUNTS = {"diagnosis_count": "encounter_diagnoses", "procedure_count": "encounter_procedures"}
+
 
 def paid_claims_rollup(spark: SparkSession, source: Location) -> DataFrame:
     """Reduce paid claims to one row per encounter: the latest date and both sums."""
@@ -65,21 +74,24 @@ def with_paid_totals(encounters: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def with_rollups(encounters: DataFrame, source: Tables) -> DataFrame:
-    """Add claim measures and code counts. All three joins share one shuffle of the encounters."""
-    rows = with_paid_totals(encounters, source["billing"])
-    rows = count_children(rows, source["encounter_diagnoses"], "encounter_id", "diagnosis_count")
-    return count_children(rows, source["encounter_procedures"], "encounter_id", "procedure_count")
-
+def with_measures(
+    encounters: DataFrame, source: Tables, wanted: Collection[str] = STAR[FACT].types.keys()
+) -> DataFrame:
+    """Add the fact's measures, or the wanted ones, to source encounters; cut their times to dates.
 
-def with_measures(encounters: DataFrame, source: Tables) -> DataFrame:
-    """Add all measures of the fact to source encounters, and cut their times to dates."""
-    return with_rollups(encounters, source).withColumns(
+    The joins to claims and code counts share one shuffle of the encounters.
+    """
+    rows = encounters
+    if any(measure in wanted for measure in CLAIM_MEASURES):
+        rows = with_paid_totals(rows, source["billing"])
+    for count, junction in CODE_COUNTS.items():
+        if count in wanted:
+            rows = count_children(rows, source[junction], "encounter_id", count)
+            rows = rows.withColumn(count, F.col(count).cast("int"))
+    return rows.withColumns(
         {
             "date_key": date_key("encounter_date"),
             "length_of_stay": length_of_stay("encounter_date", "discharge_date"),
-            "diagnosis_count": F.col("diagnosis_count").cast("int"),
-            "procedure_count": F.col("procedure_count").cast("int"),
             "is_inpatient_flag": inpatient_flag(),
             "encounter_date": day_of("encounter_date"),
             "discharge_date": day_of("discharge_date"),
@@ -112,25 +124,6 @@ def resolve_keys(source: Tables, store: Store) -> DataFrame:
     return rows
 
 
-def with_attributes(rows: DataFrame, star: Tables | Store, *attributes: str) -> DataFrame:
-    """Add dimension attributes, such as `specialty_name`, to fact or bridge rows.
-
-    Each attribute comes from the dimension whose key is in `rows`; the provider dimension
-    supplies specialty and department names only if the rows lack their own keys for those.
-    """
-    joined, wanted = rows, list(attributes)
-    for name in ("dim_date", "dim_diagnosis", "dim_procedure", *FACT_DIMENSIONS):
-        table = STAR[name]
-        found = [column for column in wanted if column in table.columns]
-        if found and table.key in rows.columns:
-            dimension = star[name].select(table.key, *found)
-            joined = lookup(joined, dimension, table.key, sample_from=rows)
-            wanted = [column for column in wanted if column not in found]
-    if wanted:
-        raise ValueError(f"no key of the rows leads to {', '.join(wanted)}")
-    return joined
-
-
 def as_stored(facts: DataFrame) -> DataFrame:
     """Keyed facts in their stored types, with the month that they are filed under."""
     return conform(facts, STAR[FACT]).withColumn(FACT_PARTITION, month_label("encounter_date"))
@@ -205,11 +198,9 @@ def fact_encounters_load(
     store.publish()
 
     natural = {STAR[name].key: natural_key(name) for name in FACT_DIMENSIONS}
-    return (
-        with_attributes(store[FACT], store, *natural.values())
-        .select(*(natural.get(column, column) for column in STAR[FACT].columns))
-        .withColumnRenamed("encounter_type_name", "encounter_type")
-    )
+    columns = [natural.get(column, column) for column in STAR[FACT].columns]
+    facts = select_through(store[FACT], store, columns)
+    return facts.withColumnRenamed("encounter_type_name", "encounter_type")
 
 
 def fact_rejects(spark: SparkSession, source: Location, warehouse: str | None = None) -> DataFrame:
@@ -217,11 +208,11 @@ def fact_rejects(spark: SparkSession, source: Location, warehouse: str | None =
     tables, store = open_tables(spark, source), Store(spark, warehouse)
     rejected = store.replace(REJECTS, rejected_encounters(tables))
     store.publish()
-    return with_rollups(rejected, for_encounters(tables, rejected)).select(
+    return with_measures(rejected, for_encounters(tables, rejected)).select(
         "encounter_id",
         "reason",
-        F.col("diagnosis_count").alias("lost_diagnoses"),
-        F.col("procedure_count").alias("lost_procedures"),
+        F.col("diagnosis_count").cast("long").alias("lost_diagnoses"),
+        F.col("procedure_count").cast("long").alias("lost_procedures"),
         F.col("total_allowed_amount").alias("lost_revenue"),
     )
 

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_amount, total
-from wardstar.plans.bridges import DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE
-from wardstar.plans.facts import FACT, with_attributes
 from wardstar.plans.star import open_star
 from wardstar.sources.store import Store
-from wardstar.sources.tables import Location, Tables
+from wardstar.sources.tables import Location
 
 
 def encounter_summary_load(
@@ -22,11 +20,13 @@ def encounter_summary_load(
     Distinct patients cannot be added up, so each level is counted by itself. `rollup_level` has
     bit 4, 2 or 1 set where month, specialty or type is summed over rather than truly null.
     """
-    tables = open_star(spark, star)
-    facts = with_attributes(tables[FACT], tables, "specialty_name", "encounter_type_name")
+    labels = ["specialty_name", "encounter_type_name"]
+    facts = open_star(spark, star).facts(
+        "encounter_date", *labels, "patient_key", "total_allowed_amount"
+    )
     cells = (
         facts.withColumn("month", month_of("encounter_date"))
-        .cube("month", "specialty_name", "encounter_type_name")
+        .cube("month", *labels)
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
             F.count("*").alias("total_encounters"),
@@ -50,17 +50,13 @@ def encounter_wide_export(
     spark: SparkSession, star: Location, target: str | None = None
 ) -> DataFrame:
     """Export one flat row per fact, with its codes as ordered lists so that revenue adds up."""
-    tables = open_star(spark, star)
+    model = open_star(spark, star)
     names = ["patient_id", "encounter_type_name", "specialty_name", "department_name"]
-    keys = ["patient_key", "encounter_type_key", "specialty_key", "department_key"]
-    facts = tables[FACT].select(
-        "encounter_key", "encounter_id", "encounter_date", "total_allowed_amount", *keys
-    )
-    diagnoses = _code_lists(tables, DIAGNOSIS_BRIDGE, "icd10_code", "diagnosis_sequence")
-    procedures = _code_lists(tables, PROCEDURE_BRIDGE, "cpt_code", "procedure_date_key")
+    diagnoses = _code_lists(model.diagnoses("diagnosis_sequence", "icd10_code"))
+    procedures = _code_lists(model.procedures("procedure_date_key", "cpt_code"))
     no_codes = F.array().cast("array<string>")
     export = (
-        with_attributes(facts, tables, *names)
+        model.facts("encounter_id", "encounter_date", "total_allowed_amount", *names)
         .join(diagnoses, "encounter_key", "left")
         .join(procedures, "encounter_key", "left")
         .select(
@@ -78,11 +74,12 @@ def encounter_wide_export(
     return _publish(Store(spark, target), "encounters_wide", export)
 
 
-def _code_lists(star: Tables, bridge: str, code: str, position: str) -> DataFrame:
+def _code_lists(links: DataFrame) -> DataFrame:
     """Each fact's non-null codes by position, unplaced ones last and ties by code.
 
     Repeats travel as counts and are spelled out only in the finished list.
     """
+    _, position, code = links.columns
     entry = F.struct(F.col(position).isNull(), position, code, "repeats")
 
     def spelled_out(item: Column) -> Column:
@@ -90,8 +87,7 @@ def _code_lists(star: Tables, bridge: str, code: str, position: str) -> DataFram
 
     codes = F.flatten(F.transform(F.sort_array(F.collect_list(entry)), spelled_out))
     return (
-        with_attributes(star[bridge], star, code)
-        .where(F.col(code).isNotNull())
+        links.where(F.col(code).isNotNull())
         .groupBy("encounter_key", position, code)
         .agg(F.count("*").cast("int").alias("repeats"))
         .groupBy("encounter_key")

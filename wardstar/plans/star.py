@@ -1,34 +1,123 @@
-"""Opening the star schema for reports, whether or not a warehouse has been loaded."""
+"""Reading the star schema for reports, whether or not a warehouse has been loaded."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from functools import cache
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
-from wardstar.functions.dates import month_label
+from wardstar.operators.calendars import days_spanned
 from wardstar.operators.joins import lookup
-from wardstar.plans.bridges import BRIDGES, links
+from wardstar.plans.bridges import BRIDGES, DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE, junction_rows
 from wardstar.plans.dimensions import (
     CALENDAR,
-    covering_calendar,
+    LOOKUP_ORDER,
+    calendar_rows,
     members,
     natural_key,
     placed_providers,
+    select_through,
 )
-from wardstar.plans.facts import FACT, FACT_PARTITION, replace_facts, with_measures
-from wardstar.schemas import SOURCE, STAR
+from wardstar.plans.facts import FACT, replace_facts, with_measures
+from wardstar.schemas import STAR
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
 
-def open_star(spark: SparkSession, location: Location) -> Tables:
-    """The star tables of a warehouse, or a view of them if the location holds source tables."""
+class Star:
+    """The star schema of a loaded warehouse.
+
+    Facts and bridge rows always come with their `encounter_key`. Their other columns are asked for
+    by name, and may be attributes of a dimension, such as `specialty_name` or `icd10_code`.
+    """
+
+    def __init__(self, tables: Tables | Store):
+        self._tables = tables
+
+    def dimension(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def facts(self, *columns: str) -> DataFrame:
+        return self._select(self._tables[FACT], columns)
+
+    def stays(self, *columns: str) -> DataFrame:
+        """The inpatient facts."""
+        flag = "is_inpatient_flag"
+        return self.facts(flag, *columns).where(F.col(flag) == 1).drop(flag)
+
+    def diagnoses(self, *columns: str) -> DataFrame:
+        """Rows of the diagnosis bridge. Join them to facts, or pass them through `of_facts`."""
+        return self._select(self._bridge(DIAGNOSIS_BRIDGE), columns)
+
+    def procedures(self, *columns: str) -> DataFrame:
+        """Rows of the procedure bridge. Join them to facts, or pass them through `of_facts`."""
+        return self._select(self._bridge(PROCEDURE_BRIDGE), columns)
+
+    def of_facts(self, rows: DataFrame) -> DataFrame:
+        """The bridge rows, reduced to few per encounter, that belong to a fact: here all do."""
+        return rows
+
+    def _bridge(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def _select(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return select_through(rows, self._tables, ["encounter_key", *columns])
+
+
+class DerivedStar(Star):
+    """What a full refresh would store, as lazy plans over the source tables.
+
+    Natural keys stand in for surrogate keys, so nothing is numbered or written, and only the tables
+    behind the wanted columns are read. Amounts keep the width of sums.
+    """
+
+    def __init__(self, source: Tables, load_date: date = DEFAULT_LOAD_DATE):
+        def derive(name: str) -> DataFrame:
+            if name == CALENDAR:
+                return calendar_rows(days_spanned(source["encounters"], "encounter_date"))
+            rows = members(source, name, load_date)
+            return rows.select(F.col(natural_key(name)).alias(STAR[name].key), "*")
+
+        super().__init__(Tables(derive, lambda name: name in LOOKUP_ORDER))
+        self._source = source
+
+    def facts(self, *columns: str) -> DataFrame:
+        return self._select(with_measures(self._encounters, self._source, columns), columns)
+
+    def of_facts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.facts(), "encounter_key", "left_semi")
+
+    def _bridge(self, name: str) -> DataFrame:
+        dimension = BRIDGES[name].dimension
+        rows = junction_rows(name, self._source).withColumnRenamed("encounter_id", "encounter_key")
+        return lookup(rows, self.dimension(dimension), natural_key(dimension))
+
+    @cached_property
+    def _encounters(self) -> DataFrame:
+        """The encounters that would reach the fact."""
+        source = self._source
+        parents = {
+            "department_id": source["departments"].select("department_id"),
+            "provider_id": placed_providers(source).select("provider_id", "specialty_id"),
+            "patient_id": source["patients"].select("patient_id"),
+        }
+        rows = source["encounters"].where(F.col("encounter_type").isNotNull())
+        for column, parent in parents.items():
+            rows = lookup(rows, parent, column, sample_from=source["encounters"])
+        entities = ("encounter", "patient", "provider", "specialty", "department")
+        aliases = {f"{entity}_key": f"{entity}_id" for entity in entities}
+        aliases |= dict.fromkeys(STAR["dim_encounter_type"].columns, "encounter_type")
+        return rows.withColumns({alias: F.col(column) for alias, column in aliases.items()})
+
+
+def open_star(spark: SparkSession, location: Location) -> Star:
+    """The star of a warehouse, or one derived on the fly if the location holds source tables."""
     tables = open_tables(spark, location)
-    return tables if FACT in tables else star_view(tables)
+    return Star(tables) if FACT in tables else DerivedStar(tables)
 
 
 def stored_facts(spark: SparkSession, location: Location) -> DataFrame:
@@ -39,47 +128,3 @@ def stored_facts(spark: SparkSession, location: Location) -> DataFrame:
     store = Store(spark)
     replace_facts(store, tables, DEFAULT_LOAD_DATE)
     return store[FACT]
-
-
-def star_view(source: Tables, load_date: date = DEFAULT_LOAD_DATE) -> Tables:
-    """The rows that a full refresh would store, as lazy plans over the source.
-
-    Natural keys stand in for surrogate keys, so nothing is numbered or written, and the optimizer
-    drops the rollups that a report does not use. Amounts keep the width of sums.
-    """
-
-    @cache
-    def keyed_encounters() -> DataFrame:
-        return _keyed_encounters(source)
-
-    def derive(name: str) -> DataFrame:
-        if name == CALENDAR:
-            return covering_calendar(source)
-        if name == FACT:
-            facts = with_measures(keyed_encounters(), source)
-            month = month_label("encounter_date").alias(FACT_PARTITION)
-            return facts.select(*STAR[name].columns, month)
-        if name in BRIDGES:
-            rows = links(name, source, view, keyed_encounters())
-            stand_in = SOURCE[BRIDGES[name].junction].key
-        else:
-            rows, stand_in = members(source, name, load_date), natural_key(name)
-        return rows.select(F.col(stand_in).alias(STAR[name].key), *STAR[name].columns[1:])
-
-    view = Tables(derive, STAR.__contains__)
-    return view
-
-
-def _keyed_encounters(source: Tables) -> DataFrame:
-    """The encounters that would reach the fact, with their own ids as keys."""
-    parents = {
-        "department_id": source["departments"].select("department_id"),
-        "provider_id": placed_providers(source).select("provider_id", "specialty_id"),
-        "patient_id": source["patients"].select("patient_id"),
-    }
-    rows = source["encounters"].where(F.col("encounter_type").isNotNull())
-    for column, parent in parents.items():
-        rows = lookup(rows, parent, column, sample_from=source["encounters"])
-    entities = ("encounter", "patient", "provider", "specialty", "department")
-    keys = {f"{entity}_key": F.col(f"{entity}_id") for entity in entities}
-    return rows.withColumns({**keys, "encounter_type_key": F.col("encounter_type")})

@@ -6,24 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_of_key
-from wardstar.operators.baskets import ceil_share, frequent_sets
-from wardstar.plans.bridges import DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE
-from wardstar.plans.facts import FACT, with_attributes
+from wardstar.operators.baskets import ceil_share, code_counts, frequent_sets
 from wardstar.plans.star import open_star
-from wardstar.reports.shared import encounter_codes, fact_codes, of_known_encounters
+from wardstar.reports.shared import encounter_codes, of_known_encounters
 from wardstar.scratch import materialize
 from wardstar.sources.tables import Location, open_tables
 
 
 def primary_diagnosis_volume(spark: SparkSession, star: Location, *, rank: int = 1) -> DataFrame:
     """Count facts and distinct patients per diagnosis code of one rank; 1 is primary."""
-    tables = open_star(spark, star)
-    ranked = tables[DIAGNOSIS_BRIDGE].where(F.col("diagnosis_sequence") == rank)
+    model = open_star(spark, star)
     return (
-        with_attributes(ranked, tables, "icd10_code")
-        .select("encounter_key", "icd10_code")
+        model.diagnoses("icd10_code", "diagnosis_sequence")
+        .where(F.col("diagnosis_sequence") == rank)
         .distinct()
-        .join(tables[FACT].select("encounter_key", "patient_key"), "encounter_key")
+        .join(model.facts("patient_key"), "encounter_key")
         .groupBy("icd10_code")
         .agg(
             F.count("*").alias("total_encounters"),
@@ -34,14 +31,13 @@ def primary_diagnosis_volume(spark: SparkSession, star: Location, *, rank: int =
 
 def procedure_timing(spark: SparkSession, star: Location) -> DataFrame:
     """Show on which day of an inpatient stay each procedure is done; the admission day is 0."""
-    tables = open_star(spark, star)
-    stays = tables[FACT].where(F.col("is_inpatient_flag") == 1)
+    model = open_star(spark, star)
     day_of_stay = F.datediff(date_of_key("procedure_date_key"), "encounter_date")
     return (
-        with_attributes(tables[PROCEDURE_BRIDGE], tables, "cpt_code")
+        model.procedures("cpt_code", "procedure_date_key")
         .groupBy("encounter_key", "cpt_code", "procedure_date_key")
         .agg(F.count("*").alias("times"))
-        .join(stays.select("encounter_key", "encounter_date"), "encounter_key")
+        .join(model.stays("encounter_date"), "encounter_key")
         .groupBy("cpt_code", day_of_stay.alias("day_of_stay"))
         .agg(
             F.sum("times").alias("procedure_count"),
@@ -52,15 +48,14 @@ def procedure_timing(spark: SparkSession, star: Location) -> DataFrame:
 
 def top_pairs_per_specialty(spark: SparkSession, star: Location, *, top: int = 10) -> DataFrame:
     """Rank the diagnosis-procedure pairs that most facts of each specialty have."""
-    tables = open_star(spark, star)
-    diagnoses = fact_codes(tables, DIAGNOSIS_BRIDGE, "icd10_code").dropna().distinct()
-    procedures = fact_codes(tables, PROCEDURE_BRIDGE, "cpt_code").dropna().distinct()
-    facts = tables[FACT].select("encounter_key", "specialty_key")
+    model = open_star(spark, star)
+    diagnoses = code_counts(model.diagnoses("icd10_code").dropna())
+    procedures = code_counts(model.procedures("cpt_code").dropna())
     pair = ["icd10_code", "cpt_code"]
     # Spark keeps each task's best rows per specialty before it shuffles for this window.
     ranking = Window.partitionBy("specialty_name").orderBy(F.desc("encounter_count"), *pair)
     return (
-        procedures.join(with_attributes(facts, tables, "specialty_name"), "encounter_key")
+        procedures.join(model.facts("specialty_name"), "encounter_key")
         .join(diagnoses, "encounter_key")
         .groupBy("specialty_name", *pair)
         .agg(F.count("*").alias("encounter_count"))

@@ -13,10 +13,8 @@ from wardstar.functions.clinical import RETURN_DAYS
 from wardstar.functions.dates import month_name, month_of
 from wardstar.functions.money import total
 from wardstar.operators.baskets import code_counts, code_pair_counts
-from wardstar.plans.bridges import DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE
-from wardstar.plans.facts import FACT, with_attributes
 from wardstar.plans.star import open_star
-from wardstar.reports.shared import fact_codes, readmission_rates, star_stays_and_returns
+from wardstar.reports.shared import readmission_rates, star_stays_and_returns
 from wardstar.sources.tables import Location
 
 LABELS = ("specialty_name", "encounter_type_name")
@@ -24,8 +22,7 @@ LABELS = ("specialty_name", "encounter_type_name")
 
 def star_monthly_encounters(spark: SparkSession, star: Location) -> DataFrame:
     """Count facts and distinct patients by month, specialty and type, from the fact's own date."""
-    tables = open_star(spark, star)
-    facts = with_attributes(tables[FACT], tables, *LABELS)
+    facts = open_star(spark, star).facts("encounter_date", "patient_key", *LABELS)
     return (
         _volume(facts.withColumn("month", month_of("encounter_date")), "month")
         .orderBy("month", *LABELS)
@@ -36,16 +33,15 @@ def star_monthly_encounters(spark: SparkSession, star: Location) -> DataFrame:
 
 def star_monthly_encounters_calendar(spark: SparkSession, star: Location) -> DataFrame:
     """Count dated facts and distinct patients by month, specialty and type, through `dim_date`."""
-    tables = open_star(spark, star)
-    facts = with_attributes(tables[FACT], tables, "year", "month", "month_name", *LABELS)
+    facts = open_star(spark, star).facts("year", "month", "month_name", "patient_key", *LABELS)
     return _volume(facts, "year", "month", "month_name").drop("year", "month")
 
 
 def star_diagnosis_procedure_pairs(spark: SparkSession, star: Location) -> DataFrame:
     """Count how often each diagnosis and procedure code share a fact, from the bridges alone."""
-    tables = open_star(spark, star)
-    diagnoses = code_counts(fact_codes(tables, DIAGNOSIS_BRIDGE, "icd10_code"))
-    procedures = code_counts(fact_codes(tables, PROCEDURE_BRIDGE, "cpt_code"))
+    model = open_star(spark, star)
+    diagnoses = code_counts(model.diagnoses("icd10_code"))
+    procedures = model.of_facts(code_counts(model.procedures("cpt_code")))
     pairs = code_pair_counts(diagnoses, procedures, "overlap_count")
     return pairs.orderBy(F.desc("overlap_count"), "icd10_code", "cpt_code")
 
@@ -63,10 +59,9 @@ def star_readmission_rate(
 
 def star_revenue(spark: SparkSession, star: Location) -> DataFrame:
     """Report cash-basis revenue by specialty, each fact in the month of its latest paid claim."""
-    tables = open_star(spark, star)
-    paid = tables[FACT].where(F.col("claim_date").isNotNull())
+    facts = open_star(spark, star).facts("claim_date", "specialty_name", "total_allowed_amount")
     return (
-        with_attributes(paid, tables, "specialty_name")
+        facts.where(F.col("claim_date").isNotNull())
         .groupBy(month_of("claim_date").alias("month"), "specialty_name")
         .agg(total("total_allowed_amount").alias("total_revenue"))
         .orderBy("month", F.desc("total_revenue"), "specialty_name")

@@ -17,8 +17,6 @@ from wardstar.operators.intervals import asof_join, summarize_windows
 from wardstar.operators.joins import lookup
 from wardstar.operators.scans import last_seen, ordered, running_max, running_total
 from wardstar.operators.sizing import reusable
-from wardstar.plans.bridges import DIAGNOSIS_BRIDGE
-from wardstar.plans.facts import FACT, with_attributes
 from wardstar.plans.star import open_star
 from wardstar.scratch import materialize
 from wardstar.sources.tables import Location, open_tables
@@ -63,19 +61,18 @@ def readmission_by_diagnosis(
 
     A stay with several primary diagnoses counts under the one with the smallest id.
     """
-    tables = open_star(spark, star)
-    admissions = reusable(
-        tables[FACT]
-        .where(F.col("is_inpatient_flag") == 1)
-        .select("encounter_key", "patient_key", "encounter_date", "discharge_date")
-    )
+    model = open_star(spark, star)
+    admissions = reusable(model.stays("patient_key", "encounter_date", "discharge_date"))
     stays = admissions.where(F.col("discharge_date").isNotNull())
     followers = returns_per_stay(stays, admissions, days, "patient_key", "encounter_key")
 
-    primary = tables[DIAGNOSIS_BRIDGE].where(F.col("diagnosis_sequence") == 1)
-    primary = with_attributes(primary, tables, "diagnosis_id")
-    primary = primary.groupBy("encounter_key").agg(F.min("diagnosis_id").alias("diagnosis_id"))
-    codes = tables["dim_diagnosis"].select("diagnosis_id", "icd10_code")
+    primary = (
+        model.diagnoses("diagnosis_id", "diagnosis_sequence")
+        .where(F.col("diagnosis_sequence") == 1)
+        .groupBy("encounter_key")
+        .agg(F.min("diagnosis_id").alias("diagnosis_id"))
+    )
+    codes = model.dimension("dim_diagnosis").select("diagnosis_id", "icd10_code")
 
     # A stay recorded as ending before it began lies in its own window.
     follows_itself = F.datediff("encounter_date", "discharge_date").between(1, days).cast("int")

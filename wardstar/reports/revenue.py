@@ -15,8 +15,6 @@ from wardstar.operators.baskets import ceil_share
 from wardstar.operators.calendars import days_spanned
 from wardstar.operators.scans import last_seen, ordered, running_count, running_max, running_total
 from wardstar.operators.sizing import reusable
-from wardstar.plans.bridges import DIAGNOSIS_BRIDGE
-from wardstar.plans.facts import FACT, with_attributes
 from wardstar.plans.star import open_star
 from wardstar.reports.shared import claims_with_specialty
 from wardstar.scratch import materialize
@@ -25,12 +23,13 @@ from wardstar.sources.tables import Location, open_tables
 
 def cash_vs_accrual_revenue(spark: SparkSession, star: Location) -> DataFrame:
     """Set paid revenue by month of payment beside the same revenue by month of service."""
-    tables = open_star(spark, star)
-    paid = tables[FACT].where(F.col("claim_date").isNotNull())
+    facts = open_star(spark, star).facts(
+        "claim_date", "encounter_date", "specialty_name", "total_allowed_amount"
+    )
     months = F.array(month_of("claim_date"), month_of("encounter_date"))
     is_cash = F.col("basis") == 0
     return (
-        with_attributes(paid, tables, "specialty_name")
+        facts.where(F.col("claim_date").isNotNull())
         .select("*", F.posexplode(months).alias("basis", "month"))
         .groupBy("month", "specialty_name")
         .agg(
@@ -93,15 +92,15 @@ def revenue_by_diagnosis(spark: SparkSession, star: Location) -> DataFrame:
     `touched_revenue` counts a fact in full under each of its codes. `allocated_revenue` shares it
     equally among them, and so adds up to the revenue of all facts.
     """
-    tables = open_star(spark, star)
+    model = open_star(spark, star)
     codes = (
-        with_attributes(tables[DIAGNOSIS_BRIDGE], tables, "icd10_code")
+        model.diagnoses("icd10_code")
         .groupBy("encounter_key")
         .agg(F.collect_set("icd10_code").alias("codes"))
     )
     # Dividing exact sums, one for each number of codes, keeps rounding errors from piling up.
     by_share = (
-        tables[FACT]
+        model.facts("total_allowed_amount")
         .join(codes, "encounter_key", "left")
         .withColumn("shares", F.greatest(F.size("codes"), F.lit(1)))
         .withColumn("icd10_code", F.explode_outer("codes"))
@@ -117,11 +116,12 @@ def revenue_by_diagnosis(spark: SparkSession, star: Location) -> DataFrame:
 
 def provider_scorecard(spark: SparkSession, star: Location) -> DataFrame:
     """Summarise each provider's facts and rank providers by revenue within their specialty."""
-    tables = open_star(spark, star)
+    model = open_star(spark, star)
     is_stay = F.col("is_inpatient_flag") == 1
     finished_stay = F.when(is_stay & F.col("discharge_date").isNotNull(), F.col("length_of_stay"))
+    stay = ["is_inpatient_flag", "discharge_date", "length_of_stay"]
     activity = (
-        tables[FACT]
+        model.facts("provider_key", "patient_key", *stay, "total_allowed_amount")
         .groupBy("provider_key")
         .agg(
             F.count("*").alias("total_encounters"),
@@ -132,7 +132,7 @@ def provider_scorecard(spark: SparkSession, star: Location) -> DataFrame:
         )
     )
     cards = (
-        tables["dim_provider"]
+        model.dimension("dim_provider")
         .join(activity, "provider_key", "left")
         .select("provider_id", "specialty_name", *activity.columns[1:])
         .fillna(0, ["total_encounters", "unique_patients", "inpatient_stays"])
@@ -150,17 +150,15 @@ def provider_scorecard(spark: SparkSession, star: Location) -> DataFrame:
 
 def high_cost_patients(spark: SparkSession, star: Location, *, percent: float = 1.0) -> DataFrame:
     """List the top percent of patients by paid revenue, with the running total they account for."""
-    tables = open_star(spark, star)
-    totals = (
-        tables[FACT]
-        .groupBy("patient_key")
+    patients = materialize(
+        open_star(spark, star)
+        .facts("patient_id", "total_allowed_amount")
+        .groupBy("patient_id")
         .agg(
             F.count("*").alias("total_encounters"),
             total("total_allowed_amount").alias("total_revenue"),
         )
     )
-    patients = tables["dim_patient"].select("patient_key", "patient_id")
-    patients = materialize(totals.join(patients, "patient_key").drop("patient_key"))
 
     # Only patients from a quantile safely below the cut need ranking.
     revenue, accuracy = F.col("total_revenue"), 1_000

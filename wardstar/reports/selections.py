@@ -11,7 +11,7 @@ from wardstar.functions.clinical import DEFAULT_LOAD_DATE, DENIED, PAID, PENDING
 from wardstar.functions.columns import first_label
 from wardstar.functions.dates import month_label
 from wardstar.functions.money import as_total, total
-from wardstar.plans.facts import FACT, FACT_PARTITION
+from wardstar.plans.facts import FACT_PARTITION
 from wardstar.plans.star import open_star, stored_facts
 from wardstar.sources.tables import Location, open_tables
 
@@ -48,10 +48,11 @@ def complex_cases(
     """List the facts with many diagnoses and procedures, by their counts and without bridges."""
     counts = ["diagnosis_count", "procedure_count"]
     return (
-        open_star(spark, star)[FACT]
+        open_star(spark, star)
+        .facts("encounter_id", *counts, "length_of_stay", "is_inpatient_flag")
         .where(F.col("diagnosis_count") >= min_diagnoses)
         .where(F.col("procedure_count") >= min_procedures)
-        .select("encounter_id", *counts, "length_of_stay", "is_inpatient_flag")
+        .drop("encounter_key")
     )
 
 
@@ -75,7 +76,7 @@ def unpaid_encounters(
             total("claim_amount", where=has_status(PENDING)).alias("pending_amount"),
         )
     )
-    facts = open_star(spark, tables)[FACT].select("encounter_id", "encounter_date")
+    facts = open_star(spark, tables).facts("encounter_id", "encounter_date")
     return (
         facts.join(claims, "encounter_id", "left")
         .where(F.col("paid_on").isNull())

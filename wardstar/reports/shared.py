@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import PAID, has_status, is_inpatient
 from wardstar.functions.money import percentage
 from wardstar.operators.intervals import events_in_windows
-from wardstar.operators.joins import colocate, lookup, union_all
-from wardstar.plans.facts import FACT, with_attributes
+from wardstar.operators.joins import lookup, union_all
+from wardstar.plans.star import Star
 from wardstar.sources.tables import Tables
 
 # The junction table, code list and code id behind each kind of code.
@@ -21,37 +21,25 @@ CODE_TABLES = {
 
 def with_specialty(encounters: DataFrame, source: Tables) -> DataFrame:
     """Add the provider's `specialty_name`; drop encounters whose provider or specialty is gone."""
-    return lookup(encounters, provider_specialties(source), "provider_id")
-
-
-def provider_specialties(source: Tables) -> DataFrame:
-    """`provider_id` and `specialty_name` of the providers whose specialty exists."""
     specialties = source["specialties"].select("specialty_id", "specialty_name")
     providers = source["providers"].select("provider_id", "specialty_id")
-    return lookup(providers, specialties, "specialty_id").drop("specialty_id")
+    return lookup(encounters, lookup(providers, specialties, "specialty_id"), "provider_id")
 
 
 def claims_with_specialty(source: Tables, *, paid_only: bool = False) -> DataFrame:
     """The claims whose encounter has a specialty, with `specialty_name` and `encounter_type`."""
     claims = source["billing"].where(has_status(PAID)) if paid_only else source["billing"]
     encounters = source["encounters"].select("encounter_id", "provider_id", "encounter_type")
-    return lookup(claims, with_specialty(encounters, source).drop("provider_id"), "encounter_id")
+    return lookup(claims, with_specialty(encounters, source), "encounter_id")
 
 
 def encounter_codes(source: Tables, code: str) -> DataFrame:
-    """`encounter_id` and the text of each junction row whose code id exists, by encounter."""
+    """`encounter_id` and the code's text for each junction row whose code id exists."""
     junction, code_list, code_id = CODE_TABLES[code]
-    rows = colocate(source[junction].where(F.col("encounter_id").isNotNull()), "encounter_id")
-    coded = lookup(rows, source[code_list].select(code_id, code), code_id)
+    coded = lookup(source[junction], source[code_list].select(code_id, code), code_id)
     return coded.select("encounter_id", code)
 
 
-def fact_codes(star: Tables, bridge: str, code: str) -> DataFrame:
-    """`encounter_key` and the code's text for each row of a bridge, by fact."""
-    rows = colocate(star[bridge], "encounter_key")
-    return with_attributes(rows, star, code).select("encounter_key", code)
-
-
 def of_known_encounters(rows: DataFrame, source: Tables) -> DataFrame:
     """The rows whose encounter exists. They must already be reduced to few per encounter."""
     return rows.join(source["encounters"].select("encounter_id"), "encounter_id", "left_semi")
@@ -64,11 +52,10 @@ def source_stays_and_returns(source: Tables, days: int) -> tuple[DataFrame, Data
     return stays, _returns(encounters, stays, "patient_id", days)
 
 
-def star_stays_and_returns(star: Tables, days: int) -> tuple[DataFrame, DataFrame]:
+def star_stays_and_returns(star: Star, days: int) -> tuple[DataFrame, DataFrame]:
     """Inpatient facts, and the facts that follow one, once per specialty; by whole dates."""
-    facts = star[FACT]
-    stays = facts.where(F.col("is_inpatient_flag") == 1)
-    stays = with_attributes(stays, star, "specialty_name")
+    facts = star.facts("encounter_id", "patient_key", "encounter_date")
+    stays = star.stays("specialty_name", "patient_key", "discharge_date")
     return stays, _returns(facts, stays, "patient_key", days)
 
 

@@ -16,7 +16,6 @@ from wardstar.operators.calendars import days_spanned
 from wardstar.operators.joins import lookup
 from wardstar.operators.sizing import reusable
 from wardstar.plans.dimensions import calendar_rows
-from wardstar.plans.facts import FACT, with_attributes
 from wardstar.plans.star import open_star
 from wardstar.sources.tables import Location, open_tables
 
@@ -29,9 +28,9 @@ def age_gender_utilization(
     spark: SparkSession, star: Location, *, as_of: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Compare patients, encounters and revenue across ten-year age bands and genders."""
-    tables = open_star(spark, star)
+    model = open_star(spark, star)
     activity = (
-        tables[FACT]
+        model.facts("patient_key", "is_inpatient_flag", "total_allowed_amount")
         .groupBy("patient_key")
         .agg(
             F.count("*").alias("facts"),
@@ -42,7 +41,7 @@ def age_gender_utilization(
     age = age_years("dob", F.lit(as_of))
     age_band = F.when(F.col("dob") <= as_of, F.least(age - age % 10, F.lit(OLDEST_AGE_BAND)))
     return (
-        tables["dim_patient"]
+        model.dimension("dim_patient")
         .join(activity, "patient_key", "left")
         .groupBy(age_band.alias("age_band"), "gender")
         .agg(
@@ -64,7 +63,7 @@ def fiscal_quarter_activity(
     """
     if not 1 <= first_month <= 12:
         raise ValueError(f"a fiscal year starts with month 1 to 12, not {first_month}")
-    facts = open_star(spark, star)[FACT]
+    facts = open_star(spark, star).facts("encounter_date")
     daily = facts.groupBy("encounter_date").agg(F.count("*").alias("facts"))
     daily = reusable(daily.withColumnRenamed("encounter_date", "full_date"))
     # Moved forward by this many months, a day's calendar year and quarter are its fiscal ones.
@@ -141,12 +140,11 @@ def length_of_stay_profile(spark: SparkSession, star: Location) -> DataFrame:
 
     Lengths are whole days, so exact percentiles are read off a histogram of few rows.
     """
-    tables = open_star(spark, star)
-    stays = tables[FACT].where(F.col("is_inpatient_flag") == 1)
-    stays = stays.dropna(subset=["encounter_date", "discharge_date"])
+    dates = ["encounter_date", "discharge_date"]
+    stays = open_star(spark, star).stays("specialty_name", "length_of_stay", *dates)
     group, days = ["specialty_name", "admission_year"], F.col("length_of_stay")
     histogram = (
-        with_attributes(stays, tables, "specialty_name")
+        stays.dropna(subset=dates)
         .withColumn("admission_year", F.year("encounter_date"))
         .groupBy(*group, days)
         .agg(F.count("*").alias("stays"))

@@ -19,7 +19,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardstar.files import Folder
 from wardstar.operators.joins import KeyFilter, union_all
@@ -158,14 +157,14 @@ class Store:
         load = f"load={uuid4().hex}"
         rows.write.parquet(f"{self.root}/{name}/{load}", partitionBy=partition_by)
         self._tables[name] = {
-            "schema": rows.schema.jsonValue(),
+            "schema": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes),
             "partition_by": partition_by,
             "paths": [*kept, load],
         }
         return self._scan(name, [load])
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"]).add("load", "string")
+        schema = self._tables[name]["schema"] + ", load string"
         folder = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/{path}" for path in paths)).drop("load")

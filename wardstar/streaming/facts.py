@@ -6,20 +6,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.plans.dimensions import CALENDAR, extend_dimensions
-from wardstar.plans.facts import (
-    FACT,
-    FACT_DIMENSIONS,
-    REJECTS,
-    append_facts,
-    rejected_encounters,
-    with_attributes,
-)
+from wardstar.plans.facts import FACT, FACT_DIMENSIONS, REJECTS, append_facts, rejected_encounters
 from wardstar.plans.incremental import add_encounters
+from wardstar.plans.star import open_star
 from wardstar.session import run_together
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
@@ -64,14 +57,13 @@ def stream_fact_append(
     """Replay the source's encounters through the fact's stream; return the stored facts."""
     tables, store = open_tables(spark, source), Store(spark)
     replay(spark, tables, ["encounters"], partial(start_fact_append, store, tables), deliveries)
-    star = Store(spark, store.root)
-    return with_attributes(star[FACT], star, "patient_id", "encounter_type_name").select(
-        "encounter_key",
+    facts = open_star(spark, store.root).facts(
         "encounter_id",
         "patient_id",
-        F.col("encounter_type_name").alias("encounter_type"),
+        "encounter_type_name",
         "date_key",
         "diagnosis_count",
         "procedure_count",
         "total_allowed_amount",
     )
+    return facts.withColumnRenamed("encounter_type_name", "encounter_type")
