@@ -1,5 +1,6 @@
 """Full and incremental loads: what is stored, and what a failure leaves behind."""
 
+from datetime import timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.hospital import at, awkward_hospital, eight_encounters, on
 from tests.stars import assert_is_star_of, keys_of
-from wardstar import plans, reports
+from wardstar import audits, plans, reports
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.operators.constraints import CheckFailed
 from wardstar.plans.facts import FACT
@@ -98,6 +99,15 @@ def test_an_increment_adds_members_and_facts_and_survives_a_failure(spark, hospi
         assert keys_of(after, name) == old_keys | {-500: len(old_keys) + 1}
 
 
+def test_a_look_back_catches_encounters_that_were_entered_late(spark, hospital, warehouse):
+    rows, store = awkward_hospital(seed=1), Store(spark, warehouse)
+    for days in (1, -9, -10):
+        start = high_water_mark(store) + timedelta(days)
+        rows["encounters"].append((-500 + days, 4, 4, "ER", start, None, 4))
+    load_increment(store, open_tables(spark, hospital(**rows)), DEFAULT_LOAD_DATE, None, 10)
+    assert {encounter for encounter in keys_of(store, FACT) if encounter < -100} == {-499, -509}
+
+
 def test_reloading_a_month_changes_nothing_else(spark, hospital, warehouse):
     rows, before = awkward_hospital(seed=1), Store(spark, warehouse)
     december = before[FACT].where("encounter_month = '2024-12' AND encounter_id <> 4")
@@ -108,10 +118,16 @@ def test_reloading_a_month_changes_nothing_else(spark, hospital, warehouse):
     rows["encounter_procedures"].append((-500, 4, 4, on("2030-01-01")))
     source = hospital(**rows)
 
+    def drift():
+        months = audits.reconcile_facts(spark, source, warehouse).drop("stored_facts")
+        return [row for row in rows_of(months) if any(row[1:])]
+
+    assert drift() == [("2024-12", 1, 1, 1)]
     once = rows_of(plans.fact_month_reload(spark, source, warehouse, month="2024-12"))
     assert_same_rows(plans.fact_month_reload(spark, source, warehouse, month="2024-12"), once)
     after = Store(spark, warehouse)
     assert_is_star_of(after, open_tables(spark, source))
+    assert drift() == []
     changed_keys = keys_of(before, FACT).items() ^ keys_of(after, FACT).items()
     assert {encounter for encounter, _ in changed_keys} == {withdrawn, -500}
     changed_files = set(before[FACT].inputFiles()) ^ set(after[FACT].inputFiles())

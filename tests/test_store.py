@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan, settings
+from wardstar.cli import compact_store
 from wardstar.scratch import materialize, scratch_path, scratch_scope
 from wardstar.sources.store import Store
 from wardstar.sources.tables import open_tables
@@ -66,6 +67,17 @@ def test_partitions_keep_nulls_and_are_pruned_and_replaced_singly(spark, root):
     assert "PartitionFilters: [isnotnull(label" in physical_plan(store["t"].where("label = '01'"))
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, root):
+    store = Store(spark, root)
+    store.append("tidy", numbers(spark, 0, 1))
+    for start in range(3):
+        store.append("scattered", numbers(spark, start, start + 1))
+    scattered = store.paths("scattered")
+    assert compact_store(store, max_paths=2) == "compacted: scattered"
+    assert_same_rows(Store(spark, root)["scattered"], numbers(spark, 0, 3))
+    assert store.unused_folders() == sorted(scattered)
+
+
 def test_a_draft_is_resumed_only_by_its_job_and_on_its_release(spark, root):
     failed = Store(spark, root)
     failed.replace("t", numbers(spark, 0, 1))

@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_definition, query, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, query, rows_of
 from tests.hospital import arrow_table, at, awkward_hospital
 from tests.stars import assert_is_star_of, keys_of
 from wardstar import streaming
@@ -17,6 +18,7 @@ from wardstar.plans.facts import FACT, REJECTS
 from wardstar.sources.store import Store
 from wardstar.sources.tables import open_tables
 from wardstar.streaming import alerts, claims, volume
+from wardstar.streaming.upserts import UpsertTable
 
 
 class Inbox:
@@ -115,11 +117,11 @@ def test_late_stays_raise_and_correct_an_alert_in_a_running_stream(spark, store,
     running = streaming.start_return_alerts(store, inbox.path, every="100 milliseconds")
     try:
         running.processAllAvailable()
-        assert Store(spark, store.root)[alerts.ALERTS].isEmpty()
+        assert alerts.ALERTS.read(Store(spark, store.root)).isEmpty()
         for stays, alert in steps:
             inbox.deliver(encounters=stays)
             running.processAllAvailable()
-            assert rows_of(Store(spark, store.root)[alerts.ALERTS]) == [alert]
+            assert rows_of(alerts.ALERTS.read(Store(spark, store.root))) == [alert]
     finally:
         running.stop()
 
@@ -137,3 +139,19 @@ def test_claims_wait_for_their_encounters_and_match_once(spark, awkward, store,
     done = Store(spark, store.root)
     assert_matches_definition(done[claims.MATCHES], "stream_claim_encounter_match", awkward)
     assert rows_of(done[claims.WAITING].select("encounter_id").distinct()) == [(-99,)]
+
+
+def test_small_upserts_leave_the_table_alone_until_they_add_up(spark, store):
+    def version(start, end, number):
+        return spark.range(start, end).withColumn("version", F.lit(number))
+
+    table = UpsertTable("t", "id")
+    files = store.replace("t", version(0, 100, 0)).inputFiles()
+    expected = dict.fromkeys(range(100), 0)
+    for number, (start, end) in enumerate([(98, 102), (99, 101), (0, 20)], 1):
+        assert store["t"].inputFiles() == files
+        table.upsert(store, version(start, end, number))
+        store.publish()
+        expected |= dict.fromkeys(range(start, end), number)
+        assert_same_rows(table.read(store), expected.items())
+    assert_same_rows(store["t"], expected.items())

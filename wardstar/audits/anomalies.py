@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.clinical import PAID, has_status
+from wardstar.functions.clinical import PAID, has_status, is_inpatient
 from wardstar.functions.columns import whole_quotient, zero_if_null
 from wardstar.functions.dates import SECONDS_PER_DAY, add_days, day_of, elapsed_seconds
+from wardstar.operators.constraints import repeats
 from wardstar.operators.joins import lookup, union_all
 from wardstar.operators.scans import ordered, running_max
-from wardstar.operators.sizing import reusable
-from wardstar.schemas import AMOUNT, SOURCE
+from wardstar.plans.facts import with_paid_totals
+from wardstar.schemas import AMOUNT
 from wardstar.sources.tables import Location, open_tables
 
 
@@ -77,19 +78,47 @@ def audit_backdated_encounters(spark: SparkSession, source: Location) -> DataFra
 def audit_duplicate_claims(spark: SparkSession, source: Location) -> DataFrame:
     """Find claims that repeat an earlier one of their encounter, and the revenue counted twice."""
     claims = open_tables(spark, source)["billing"].where(F.col("encounter_id").isNotNull())
-    content = SOURCE["billing"].columns[1:]
-    # Structs compare null fields as equal.
-    same_claim = F.struct(*content).alias("content")
-    originals = (
-        claims.groupBy(*content)
-        .agg(F.min("billing_id").alias("original_billing_id"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-        .select(same_claim, "original_billing_id")
-    )
     excess = zero_if_null(F.when(has_status(PAID), F.col("allowed_amount"))).cast(AMOUNT)
-    return (
-        lookup(claims.select("billing_id", same_claim), reusable(originals), "content")
-        .where(F.col("billing_id") > F.col("original_billing_id"))
-        .select("billing_id", "original_billing_id", "content.*")
-        .select("billing_id", "original_billing_id", "encounter_id", excess.alias("excess_revenue"))
+    return repeats(claims, "billing_id", "original_billing_id").select(
+        "billing_id", "original_billing_id", "encounter_id", excess.alias("excess_revenue")
+    )
+
+
+def audit_duplicate_encounters(spark: SparkSession, source: Location) -> DataFrame:
+    """Find encounters entered again under a new id, and the paid revenue booked on each copy.
+
+    A copy has the same patient and start as its original, neither null, and agrees in all else.
+    """
+    tables = open_tables(spark, source)
+    encounters = tables["encounters"].dropna(subset=["patient_id", "encounter_date"])
+    copies = repeats(encounters, "encounter_id", "original_encounter_id")
+    return with_paid_totals(copies, tables["billing"]).select(
+        "encounter_id",
+        "original_encounter_id",
+        "patient_id",
+        F.col("total_allowed_amount").alias("revenue_on_copy"),
+    )
+
+
+def audit_overlapping_stays(spark: SparkSession, source: Location) -> DataFrame:
+    """Find inpatient stays that begin while their patient is still in a bed for an earlier one.
+
+    Such stays count twice in the census and in days of stay. `earlier_stay_id` is the earlier stay
+    that ends last. Only stays that end after they start are compared.
+    """
+    start, discharge = F.col("encounter_date"), F.col("discharge_date")
+    stays = (
+        open_tables(spark, source)["encounters"]
+        .where(is_inpatient() & F.col("patient_id").isNotNull() & (discharge > start))
+        .select("encounter_id", "patient_id", start, discharge)
+    )
+    scanned = ordered(stays, [start, "encounter_id"], ["patient_id"]).scan(
+        earlier=running_max(F.struct(discharge, "encounter_id"), include_current=False)
+    )
+    overlap_end = F.least(discharge, "earlier.discharge_date")
+    return scanned.rows.where(start < F.col("earlier.discharge_date")).select(
+        "encounter_id",
+        "patient_id",
+        F.col("earlier.encounter_id").alias("earlier_stay_id"),
+        elapsed_seconds(start, overlap_end).alias("overlap_seconds"),
     )

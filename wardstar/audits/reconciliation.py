@@ -8,17 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.clinical import RETURN_DAYS
+from wardstar.functions.clinical import DEFAULT_LOAD_DATE, RETURN_DAYS
 from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_total, total
 from wardstar.operators.joins import lookup, union_all
 from wardstar.operators.sizing import reusable
-from wardstar.plans.star import Star, open_star
+from wardstar.plans.changelog import CLAIM_LOG, PATIENT_LOG
+from wardstar.plans.claims import current_claims
+from wardstar.plans.facts import NATURAL_COLUMNS, replace_facts
+from wardstar.plans.star import DerivedStar, Star, open_star
 from wardstar.reports.shared import (
     claims_with_specialty,
     source_stays_and_returns,
     star_stays_and_returns,
 )
+from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
 
@@ -91,6 +95,47 @@ def reconcile_readmissions(
     )
 
 
+def reconcile_facts(
+    spark: SparkSession, source: Location, warehouse: str | None = None
+) -> DataFrame:
+    """Compare every stored fact with the source, to tell by month what needs to be reloaded.
+
+    `missing_facts` should be stored in the month but are not, `surplus_facts` are but should not
+    be, and `changed_facts` differ in some value. Feeds that the warehouse has applied count as
+    part of the source. Without a warehouse, a fact is loaded first, which checks the load itself.
+    """
+    tables, store = open_tables(spark, source), Store(spark, warehouse)
+    if warehouse is None:
+        replace_facts(store, tables, DEFAULT_LOAD_DATE)
+    if PATIENT_LOG in store:
+        known = union_all([tables["patients"], store[PATIENT_LOG]]).select("patient_id")
+        tables = tables.replacing(patients=known.distinct())
+    tables = tables.replacing(billing=current_claims(tables["billing"], store.get(CLAIM_LOG)))
+
+    held, due = (star.facts(*NATURAL_COLUMNS) for star in (Star(store), DerivedStar(tables)))
+    value_types = due.select(*NATURAL_COLUMNS).schema.toNullable()
+
+    def contents(facts: DataFrame, name: str) -> DataFrame:
+        # As a struct, the month of undated facts joins like any other.
+        filed = F.struct(month_of("encounter_date").alias("month")).alias("filed")
+        values = F.struct(*NATURAL_COLUMNS).cast(value_types).alias(name)
+        return facts.select("encounter_id", filed, values)
+
+    stored, expected = F.col("stored"), F.col("expected")
+    return (
+        contents(held, "stored")
+        .join(contents(due, "expected"), ["encounter_id", "filed"], "full")
+        .groupBy("filed.month")
+        .agg(
+            F.count(stored).alias("stored_facts"),
+            F.count_if(stored.isNull()).alias("missing_facts"),
+            F.count_if(expected.isNull()).alias("surplus_facts"),
+            F.count_if(stored != expected).alias("changed_facts"),
+        )
+        .withColumn("month", month_label("month"))
+    )
+
+
 def _revenue_entries(source: Tables, star: Star) -> DataFrame:
     """Every amount that either revenue report counts, by `month` and `specialty_name`.
 

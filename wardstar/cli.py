@@ -26,10 +26,19 @@ def describe_store(store: Store) -> str:
     return "\n".join(lines + [f"(unused)\t{folder}" for folder in store.unused_folders()])
 
 
+def compact_store(store: Store, *, max_paths: int = 100) -> str:
+    """Rewrite the tables that frequent appends and merges have scattered over many paths."""
+    scattered = [name for name in store.table_names if len(store.paths(name)) > max_paths]
+    for name in scattered:
+        store.compact(name)
+    store.publish()
+    return f"compacted: {', '.join(scattered) or 'nothing'}"
+
+
 def commands() -> list[Callable]:
     packages = (plans, reports, audits, streaming, models)
     jobs = [getattr(package, name) for package in packages for name in package.__all__]
-    return [*jobs, describe_store]
+    return [*jobs, describe_store, compact_store]
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.columns import first_label
 from wardstar.functions.money import as_amount
 from wardstar.operators.joins import lookup
+from wardstar.operators.sizing import reusable
 from wardstar.schemas import AMOUNT, Table
 
 
@@ -57,6 +58,26 @@ def orphans(rows: DataFrame, key: str, parents: Mapping[str, DataFrame]) -> Data
     )
 
 
+def repeats(rows: DataFrame, key: str, original: str) -> DataFrame:
+    """The rows that equal one with a smaller key in all other columns, null being equal to null.
+
+    The smallest such key follows the row's own, as the column `original`.
+    """
+    content = [column for column in rows.columns if column != key]
+    same = F.struct(*content).alias("_content")
+    originals = (
+        rows.groupBy(*content)
+        .agg(F.min(key).alias(original), F.count("*").alias("_entries"))
+        .where(F.col("_entries") > 1)
+        .select(same, original)
+    )
+    return (
+        lookup(rows.select(key, same), reusable(originals), "_content")
+        .where(F.col(key) > F.col(original))
+        .select(key, original, "_content.*")
+    )
+
+
 def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that break a constraint of `table`, with the first one as their `reason`.
 

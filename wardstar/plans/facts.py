@@ -45,6 +45,10 @@ REJECTS = "rejected_encounters"
 CLAIM_MEASURES = ("total_claim_amount", "total_allowed_amount", "claim_date")
 CODE_COUNTS = {"diagnosis_count": "encounter_diagnoses", "procedure_count": "encounter_procedures"}
 
+# What a fact says, with source values in the place of surrogate keys.
+NATURAL_KEYS = {STAR[name].key: natural_key(name) for name in FACT_DIMENSIONS}
+NATURAL_COLUMNS = [NATURAL_KEYS.get(column, column) for column in STAR[FACT].columns[1:]]
+
 
 def paid_claims_rollup(spark: SparkSession, source: Location) -> DataFrame:
     """Reduce paid claims to one row per encounter: the latest date and both sums."""
@@ -196,10 +200,7 @@ def fact_encounters_load(
     refuse_to_strand(store, [*FACT_DIMENSIONS, FACT])
     replace_facts(store, open_tables(spark, source), load_date)
     store.publish()
-
-    natural = {STAR[name].key: natural_key(name) for name in FACT_DIMENSIONS}
-    columns = [natural.get(column, column) for column in STAR[FACT].columns]
-    facts = select_through(store[FACT], store, columns)
+    facts = select_through(store[FACT], store, ["encounter_key", *NATURAL_COLUMNS])
     return facts.withColumnRenamed("encounter_type_name", "encounter_type")
 
 

@@ -22,6 +22,7 @@ from wardstar.reports.dimensional import (
 )
 from wardstar.reports.journeys import (
     care_episodes,
+    emergency_outcomes,
     provider_referral_rank,
     readmission_by_diagnosis,
     readmission_chains,
@@ -39,12 +40,14 @@ from wardstar.reports.revenue import (
     daily_cash_flow,
     high_cost_patients,
     provider_scorecard,
+    receivables_aging,
     revenue_by_diagnosis,
 )
 from wardstar.reports.selections import (
     complex_cases,
     fact_lookup,
     facts_in_date_range,
+    scan_table,
     unpaid_encounters,
 )
 from wardstar.reports.spelling import revenue_any_spelling
@@ -53,6 +56,7 @@ from wardstar.reports.utilization import (
     department_daily_census,
     fiscal_quarter_activity,
     length_of_stay_profile,
+    patient_cohort_retention,
 )
 
 __all__ = [
@@ -67,20 +71,24 @@ __all__ = [
     "daily_cash_flow",
     "department_daily_census",
     "diagnosis_procedure_lift",
+    "emergency_outcomes",
     "fact_lookup",
     "facts_in_date_range",
     "fiscal_quarter_activity",
     "frequent_diagnosis_sets",
     "high_cost_patients",
     "length_of_stay_profile",
+    "patient_cohort_retention",
     "primary_diagnosis_volume",
     "procedure_timing",
     "provider_referral_rank",
     "provider_scorecard",
     "readmission_by_diagnosis",
     "readmission_chains",
+    "receivables_aging",
     "revenue_any_spelling",
     "revenue_by_diagnosis",
+    "scan_table",
     "source_diagnosis_procedure_pairs",
     "source_monthly_encounters",
     "source_readmission_rate",

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.clinical import RETURN_DAYS, is_inpatient
+from wardstar.functions.clinical import EMERGENCY, INPATIENT, RETURN_DAYS, is_inpatient
 from wardstar.functions.columns import zero_if_null
-from wardstar.functions.dates import add_days, elapsed_seconds
+from wardstar.functions.dates import add_days, elapsed_seconds, month_label, month_of
+from wardstar.functions.money import percentage
 from wardstar.operators.graphs import follow_to_end, page_rank
 from wardstar.operators.intervals import asof_join, summarize_windows
 from wardstar.operators.joins import lookup
@@ -121,6 +122,43 @@ def readmission_chains(
     )
 
 
+def emergency_outcomes(spark: SparkSession, source: Location, *, days: int = 3) -> DataFrame:
+    """Give, per department and month, how often an emergency visit is soon followed by another.
+
+    A visit is `admitted` or `revisited` if the patient's next inpatient or emergency encounter
+    from its discharge on is of that type and starts within `days`. Only visits that end after
+    they start count.
+    """
+    encounters = _dated(open_tables(spark, source)["encounters"])
+    kind, discharge = F.col("encounter_type"), F.col("discharge_date")
+    visits = encounters.where((kind == EMERGENCY) & (discharge > F.col("encounter_date")))
+    urgent = encounters.where(kind.isin(EMERGENCY, INPATIENT))
+    followed = asof_join(
+        visits.drop("provider_id", "encounter_type"),
+        urgent.select("patient_id", kind, *TIME_ORDER),
+        key="patient_id",
+        row_order=["discharge_date", "encounter_id"],
+        other_order=TIME_ORDER,
+        name="next",
+        forward=True,
+    )
+    in_time = F.col("next.encounter_date") <= add_days(discharge, days)
+    admitted, revisited = (
+        F.count_if(in_time & (F.col("next.encounter_type") == next_kind))
+        for next_kind in (INPATIENT, EMERGENCY)
+    )
+    return (
+        followed.groupBy("department_id", month_of("encounter_date").alias("month"))
+        .agg(
+            F.count("*").alias("visits"),
+            admitted.alias("admitted"),
+            revisited.alias("revisited"),
+            percentage(admitted + revisited, F.count("*")).alias("followed_rate"),
+        )
+        .withColumn("month", month_label("month"))
+    )
+
+
 def care_episodes(spark: SparkSession, source: Location, *, gap_days: int = 30) -> DataFrame:
     """Group each patient's encounters into episodes separated by long gaps without contact."""
     encounters = _dated(open_tables(spark, source)["encounters"]).select(

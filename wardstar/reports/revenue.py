@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.clinical import DENIED, PAID, PENDING, has_status
+from wardstar.functions.clinical import DEFAULT_LOAD_DATE, DENIED, PAID, PENDING, has_status
 from wardstar.functions.columns import zero_if_null
 from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_total, percentage, total
@@ -20,6 +21,8 @@ from wardstar.reports.shared import claims_with_specialty
 from wardstar.scratch import materialize
 from wardstar.sources.tables import Location, open_tables
 
+OLDEST_CLAIM_BAND = 120
+
 
 def cash_vs_accrual_revenue(spark: SparkSession, star: Location) -> DataFrame:
     """Set paid revenue by month of payment beside the same revenue by month of service."""
@@ -86,6 +89,36 @@ def claim_outcomes(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def receivables_aging(
+    spark: SparkSession, source: Location, *, as_of: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
+    """Total each specialty's pending claims by age, with what they can be expected to bring in.
+
+    `age_band` is the claim's age in days, taken down to 0, 30, 60, 90 or 120; it is null for claims
+    that are undated or dated after `as_of`. `expected_revenue` applies the specialty's yield so
+    far: what its paid claims allowed, over what its paid and denied claims asked.
+    """
+    age, is_pending = F.datediff(F.lit(as_of), "claim_date"), has_status(PENDING)
+    band = F.when(is_pending & (age >= 0), F.least(age - age % 30, F.lit(OLDEST_CLAIM_BAND)))
+    of_specialty = Window.partitionBy("specialty_name")
+    collected = F.sum("collected").over(of_specialty).cast("double")
+    decided = F.sum(F.when(~is_pending, F.col("asked"))).over(of_specialty)
+    return (
+        claims_with_specialty(open_tables(spark, source))
+        .where(F.col("claim_status").isin(PAID, DENIED, PENDING))
+        .groupBy("specialty_name", "claim_status", band.alias("age_band"))
+        .agg(
+            F.count("*").alias("claims"),
+            total("claim_amount").alias("asked"),
+            total("allowed_amount", where=has_status(PAID)).alias("collected"),
+        )
+        .withColumn("expected_revenue", F.when(decided > 0, collected / decided * F.col("asked")))
+        .where(is_pending)
+        .select("specialty_name", "age_band", "claims", "asked", "expected_revenue")
+        .withColumnsRenamed({"claims": "pending_claims", "asked": "pending_amount"})
+    )
+
+
 def revenue_by_diagnosis(spark: SparkSession, star: Location) -> DataFrame:
     """Attribute revenue to diagnosis codes; facts without a code count under null.
 

@@ -1,4 +1,4 @@
-"""Selecting single facts by the values stored on them."""
+"""Looking at single rows: whole tables, and facts selected by the values stored on them."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ from wardstar.plans.star import open_star, stored_facts
 from wardstar.sources.tables import Location, open_tables
 
 
+def scan_table(spark: SparkSession, source: Location, *, table: str = "encounters") -> DataFrame:
+    """Return all rows and columns of one table of a source, a warehouse or any other store."""
+    return open_tables(spark, source)[table]
+
+
 def fact_lookup(spark: SparkSession, star: Location, *, encounter_id: int = 4) -> DataFrame:
     """Look up one encounter in the stored fact; there is no row if it is absent or was rejected."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE, is_inpatient
 from wardstar.functions.columns import first_label, zero_if_null
-from wardstar.functions.dates import age_years, day_of
+from wardstar.functions.dates import age_years, day_of, month_label, month_of
 from wardstar.functions.money import total
 from wardstar.operators.calendars import days_spanned
 from wardstar.operators.joins import lookup
@@ -54,6 +54,30 @@ def age_gender_utilization(
     )
 
 
+def patient_cohort_retention(spark: SparkSession, star: Location) -> DataFrame:
+    """Follow the patients first seen in each month: how many are back in each later month.
+
+    This splits a month's distinct patients into new ones (`months_since` 0) and returning ones.
+    """
+    facts = open_star(spark, star).facts("patient_key", "encounter_date").dropna()
+    # The calendar bounds a patient's set of months, however many facts they have.
+    months = F.collect_set(month_of("encounter_date")).alias("months")
+    active = F.col("active_patients")
+    return (
+        facts.groupBy("patient_key")
+        .agg(months)
+        .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active_patients"))
+        .select(
+            month_label("cohort").alias("cohort_month"),
+            F.months_between("month", "cohort").cast("int").alias("months_since"),
+            active,
+            (active / F.max(active).over(Window.partitionBy("cohort"))).alias("retention"),
+        )
+    )
+
+
 def fiscal_quarter_activity(
     spark: SparkSession, star: Location, *, first_month: int = 7, holidays: Sequence[str] = HOLIDAYS
 ) -> DataFrame:

@@ -32,14 +32,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Database | None:
-        """The database at `spark.wardstar.jdbc.url`; other settings there are its properties."""
+    def configured(cls, spark: SparkSession, url: str | None = None) -> Database | None:
+        """The database at `url` or else at `spark.wardstar.jdbc.url`, if either is given.
+
+        The other settings under `spark.wardstar.jdbc.` are its connection properties.
+        """
         properties = {
             name.removeprefix(SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        return cls(spark, properties.pop("url"), properties) if "url" in properties else None
+        configured_url = properties.pop("url", None)
+        url = url or configured_url
+        return cls(spark, url, properties) if url else None
 
     def insert(self, table: str, rows: DataFrame, *, connections: int = 8) -> None:
         """Append rows in batches, creating the table if it does not exist."""
@@ -124,12 +129,12 @@ class Database:
 
 
 @contextmanager
-def connect(spark: SparkSession) -> Iterator[Database]:
+def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     """The configured database, or else a Derby database in this JVM's memory for the block.
 
     The latter needs no server or port, and executors in other processes cannot see it.
     """
-    configured = Database.configured(spark)
+    configured = Database.configured(spark, url)
     if configured is not None:
         yield configured
         return

@@ -49,7 +49,10 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
-        return self._scan(name, self._tables[name]["paths"])
+        return self._scan(name, self._paths(name))
+
+    def get(self, name: str) -> DataFrame | None:
+        return self[name] if name in self else None
 
     @property
     def table_names(self) -> list[str]:
@@ -57,19 +60,20 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders and files that make up a table, for any other Parquet reader."""
-        return [f"{self.root}/{name}/{path}" for path in self._tables[name]["paths"]]
+        return [f"{self.root}/{name}/{path}" for path in self._paths(name)]
 
     def unused_folders(self) -> list[str]:
-        """Folders of these tables that hold none of their rows any more, or never did.
+        """Folders of rows that no table of this release has.
 
         They can be removed once no job is writing and no reader of an older release is left.
         """
-        unused = []
-        for name in self.table_names:
-            used = {path.split("/")[0] for path in self._tables[name]["paths"]}
-            loads = Folder(self.spark, f"{self.root}/{name}").names()
-            unused += [f"{self.root}/{name}/{load}" for load in loads if load not in used]
-        return unused
+        used = {(name, path.split("/")[0]) for name in self._tables for path in self._paths(name)}
+        return [
+            f"{self.root}/{name}/{load}"
+            for name in Folder(self.spark, self.root).names()
+            for load in Folder(self.spark, f"{self.root}/{name}").names()
+            if load.startswith("load=") and (name, load) not in used
+        ]
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """`table_name` and `row_count` of the named tables."""
@@ -88,8 +92,7 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return just them as read back."""
-        kept = self._tables[name]["paths"] if name in self else []
-        return self._write(name, rows, partition_by, kept)
+        return self._write(name, rows, partition_by, kept=self._paths(name))
 
     def append_missing(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table lacks, so that a repeat adds nothing."""
@@ -115,12 +118,12 @@ class Store:
         files = changed.matching(located).select("file_path").distinct().collect()
         touched = {_table_path(file) for (file,) in files}
         merged = changed.others(self._scan(name, sorted(touched))).unionByName(rows)
-
-        partition_by = self._tables[name]["partition_by"]
-        layout = [partition_by, key] if partition_by else [key]
-        merged = merged.select(*stored.columns).repartitionByRange(*layout)
         kept = [path for path in self._files(name) if path not in touched]
-        self._write(name, merged.sortWithinPartitions(*layout), partition_by, kept)
+        self._write_in_order(name, merged.select(*stored.columns), key, kept)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files, in first-column order."""
+        self._write_in_order(name, self[name], self[name].columns[0], kept=[])
 
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> DataFrame:
         """Put `rows` in the place of one partition; the files of all others stay as they are."""
@@ -163,12 +166,22 @@ class Store:
         }
         return self._scan(name, [load])
 
+    def _write_in_order(self, name: str, rows: DataFrame, key: str, kept: list[str]) -> None:
+        partition_by = self._tables[name]["partition_by"]
+        order = [partition_by, key] if partition_by else [key]
+        # The hash lets the ranges cut through a key that has very many rows.
+        ranged = rows.repartitionByRange(*order, F.hash(*rows.columns))
+        self._write(name, ranged.sortWithinPartitions(*order), partition_by, kept)
+
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         schema = self._tables[name]["schema"] + ", load string"
         folder = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/{path}" for path in paths)).drop("load")
 
+    def _paths(self, name: str) -> list[str]:
+        return self._tables[name]["paths"] if name in self else []
+
     def _files(self, name: str) -> list[str]:
         return sorted(_table_path(file) for file in self[name].inputFiles())
 

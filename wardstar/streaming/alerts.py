@@ -14,12 +14,12 @@ from wardstar.operators.changes import differences
 from wardstar.operators.intervals import asof_join
 from wardstar.operators.joins import KeyFilter, lookup
 from wardstar.operators.sizing import reusable
-from wardstar.scratch import materialize
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, open_tables
 from wardstar.streaming.runner import DEFAULT_DELIVERIES, no_rows, read_inbox, replay, start_stream
+from wardstar.streaming.upserts import UpsertTable
 
-ALERTS = "return_alerts"
+ALERTS = UpsertTable("return_alerts", "return_id")
 TIMES = "encounter_times"
 
 
@@ -30,7 +30,7 @@ def start_return_alerts(
 
     A stay that arrives after its return still raises or corrects the alert, so the times of all
     encounters are kept in a table. A batch looks again only at its own patients, and only at the
-    stretch of time that it can affect.
+    stretch of time that it can affect. Read the alerts with `ALERTS.read(store)`.
     """
 
     def times(encounters: DataFrame) -> DataFrame:
@@ -38,12 +38,13 @@ def start_return_alerts(
         known = encounters.where(F.col("patient_id").isNotNull())
         return known.select("encounter_id", "patient_id", "encounter_date", stay_end)
 
-    if ALERTS not in store:
+    if ALERTS.name not in store:
         nothing = times(no_rows(store.spark, "encounters"))
-        store.replace(ALERTS, _alerts(nothing, nothing, days))
+        store.replace(ALERTS.name, _alerts(nothing, nothing, days))
         store.publish()
     arriving = times(read_inbox(store.spark, inbox, "encounters"))
-    return start_stream(ALERTS, arriving, store, partial(_update_alerts, days=days), every=every)
+    apply = partial(_update_alerts, days=days)
+    return start_stream(ALERTS.name, arriving, store, apply, every=every)
 
 
 def stream_return_alerts(
@@ -52,7 +53,7 @@ def stream_return_alerts(
     """Replay the source's encounters through the alert stream; return the stored alerts."""
     tables, store = open_tables(spark, source), Store(spark)
     replay(spark, tables, ["encounters"], partial(start_return_alerts, store), deliveries)
-    return Store(spark, store.root)[ALERTS]
+    return ALERTS.read(Store(spark, store.root))
 
 
 def _update_alerts(store: Store, batch: DataFrame, days: int) -> None:
@@ -72,10 +73,11 @@ def _update_alerts(store: Store, batch: DataFrame, days: int) -> None:
     may_return, may_precede = in_reach(F.col("since"), F.col("until"))
     nearby = reusable(lookup(recent, reach, "patient_id").where(may_return | may_precede))
 
-    alerts = _alerts(nearby.where(may_return), nearby.where(may_precede), days)
-    raised = KeyFilter(nearby.select("encounter_id").toDF("return_id"), "return_id")
-    changed = differences(alerts, raised.candidates(store[ALERTS]), "return_id")
-    store.merge(ALERTS, materialize(changed.drop("outcome")), "return_id")
+    returning = nearby.where(may_return)
+    alerts = _alerts(returning, nearby.where(may_precede), days)
+    wanted = KeyFilter(returning.select("encounter_id").toDF(ALERTS.key), ALERTS.key)
+    changed = differences(alerts, ALERTS.read(store, wanted), ALERTS.key)
+    ALERTS.upsert(store, changed.drop("outcome"))
 
 
 def _alerts(encounters: DataFrame, stays: DataFrame, days: int) -> DataFrame:

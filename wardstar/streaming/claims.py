@@ -13,7 +13,7 @@ from wardstar.functions.dates import day_of, month_label, month_of
 from wardstar.functions.money import total
 from wardstar.operators.joins import KeyFilter, lookup, union_all
 from wardstar.operators.sizing import reusable
-from wardstar.plans.claims import current_claims, record_claim_changes, surviving_claims
+from wardstar.plans.claims import record_claim_changes, superseded_claims, surviving_claims
 from wardstar.session import run_together
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
@@ -41,9 +41,10 @@ def start_claim_revenue(
         store.publish()
 
     def apply(current: Store, feed: DataFrame) -> None:
-        before = current_claims(source, current, REVENUE_LOG)
+        earlier_log = current.get(REVENUE_LOG)
         changes = record_claim_changes(current, feed, REVENUE_LOG)
-        taken_back = _paid_by_month(KeyFilter(changes, "billing_id").matching(before), sign=-1)
+        superseded = superseded_claims(source["billing"], earlier_log, changes)
+        taken_back = _paid_by_month(superseded, sign=-1)
         added = _paid_by_month(surviving_claims(changes), sign=1)
         current.replace(REVENUE, _added_up(current[REVENUE], taken_back, added))
 

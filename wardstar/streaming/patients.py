@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstar.operators.changes import newer_than
+from wardstar.operators.changes import latest
 from wardstar.plans.patients import ATTRIBUTES, CHANGE_ORDER, patient_states, usable_updates
-from wardstar.scratch import materialize
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
 from wardstar.streaming.runner import DEFAULT_DELIVERIES, no_rows, read_inbox, replay, start_stream
+from wardstar.streaming.upserts import UpsertTable
 
-PATIENTS = "current_patients"
+PATIENTS = UpsertTable("current_patients", "patient_id")
 
 
 def start_patient_upsert(
@@ -23,14 +23,16 @@ def start_patient_upsert(
 ) -> StreamingQuery:
     """Upsert arriving patient updates into a table that starts from the source's registrations.
 
-    Each row records the change that it came from, so an older one never overwrites a newer.
+    Spark's state keeps each updated patient's latest change, so an older one that arrives later
+    never overwrites it. Read the table with `PATIENTS.read(store)`.
     """
-    if PATIENTS not in store:
+    if PATIENTS.name not in store:
         no_updates = no_rows(store.spark, "patient_updates")
-        store.replace(PATIENTS, patient_states(source["patients"], no_updates))
+        store.replace(PATIENTS.name, patient_states(source["patients"], no_updates))
         store.publish()
     updates = usable_updates(read_inbox(store.spark, inbox, "patient_updates"))
-    return start_stream(PATIENTS, updates, store, _upsert, every=every)
+    winners = latest(updates, ["patient_id"], CHANGE_ORDER)
+    return start_stream(PATIENTS.name, winners, store, PATIENTS.upsert, every=every)
 
 
 def stream_patient_upsert(
@@ -41,9 +43,4 @@ def stream_patient_upsert(
     start = partial(start_patient_upsert, store, tables)
     replay(spark, tables, ["patient_updates"], start, deliveries)
     last_change = F.col("changed_at").alias("last_changed_at")
-    return Store(spark, store.root)[PATIENTS].select("patient_id", *ATTRIBUTES, last_change)
-
-
-def _upsert(store: Store, updates: DataFrame) -> None:
-    newer = newer_than(updates, store[PATIENTS], ["patient_id"], CHANGE_ORDER)
-    store.merge(PATIENTS, materialize(newer), "patient_id")
+    return PATIENTS.read(Store(spark, store.root)).select("patient_id", *ATTRIBUTES, last_change)

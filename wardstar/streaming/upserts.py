@@ -1,0 +1,55 @@
+"""Stored tables that take many small upserts."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardstar.operators.changes import latest
+from wardstar.operators.joins import KeyFilter
+from wardstar.sources.store import Store
+
+# Recent rows are folded into the table once they exceed this share of it.
+FOLD_SHARE = 0.1
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table plus the rows upserted into it recently, which take precedence.
+
+    A micro-batch with scattered keys touches nearly every file, so merging each batch would
+    rewrite the table over and over. Batches are appended instead and merged in bulk.
+    """
+
+    name: str
+    key: str
+
+    @property
+    def recent(self) -> str:
+        return f"{self.name}_recent"
+
+    def read(self, store: Store, wanted: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or only those with the wanted keys."""
+
+        def part(name: str) -> DataFrame:
+            return wanted.matching(store[name]) if wanted else store[name]
+
+        rows = part(self.name)
+        if self.recent not in store:
+            return rows
+        recent = part(self.recent)
+        untouched = rows.join(recent.select(self.key), self.key, "left_anti")
+        return untouched.unionByName(self._newest(recent))
+
+    def upsert(self, store: Store, rows: DataFrame) -> None:
+        """Insert or replace rows with unique keys, at most once per release."""
+        store.append(self.recent, rows.withColumn("release", F.lit(store.release_number)))
+        if store[self.recent].count() > FOLD_SHARE * store[self.name].count():
+            recent = store[self.recent]
+            store.merge(self.name, self._newest(recent), self.key, keys=recent)
+            store.drop(self.recent)
+
+    def _newest(self, recent: DataFrame) -> DataFrame:
+        return latest(recent, [self.key], ["release"]).drop("release")
