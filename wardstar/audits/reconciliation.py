@@ -12,7 +12,6 @@ from wardstar.functions.clinical import DEFAULT_LOAD_DATE, RETURN_DAYS
 from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_total, total
 from wardstar.operators.joins import lookup, union_all
-from wardstar.operators.sizing import reusable
 from wardstar.plans.changelog import CLAIM_LOG, PATIENT_LOG
 from wardstar.plans.claims import current_claims
 from wardstar.plans.facts import NATURAL_COLUMNS, replace_facts
@@ -142,7 +141,7 @@ def _revenue_entries(source: Tables, star: Star) -> DataFrame:
     A paid claim has it `in_source`, with a `loss` if the star misses it; a fact has it `in_star`.
     """
     facts = star.facts("encounter_id", "claim_date", "specialty_name", "total_allowed_amount")
-    facts = reusable(facts)
+    facts = star.reusable(facts)
     has_month = F.col("claim_date").isNotNull()
     fates = facts.select("encounter_id", has_month.alias("is_reported"))
     claims = claims_with_specialty(source, paid_only=True)

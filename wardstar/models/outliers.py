@@ -35,10 +35,11 @@ def unusual_billing_providers(
     """Compare each provider's charges and code counts with peers', and flag those far off.
 
     Peers are the other providers of the specialty, on billed encounters of the same type and
-    primary diagnosis. For charges, diagnoses and procedures, `<measure>_ratio` is observed over
-    expected and `<measure>_score` is the difference in standard errors. A provider `is_flagged`
-    where both are large, in either direction, and `findings` says where. Providers without a
-    billed encounter or without peers are not listed. A flag asks for a look; it proves nothing.
+    primary diagnosis. The measures are an encounter's charges, and one more than its numbers of
+    diagnoses and procedures. `<measure>_ratio` is the observed over the expected geometric mean,
+    and `<measure>_score` their distance in standard errors. A provider `is_flagged` where both are
+    large, in either direction, and `findings` says where. Providers without a billed encounter or
+    without peers are not listed. A flag asks for a look; it proves nothing.
     """
     cells = materialize(_case_mix(open_tables(spark, source)))
     sums = [F.sum(column).alias(column) for column in cells.columns if column not in CELL]
@@ -58,10 +59,7 @@ def unusual_billing_providers(
         # The peers' mean is uncertain too, the more so the fewer they are.
         variance = F.sum(count * (mean_square - mean * mean) * setting["encounters"] / peers)
         excess = F.sum(measure) - expected
-        if measure == "charge":
-            ratio = F.exp(excess / F.sum(count))
-        else:
-            ratio = F.try_divide(F.sum(measure), expected)
+        ratio = F.exp(excess / F.sum(count))
         score = F.when(variance > 1e-9, excess / F.sqrt(variance)).otherwise(0.0)
         return [ratio.alias(f"{measure}_ratio"), score.alias(f"{measure}_score")]
 
@@ -69,7 +67,7 @@ def unusual_billing_providers(
         ratio, score = F.col(f"{measure}_ratio"), F.col(f"{measure}_score")
         return (
             F.when(F.col("billed_encounters") < min_encounters, None)
-            .when((score >= min_score) & (ratio.isNull() | (ratio >= min_ratio)), f"high {measure}")
+            .when((score >= min_score) & (ratio >= min_ratio), f"high {measure}")
             .when((score <= -min_score) & (ratio <= 1 / min_ratio), f"low {measure}")
         )
 
@@ -86,7 +84,7 @@ def unusual_billing_providers(
 def _case_mix(source: Tables) -> DataFrame:
     """Sums and sums of squares of the measures, per provider, setting and primary diagnosis.
 
-    Charges are summed as logarithms, so that one mistyped amount cannot flag a provider.
+    The measures are logarithms, so that one extraordinary encounter cannot flag a provider.
     """
     charges = source["billing"].groupBy("encounter_id").agg(F.sum("claim_amount").alias("asked"))
     providers = source["providers"].select("provider_id", "specialty_id")
@@ -97,7 +95,7 @@ def _case_mix(source: Tables) -> DataFrame:
         .join(diagnosis_summary(source), "encounter_id", "left")
     )
     billed = count_children(billed, source["encounter_procedures"], "encounter_id", "procedures")
-    values = (F.log("asked"), zero_if_null("diagnoses") * 1.0, F.col("procedures") * 1.0)
+    values = (F.log("asked"), F.log1p(zero_if_null("diagnoses")), F.log1p("procedures"))
     sums = [F.count("*").alias("encounters")]
     for measure, value in zip(MEASURES, values):
         sums += [F.sum(value).alias(measure), F.sum(value * value).alias(f"{measure}_sq")]

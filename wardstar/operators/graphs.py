@@ -69,10 +69,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     shares = lookup(edges, outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    # The edges are partitioned once, so that an iteration shuffles only scores.
+    # The edges are partitioned once, so that an iteration moves only scores. Where those can be
+    # broadcast it moves nothing else, because all edges into a node lie together.
     salting = Salting(edges, ["source"])
-    shares = salting.spread(shares).repartition(*salting.join_keys).persist()
-    strategy = "broadcast" if is_small(nodes) else "shuffle_hash"
+    few_nodes = is_small(nodes)
+    strategy, layout = ("broadcast", ["target"]) if few_nodes else ("merge", salting.join_keys)
+    shares = salting.spread(shares).repartition(max(len(edges.inputFiles()), 1), *layout)
+    shares = shares.sortWithinPartitions(*layout).persist()
 
     even_share = 1 / max(node_count, 1)
     received = edges.select("source", F.lit(0.0).alias("received")).where(F.lit(False))

@@ -20,6 +20,9 @@ from wardstar.sources.store import Store
 from wardstar.sources.synthetic import synthetic_source
 from wardstar.sources.tables import CATALOG_PREFIX, Location, Tables, open_tables
 
+BUCKET_ENCOUNTERS = 20_000_000
+MIN_BUCKETS = 8
+
 
 def catalog_databases_load(
     spark: SparkSession,
@@ -33,19 +36,19 @@ def catalog_databases_load(
     """Create the databases `<prefix>_source` and `<prefix>_star`, so that SQL can query both.
 
     The source tables are registered first and the star is built from that database. Tables are
-    bucketed by encounter, by default into one bucket per shuffle partition. Returns the row count
-    of each table under its `model`, 'source' or 'star'.
+    bucketed by encounter, by default into as many buckets as their size needs. Returns the row
+    count of each table under its `model`, 'source' or 'star'.
     """
     folder = folder or scratch_path(spark, "catalog")
     prefix = prefix or f"wardstar_{uuid4().hex[:12]}"
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    given, built = open_tables(spark, source), Store(spark)
+    buckets = buckets or max(given["encounters"].count() // BUCKET_ENCOUNTERS, MIN_BUCKETS)
 
     def publish(model: str, tables: dict[str, DataFrame], key: str) -> Tables:
         database, files = f"{prefix}_{model}", f"{folder}/{model}"
         publish_database(spark, database, files, tables, bucket_by=key, buckets=buckets)
         return open_tables(spark, CATALOG_PREFIX + database)
 
-    given, built = open_tables(spark, source), Store(spark)
     in_source = publish("source", {name: given[name] for name in SOURCE}, "encounter_id")
     refresh(built, in_source, load_date)
     in_star = publish("star", {name: built[name] for name in STAR}, "encounter_key")

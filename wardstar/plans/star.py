@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.operators.calendars import days_spanned
 from wardstar.operators.joins import lookup
+from wardstar.operators.sizing import reusable
 from wardstar.plans.bridges import BRIDGES, DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE, junction_rows
 from wardstar.plans.dimensions import (
     CALENDAR,
@@ -61,6 +62,10 @@ class Star:
         """The bridge rows, reduced to few per encounter, that belong to a fact: here all do."""
         return rows
 
+    def reusable(self, facts: DataFrame) -> DataFrame:
+        """Prepare facts for several passes. Stored ones are simply read again."""
+        return facts
+
     def _bridge(self, name: str) -> DataFrame:
         return self._tables[name]
 
@@ -91,6 +96,9 @@ class DerivedStar(Star):
     def of_facts(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.facts(), "encounter_key", "left_semi")
 
+    def reusable(self, facts: DataFrame) -> DataFrame:
+        return reusable(facts)
+
     def _bridge(self, name: str) -> DataFrame:
         dimension = BRIDGES[name].dimension
         rows = junction_rows(name, self._source).withColumnRenamed("encounter_id", "encounter_key")

@@ -17,7 +17,6 @@ from wardstar.operators.graphs import follow_to_end, page_rank
 from wardstar.operators.intervals import asof_join, summarize_windows
 from wardstar.operators.joins import lookup
 from wardstar.operators.scans import last_seen, ordered, running_max, running_total
-from wardstar.operators.sizing import reusable
 from wardstar.plans.star import open_star
 from wardstar.scratch import materialize
 from wardstar.sources.tables import Location, open_tables
@@ -63,7 +62,7 @@ def readmission_by_diagnosis(
     A stay with several primary diagnoses counts under the one with the smallest id.
     """
     model = open_star(spark, star)
-    admissions = reusable(model.stays("patient_key", "encounter_date", "discharge_date"))
+    admissions = model.reusable(model.stays("patient_key", "encounter_date", "discharge_date"))
     stays = admissions.where(F.col("discharge_date").isNotNull())
     followers = returns_per_stay(stays, admissions, days, "patient_key", "encounter_key")
 

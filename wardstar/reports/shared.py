@@ -54,8 +54,9 @@ def source_stays_and_returns(source: Tables, days: int) -> tuple[DataFrame, Data
 
 def star_stays_and_returns(star: Star, days: int) -> tuple[DataFrame, DataFrame]:
     """Inpatient facts, and the facts that follow one, once per specialty; by whole dates."""
-    facts = star.facts("encounter_id", "patient_key", "encounter_date")
-    stays = star.stays("specialty_name", "patient_key", "discharge_date")
+    of_stays = ["is_inpatient_flag", "discharge_date", "specialty_name"]
+    facts = star.reusable(star.facts("encounter_id", "patient_key", "encounter_date", *of_stays))
+    stays = facts.where(F.col("is_inpatient_flag") == 1)
     return stays, _returns(facts, stays, "patient_key", days)
 
 
