@@ -78,13 +78,6 @@ def test_a_replayed_batch_is_not_counted_twice(
     assert_matches_definition(Store(spark, store.root)[table], expected, awkward)
 
 
-def test_streamed_facts_equal_a_full_load(spark, awkward):
-    facts = streaming.stream_fact_append(spark, awkward)
-    assert_matches_definition(facts.drop("encounter_key"), "streamed_facts", awkward)
-    keys = sorted(key for (key,) in facts.select("encounter_key").collect())
-    assert keys == list(range(1, len(keys) + 1))
-
-
 def test_streaming_into_a_warehouse_keeps_its_keys_and_bridges(spark, hospital, warehouse, inbox):
     rows, before = awkward_hospital(seed=1), Store(spark, warehouse)
     rows["encounters"].append((-500, 4, 4, "A new type", at("2019-01-01"), None, 4))

@@ -152,22 +152,6 @@ def ordered(
     return OrderedGroups(_with_slice_number(rows, F.when(is_hot, place), cuts), keys, order, is_hot)
 
 
-def assign_keys(
-    rows: DataFrame,
-    name: str,
-    by: Sequence[ColumnOrName],
-    *,
-    after: int = 0,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Put a surrogate key in front: `after` + 1, + 2 and so on, without gaps, in the order `by`.
-
-    The same rows always get the same keys, however they are partitioned or retried.
-    """
-    numbered = ordered(rows, by, sample_from=sample_from).scan(**{name: running_count()}).rows
-    return numbered.select((F.col(name) + after).alias(name), *rows.columns)
-
-
 def _window(
     partition: Sequence[str], order: Sequence[Column], backwards: bool, include_current: bool
 ) -> WindowSpec:
@@ -201,6 +185,9 @@ def _with_slice_number(rows: DataFrame, place: Column, cuts: list[dict]) -> Data
     This is a binary search with one projection per step, which Spark compiles; a loop in
     `aggregate` would be interpreted and many times slower.
     """
+    # This merges no partitions. It keeps the search out of the generated code of preceding joins,
+    # where the two together take the JVM's optimising compiler many seconds.
+    rows = rows.coalesce(2**30)
     place_type = rows.select(place).schema[0].dataType.toNullable()
     rows = rows.withColumns({"_place": place.cast(place_type), SLICE: F.lit(0)})
     cuts_type = f"array<{place_type.simpleString()}>"

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.functions.dates import date_key
-from wardstar.operators.constraints import conform
 from wardstar.operators.joins import lookup
-from wardstar.operators.scans import assign_keys
+from wardstar.operators.keys import assign_keys_in_any_order
 from wardstar.plans.dimensions import extend_dimensions, natural_key, select_through
 from wardstar.plans.facts import FACT, FACT_DIMENSIONS, append_facts
-from wardstar.schemas import SOURCE, STAR
+from wardstar.schemas import STAR
 from wardstar.session import run_for_each
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
@@ -44,19 +43,14 @@ def junction_rows(name: str, source: Tables) -> DataFrame:
 
 
 def numbered_links(name: str, source: Tables, store: Store, facts: DataFrame) -> DataFrame:
-    """The links of `facts` whose code exists, numbered in order of entry after the stored ones."""
+    """The links of `facts` whose code exists, numbered after the stored ones."""
     bridge, junction = BRIDGES[name], junction_rows(name, source)
     code_id = natural_key(bridge.dimension)
     codes = store[bridge.dimension].select(code_id, STAR[bridge.dimension].key)
     keys = facts.select("encounter_id", "encounter_key")
-    rows = assign_keys(
-        lookup(lookup(junction, codes, code_id), keys, "encounter_id", sample_from=junction),
-        "bridge_id",
-        [SOURCE[bridge.junction].key],
-        after=store.highest(name, "bridge_id"),
-        sample_from=junction,
-    )
-    return conform(rows, STAR[name])
+    rows = lookup(lookup(junction, codes, code_id), keys, "encounter_id", sample_from=junction)
+    key, *columns = STAR[name].columns
+    return assign_keys_in_any_order(rows.select(*columns), key, after=store.highest(name, key))
 
 
 def append_links(store: Store, source: Tables, facts: DataFrame, names: Iterable[str]) -> None:

@@ -13,7 +13,7 @@ from wardstar.functions.dates import age_years, date_key, day_of, month_name
 from wardstar.functions.text import full_name
 from wardstar.operators.calendars import days_between, days_spanned
 from wardstar.operators.joins import lookup, union_all
-from wardstar.operators.scans import assign_keys
+from wardstar.operators.keys import assign_keys
 from wardstar.operators.sizing import reusable
 from wardstar.schemas import STAR
 from wardstar.session import run_for_each

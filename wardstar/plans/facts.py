@@ -20,7 +20,7 @@ from wardstar.functions.dates import date_key, day_of, month_label
 from wardstar.functions.money import as_total
 from wardstar.operators.constraints import conform
 from wardstar.operators.joins import KeyFilter, count_children, lookup
-from wardstar.operators.scans import assign_keys
+from wardstar.operators.keys import assign_keys
 from wardstar.plans.dimensions import (
     natural_key,
     refuse_to_strand,

@@ -42,6 +42,7 @@ class Store:
         self.release_number, release = self._read_last(RELEASES)
         self._tables: dict[str, dict[str, Any]] = release.get("tables", {})
         self.state: dict[str, Any] = release.get("state", {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -174,10 +175,13 @@ class Store:
         self._write(name, ranged.sortWithinPartitions(*order), partition_by, kept)
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        schema = self._tables[name]["schema"] + ", load string"
-        folder = f"{self.root}/{name}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{path}" for path in paths)).drop("load")
+        """Read some paths of a table. Written files never change, so each listing is kept."""
+        if (name, *paths) not in self._scans:
+            folder, schema = f"{self.root}/{name}", self._tables[name]["schema"]
+            reader = self.spark.read.schema(f"{schema}, load string").option("basePath", folder)
+            rows = reader.parquet(*(f"{folder}/{path}" for path in paths))
+            self._scans[name, *paths] = rows.drop("load")
+        return self._scans[name, *paths]
 
     def _paths(self, name: str) -> list[str]:
         return self._tables[name]["paths"] if name in self else []
