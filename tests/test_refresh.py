@@ -86,11 +86,11 @@ def test_an_increment_adds_members_and_facts_and_survives_a_failure(spark, hospi
 
     with patch("wardstar.plans.incremental.append_links", side_effect=OSError("lost the cluster")):
         with pytest.raises(OSError):
-            load_increment(Store(spark, warehouse), source, DEFAULT_LOAD_DATE)
+            load_increment(Store(spark, warehouse), source, start.date())
     assert high_water_mark(Store(spark, warehouse)) == high_water_mark(before)
 
     for _ in range(2):
-        load_increment(Store(spark, warehouse), source, DEFAULT_LOAD_DATE)
+        load_increment(Store(spark, warehouse), source, start.date())
     after = Store(spark, warehouse)
     assert (high_water_mark(after), after.release_number) == (start, before.release_number + 1)
     assert_is_star_of(after, source)
@@ -108,6 +108,20 @@ def test_a_look_back_catches_encounters_that_were_entered_late(spark, hospital,
     assert {encounter for encounter in keys_of(store, FACT) if encounter < -100} == {-499, -509}
 
 
+def test_a_start_far_ahead_hides_nothing_and_its_key_is_not_given_again(spark, hospital, tmp_path):
+    def source(*more):
+        added = [(number, 1, 1, "ER", at(start), None, 1) for number, start in more]
+        return hospital(**rows | {"encounters": rows["encounters"] + added})
+
+    rows, root = eight_encounters(), str(tmp_path / "star")
+    plans.warehouse_incremental_load(spark, source((9, "2026-02-01")), root, cutoffs=[])
+    plans.fact_month_reload(spark, source(), root, month="2026-02")
+    next_day = open_tables(spark, source((10, "2025-03-01 08:00")))
+    assert load_increment(Store(spark, root), next_day, on("2025-03-01"))
+    keys = keys_of(Store(spark, root), FACT)
+    assert (len(keys), keys[10]) == (8, 9)
+
+
 def test_reloading_a_month_changes_nothing_else(spark, hospital, warehouse):
     rows, before = awkward_hospital(seed=1), Store(spark, warehouse)
     december = before[FACT].where("encounter_month = '2024-12' AND encounter_id <> 4")

@@ -50,7 +50,7 @@ def numbered_links(name: str, source: Tables, store: Store, facts: DataFrame) ->
     keys = facts.select("encounter_id", "encounter_key")
     rows = lookup(lookup(junction, codes, code_id), keys, "encounter_id", sample_from=junction)
     key, *columns = STAR[name].columns
-    return assign_keys_in_any_order(rows.select(*columns), key, after=store.highest(name, key))
+    return assign_keys_in_any_order(rows.select(*columns), key, after=store.last_key(name, key))
 
 
 def append_links(store: Store, source: Tables, facts: DataFrame, names: Iterable[str]) -> None:

@@ -126,12 +126,12 @@ def extend_dimensions(store: Store, source: Tables, names: Iterable[str], load_d
         key = natural_key(name)
         if name in store:
             known = store[name].select(F.col(key).alias("_known"))
-            rows = rows.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+            rows = reusable(rows.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti"))
             if rows.isEmpty():
                 return
         if name != CALENDAR:
             surrogate = STAR[name].key
-            rows = assign_keys(rows, surrogate, [key], after=store.highest(name, surrogate))
+            rows = assign_keys(rows, surrogate, [key], after=store.last_key(name, surrogate))
         store.append(name, rows)
 
     run_for_each(store.spark, extend, names)

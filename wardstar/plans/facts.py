@@ -142,7 +142,7 @@ def append_facts(store: Store, source: Tables) -> DataFrame:
         with_measures(resolve_keys(source, store), source),
         "encounter_key",
         [day_of("encounter_date"), "encounter_id"],
-        after=store.highest(FACT, "encounter_key"),
+        after=store.last_key(FACT, "encounter_key"),
         sample_from=source["encounters"],
     )
     return store.append(FACT, as_stored(facts), FACT_PARTITION)

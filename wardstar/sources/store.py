@@ -26,6 +26,7 @@ from wardstar.scratch import scratch_path
 
 RELEASES = "releases"
 DRAFTS = "drafts"
+LAST_KEYS = "last_keys"
 
 
 class Store:
@@ -83,9 +84,18 @@ class Store:
             for name in names
         )
 
-    def highest(self, name: str, key: str) -> int:
-        """The greatest value of a surrogate key, 0 if the table is empty or missing."""
-        return (self[name].agg(F.max(key)).first()[0] or 0) if name in self else 0
+    def last_key(self, name: str, key: str) -> int:
+        """The greatest surrogate key that a table is known to have had, 0 if none.
+
+        The answer is remembered: the key of a row removed since is not given again, and the next
+        search skips all older row groups.
+        """
+        if name not in self:
+            return 0
+        known = self.state.setdefault(LAST_KEYS, {}).get(name, 0)
+        newer = self[name].where(F.col(key) > known).agg(F.max(key)).first()[0]
+        self.state[LAST_KEYS][name] = newer or known
+        return newer or known
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -136,6 +146,7 @@ class Store:
         """Leave tables out of the next release."""
         for name in names:
             self._tables.pop(name, None)
+            self.state.get(LAST_KEYS, {}).pop(name, None)
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another job has published meanwhile."""
