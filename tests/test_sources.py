@@ -47,15 +47,17 @@ def test_key_ranges_are_even_and_lose_nothing_when_ids_come_in_bursts(spark, ran
 
 def test_all_tables_are_extracted_from_the_configured_database(spark, awkward, tmp_path):
     source = open_tables(spark, awkward)
+    departments = source["departments"]
     with connect(spark) as embedded:
         # The credentials are made up; an in-memory database accepts any.
         connection = {"url": embedded.url, "user": "loader", "password": "not-a-secret"}
         with settings(spark, {f"spark.wardstar.jdbc.{k}": v for k, v in connection.items()}):
             database = Database.configured(spark)
             assert "not-a-secret" not in repr(database)
-            for name in SOURCE:
-                database.insert(name, source[name])
-            plans.extract_source(spark, str(tmp_path), ranges=2)
+            plans.populate_database(spark, source.replacing(departments=departments.limit(0)))
+            database.insert("wards", departments.withColumnRenamed("floor_number", "floor"))
+            names = ["departments=wards", "floor_number=floor"]
+            plans.extract_source(spark, str(tmp_path), ranges=2, known_as=names)
     landed = open_tables(spark, str(tmp_path))
     for name in SOURCE:
         assert_same_rows(landed[name], source[name])

@@ -70,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif not isinstance(result, DataFrame):
-        print(result)
+        print(result or "done")
     elif options.save:
         result.write.parquet(options.save)
     else:

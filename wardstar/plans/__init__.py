@@ -14,7 +14,12 @@ from wardstar.plans.facts import fact_encounters_load, fact_rejects, paid_claims
 from wardstar.plans.incremental import fact_month_reload, warehouse_incremental_load
 from wardstar.plans.marts import encounter_summary_load, encounter_wide_export
 from wardstar.plans.nightly import nightly_warehouse_sync
-from wardstar.plans.operational import extract_source, source_database_extract, source_database_load
+from wardstar.plans.operational import (
+    extract_source,
+    populate_database,
+    source_database_extract,
+    source_database_load,
+)
 from wardstar.plans.patients import (
     encounter_patient_as_of,
     patient_scd1_upsert,
@@ -45,6 +50,7 @@ __all__ = [
     "paid_claims_rollup",
     "patient_scd1_upsert",
     "patient_scd2_history",
+    "populate_database",
     "source_database_extract",
     "source_database_load",
     "synthetic_source_load",
