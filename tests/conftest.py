@@ -19,7 +19,11 @@ from wardstar.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     catalog = str(tmp_path_factory.mktemp("catalog"))
-    settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": catalog}
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.warehouse.dir": catalog,
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -58,6 +58,14 @@ def test_merge_rewrites_only_the_files_with_changed_keys(spark, root, either_pla
     assert set(untouched) < set(store["t"].inputFiles())
 
 
+def test_update_overwrites_only_the_given_columns_of_the_given_rows(spark, root, either_plan):
+    store = Store(spark, root)
+    store.replace("t", numbers(spark, 0, 3).withColumn("kept", F.col("id") * 10))
+    values = spark.createDataFrame([(1, None), (2, "new"), (9, "absent")], "id long, label string")
+    store.update("t", values, "id")
+    assert_same_rows(store["t"], [(0, "old", 0), (1, None, 10), (2, "new", 20)])
+
+
 def test_partitions_keep_nulls_and_are_pruned_and_replaced_singly(spark, root):
     store = Store(spark, root)
     rows = spark.createDataFrame([(1, "01"), (2, "011"), (3, None)], "id long, label string")

@@ -21,6 +21,7 @@ from wardstar.functions.money import as_total
 from wardstar.operators.constraints import conform
 from wardstar.operators.joins import KeyFilter, count_children, lookup
 from wardstar.operators.keys import assign_keys
+from wardstar.operators.sizing import reusable
 from wardstar.plans.dimensions import (
     natural_key,
     refuse_to_strand,
@@ -125,7 +126,7 @@ def resolve_keys(source: Tables, store: Store) -> DataFrame:
     rows = source["encounters"]
     for column, keys in lookups.items():
         rows = lookup(rows, keys, column, sample_from=source["encounters"])
-    return rows
+    return rows.drop("department_id", "provider_id", "patient_id")
 
 
 def as_stored(facts: DataFrame) -> DataFrame:
@@ -138,12 +139,13 @@ def append_facts(store: Store, source: Tables) -> DataFrame:
 
     Keys follow the date, so that each task writes few months and date filters skip row groups.
     """
+    resolved = reusable(resolve_keys(source, store))
     facts = assign_keys(
-        with_measures(resolve_keys(source, store), source),
+        with_measures(resolved, source),
         "encounter_key",
         [day_of("encounter_date"), "encounter_id"],
         after=store.last_key(FACT, "encounter_key"),
-        sample_from=source["encounters"],
+        sample_from=resolved,
     )
     return store.append(FACT, as_stored(facts), FACT_PARTITION)
 

@@ -13,6 +13,7 @@ Nothing is overwritten or deleted. One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.files import Folder
-from wardstar.operators.joins import KeyFilter, union_all
+from wardstar.operators.joins import KeyFilter, lookup, union_all
+from wardstar.operators.sizing import is_small
 from wardstar.scratch import scratch_path
 
 RELEASES = "releases"
@@ -115,26 +117,31 @@ class Store:
     def merge(self, name: str, rows: DataFrame, key: str, *, keys: DataFrame | None = None) -> None:
         """Remove the stored rows that have one of `keys`, by default those of `rows`; add `rows`.
 
-        Only the files that hold such a key are rewritten, in key order so that later merges stay
-        local. Both DataFrames are read several times, so pass stored rows.
+        Both DataFrames are read several times, so pass stored rows.
         """
-        keys = rows if keys is None else keys
         if name not in self:
             self.replace(name, rows)
             return
-        if keys.isEmpty():
-            return
-        stored, changed = self[name], KeyFilter(keys, key)
-        located = stored.select(key, "_metadata.file_path", "_metadata.row_index")
-        files = changed.matching(located).select("file_path").distinct().collect()
-        touched = {_table_path(file) for (file,) in files}
-        merged = changed.others(self._scan(name, sorted(touched))).unionByName(rows)
-        kept = [path for path in self._files(name) if path not in touched]
-        self._write_in_order(name, merged.select(*stored.columns), key, kept)
+        keys = rows if keys is None else keys
+        removed = KeyFilter(keys, key)
+        self._rewrite(name, key, keys, lambda old: removed.others(old).unionByName(rows))
+
+    def update(self, name: str, values: DataFrame, key: str) -> None:
+        """Overwrite some columns of stored rows. `values` is stored, and unique in `key`."""
+        columns = [column for column in values.columns if column != key]
+        updates, new = values.select(key, F.struct(*columns).alias("_new")), F.col("_new")
+
+        def overwritten(old: DataFrame) -> DataFrame:
+            return lookup(old, updates, key, "left").withColumns(
+                {c: F.when(new.isNotNull(), new[c]).otherwise(F.col(c)) for c in columns}
+            )
+
+        self._rewrite(name, key, values, overwritten)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in small files, in first-column order."""
-        self._write_in_order(name, self[name], self[name].columns[0], kept=[])
+        rows = self._in_order(name, self[name], self[name].columns[0])
+        self._write(name, rows, self._tables[name]["partition_by"], kept=[])
 
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> DataFrame:
         """Put `rows` in the place of one partition; the files of all others stay as they are."""
@@ -178,12 +185,27 @@ class Store:
         }
         return self._scan(name, [load])
 
-    def _write_in_order(self, name: str, rows: DataFrame, key: str, kept: list[str]) -> None:
+    def _rewrite(
+        self, name: str, key: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the rows of the files that hold one of `keys` through `change`; keep other files."""
+        if keys.isEmpty():
+            return
+        located = self[name].select(key, "_metadata.file_path", "_metadata.row_index")
+        files = KeyFilter(keys, key).matching(located).select("file_path").distinct().collect()
+        touched = {_table_path(file) for (file,) in files}
+        rows = change(self._scan(name, sorted(touched))).select(*self[name].columns)
+        if not is_small(keys):
+            # The join has shuffled the rows. Back in order, later changes touch few files again.
+            rows = self._in_order(name, rows, key)
+        kept = [path for path in self._files(name) if path not in touched]
+        self._write(name, rows, self._tables[name]["partition_by"], kept)
+
+    def _in_order(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         partition_by = self._tables[name]["partition_by"]
         order = [partition_by, key] if partition_by else [key]
         # The hash lets the ranges cut through a key that has very many rows.
-        ranged = rows.repartitionByRange(*order, F.hash(*rows.columns))
-        self._write(name, ranged.sortWithinPartitions(*order), partition_by, kept)
+        return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         """Read some paths of a table. Written files never change, so each listing is kept."""
