@@ -61,9 +61,11 @@ def test_an_overflowing_total_fails_the_fact_load(spark, hospital):
         plans.fact_encounters_load(spark, hospital(**eight_encounters() | {"billing": claims}))
 
 
-def test_a_dimension_is_not_renumbered_under_stored_facts(spark, tiny, warehouse):
+def test_a_dimension_is_not_replaced_from_under_stored_facts(spark, tiny, warehouse):
     with pytest.raises(ValueError, match="full refresh"):
         plans.dim_patient_load(spark, tiny, warehouse)
+    with pytest.raises(CheckFailed, match="outside the calendar"):
+        plans.dim_date_load(spark, tiny, warehouse)
 
 
 def test_a_calendar_for_given_days(spark, tiny):

@@ -49,7 +49,8 @@ def crash_after_publishing(start):
 
     def publish_and_crash(store):
         publish(store)
-        raise OSError("lost the cluster")
+        if any(name.startswith("last_batch") for name in store.state):
+            raise OSError("lost the cluster")
 
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(Store, "publish", publish_and_crash)
@@ -80,8 +81,10 @@ def test_a_replayed_batch_is_not_counted_twice(
 
 def test_streaming_into_a_warehouse_keeps_its_keys_and_bridges(spark, hospital, warehouse, inbox):
     rows, before = awkward_hospital(seed=1), Store(spark, warehouse)
-    rows["encounters"].append((-500, 4, 4, "A new type", at("2019-01-01"), None, 4))
-    rows["encounter_diagnoses"].append((-500, -500, 4, 1))
+    rows["providers"].append((-500, "New", "Provider", "MD", 4, 4))
+    rows["diagnosis_codes"].append((-500, "N1"))
+    rows["encounters"].append((-500, 4, -500, "A new type", at("2019-01-01"), None, 4))
+    rows["encounter_diagnoses"].append((-500, -500, -500, 1))
     folder = hospital(**rows)
     source = open_tables(spark, folder)
     start = partial(streaming.start_fact_append, Store(spark, warehouse), source, inbox.path)

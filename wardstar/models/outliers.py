@@ -38,8 +38,8 @@ def unusual_billing_providers(
     primary diagnosis. The measures are an encounter's charges, and one more than its numbers of
     diagnoses and procedures. `<measure>_ratio` is the observed over the expected geometric mean,
     and `<measure>_score` their distance in standard errors. A provider `is_flagged` where both are
-    large, in either direction, and `findings` says where. Providers without a billed encounter or
-    without peers are not listed. A flag asks for a look; it proves nothing.
+    large, in either direction, and `findings` says where. Encounters without a type, specialty or
+    peer are not compared. A flag asks for a look; it proves nothing.
     """
     cells = materialize(_case_mix(open_tables(spark, source)))
     sums = [F.sum(column).alias(column) for column in cells.columns if column not in CELL]

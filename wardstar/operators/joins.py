@@ -17,8 +17,7 @@ SALT = "_salt"
 class Salting:
     """Spreads the hot keys of a large table over several tasks of a shuffle join.
 
-    Join `spread(rows)` to `copy(table)` on `join_keys`. The key columns must have the same types
-    on both sides.
+    Join `spread(rows)` to `copy(table)` on `join_keys`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -48,7 +47,9 @@ class Salting:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
     def _pieces(self) -> Column:
-        key = key_hash(self._keys)
+        # A hash depends on the type, and the two sides of a join need not agree on that.
+        types = dict(self._sampled.dtypes)
+        key = key_hash([F.col(name).try_cast(types[name]) for name in self._keys])
         pieces = F.map_from_arrays(F.lit(list(self._hot)), F.lit(list(self._hot.values())))
         return F.when(key.isin(*self._hot), pieces[key]).otherwise(1)
 

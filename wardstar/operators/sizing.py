@@ -45,7 +45,7 @@ def piece_rows(spark: SparkSession, total_rows: float) -> float:
     return max(total_rows / min(partitions * PIECES_PER_PARTITION, MAX_PIECES), MIN_PIECE_ROWS)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     """One number for a key of any columns. Keys that collide are merely split alike."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 

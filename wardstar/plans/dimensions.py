@@ -12,9 +12,11 @@ from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.functions.dates import age_years, date_key, day_of, month_name
 from wardstar.functions.text import full_name
 from wardstar.operators.calendars import days_between, days_spanned
+from wardstar.operators.constraints import orphans, require_none
 from wardstar.operators.joins import lookup, union_all
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.sizing import reusable
+from wardstar.plans.changelog import PATIENT_LOG
 from wardstar.schemas import STAR
 from wardstar.session import run_for_each
 from wardstar.sources.store import Store
@@ -111,13 +113,16 @@ def replace_dimensions(store: Store, source: Tables, names: Iterable[str], load_
     """Load the named dimensions anew, numbering members from 1 in natural-key order."""
     names = list(names)
     store.drop(*names)
+    if "dim_patient" in names:
+        # The feed has not been applied to the source, so its changes count as new again.
+        store.drop(PATIENT_LOG)
     extend_dimensions(store, source, names, load_date)
 
 
-def extend_dimensions(store: Store, source: Tables, names: Iterable[str], load_date: date) -> None:
-    """Add the members that the stored dimensions lack. Existing members keep their keys."""
+def extend_dimensions(store: Store, source: Tables, names: Iterable[str], load_date: date) -> bool:
+    """Add the members that the stored dimensions lack, under new keys; say if there were any."""
 
-    def extend(name: str) -> None:
+    def extend(name: str) -> bool:
         if name == CALENDAR:
             stored_days = [store[name].select("full_date")] if name in store else []
             rows = covering_calendar(source, *stored_days)
@@ -128,13 +133,14 @@ def extend_dimensions(store: Store, source: Tables, names: Iterable[str], load_d
             known = store[name].select(F.col(key).alias("_known"))
             rows = reusable(rows.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti"))
             if rows.isEmpty():
-                return
+                return False
         if name != CALENDAR:
             surrogate = STAR[name].key
             rows = assign_keys(rows, surrogate, [key], after=store.last_key(name, surrogate))
         store.append(name, rows)
+        return True
 
-    run_for_each(store.spark, extend, names)
+    return any(run_for_each(store.spark, extend, names))
 
 
 def dim_patient_load(
@@ -197,9 +203,13 @@ def dim_date_load(
     else:
         calendar = calendar_rows(days_between(spark, start, end))
     store = Store(spark, warehouse)
-    store.replace(CALENDAR, calendar)
+    stored = store.replace(CALENDAR, calendar)
+    for name, table in STAR.items():
+        dated = {column: stored for column, parent in table.parents.items() if parent == CALENDAR}
+        if dated and name in store:
+            require_none(orphans(store[name], table.key, dated), f"{name} outside the calendar")
     store.publish()
-    return store[CALENDAR]
+    return stored
 
 
 def refuse_to_strand(store: Store, renumbered: Iterable[str]) -> None:

@@ -22,6 +22,7 @@ from wardstar.operators.constraints import conform
 from wardstar.operators.joins import KeyFilter, count_children, lookup
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.sizing import reusable
+from wardstar.plans.changelog import CLAIM_LOG
 from wardstar.plans.dimensions import (
     natural_key,
     refuse_to_strand,
@@ -153,7 +154,7 @@ def append_facts(store: Store, source: Tables) -> DataFrame:
 def replace_facts(store: Store, source: Tables, load_date: date) -> None:
     """Load the fact anew, after the five dimensions that it looks up."""
     replace_dimensions(store, source, FACT_DIMENSIONS, load_date)
-    store.drop(FACT)
+    store.drop(FACT, CLAIM_LOG)
     append_facts(store, source)
 
 

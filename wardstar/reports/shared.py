@@ -54,17 +54,18 @@ def source_stays_and_returns(source: Tables, days: int) -> tuple[DataFrame, Data
 
 def star_stays_and_returns(star: Star, days: int) -> tuple[DataFrame, DataFrame]:
     """Inpatient facts, and the facts that follow one, once per specialty; by whole dates."""
-    of_stays = ["is_inpatient_flag", "discharge_date", "specialty_name"]
+    of_stays = ["is_inpatient_flag", "discharge_date", "specialty_key"]
     facts = star.reusable(star.facts("encounter_id", "patient_key", "encounter_date", *of_stays))
     stays = facts.where(F.col("is_inpatient_flag") == 1)
+    stays = lookup(stays, star.dimension("dim_specialty"), "specialty_key")
     return stays, _returns(facts, stays, "patient_key", days)
 
 
 def readmission_rates(stays: DataFrame, returns: DataFrame) -> DataFrame:
     """Stays and returns per specialty, highest rate first. The rate can pass 100."""
     marked = union_all(
-        rows.select("specialty_name", F.lit(rows is stays).alias("is_stay"))
-        for rows in (stays, returns)
+        rows.select("specialty_name", F.lit(is_stay).alias("is_stay"))
+        for rows, is_stay in ((stays, True), (returns, False))
     )
     return (
         marked.groupBy("specialty_name")

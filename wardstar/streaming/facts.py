@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
-from wardstar.plans.dimensions import CALENDAR, extend_dimensions
+from wardstar.plans.dimensions import CALENDAR, DIMENSIONS, extend_dimensions
 from wardstar.plans.facts import FACT, FACT_DIMENSIONS, REJECTS, append_facts, rejected_encounters
 from wardstar.plans.incremental import add_encounters
 from wardstar.plans.star import open_star
@@ -29,12 +29,14 @@ def start_fact_append(
 ) -> StreamingQuery:
     """Append each arriving encounter to the fact once, or quarantine it if a key is missing.
 
-    The source supplies all other tables. New encounter types join their dimension, and the
-    calendar and bridges are kept up too if the warehouse has them.
+    The source supplies all other tables, as they are when the stream starts. New encounter types
+    join their dimension, and the calendar and bridges are kept up too if the warehouse has them.
     """
+    static = source.replacing(encounters=no_rows(warehouse.spark, "encounters"))
+    held = [name for name in DIMENSIONS if name in FACT_DIMENSIONS or name in warehouse]
+    if extend_dimensions(warehouse, static, held, load_date):
+        warehouse.publish()
     if FACT not in warehouse:
-        static = source.replacing(encounters=no_rows(warehouse.spark, "encounters"))
-        extend_dimensions(warehouse, static, FACT_DIMENSIONS, load_date)
         append_facts(warehouse, static)
         warehouse.publish()
 
