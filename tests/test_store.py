@@ -42,6 +42,14 @@ def test_changes_appear_together_and_earlier_readers_keep_their_release(spark, r
     assert writer.unused_folders() == early_reader.paths("a")
 
 
+def test_the_latest_release_is_found_however_many_there_are(spark, root):
+    for number in range(19):
+        store = Store(spark, root)
+        assert store.release_number == store.state.get("published", 0) == number
+        store.state["published"] = number + 1
+        store.publish()
+
+
 def test_the_second_of_two_writers_fails(spark, root):
     first, second = Store(spark, root), Store(spark, root)
     first.publish()

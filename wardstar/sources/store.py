@@ -7,12 +7,13 @@ table, and readers use the latest one, so they never see a job's unfinished work
     dim_patient/load=<id>/part-*.parquet
     fact_encounters/load=<id>/encounter_month=2024-12/part-*.parquet
 
-Nothing is overwritten or deleted. One job at a time may write to a store.
+Nothing is overwritten or deleted, and release files must stay. One job at a time may write.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import Any
 from urllib.parse import unquote
@@ -223,15 +224,22 @@ class Store:
         return sorted(_table_path(file) for file in self[name].inputFiles())
 
     def _read_last(self, series: str) -> tuple[int, dict[str, Any]]:
+        """The last of a series of files numbered from 1, found without listing them all."""
         folder = Folder(self.spark, f"{self.root}/{series}")
-        names = [name for name in folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(folder.read_text(names[-1]))
+        missing = 1
+        while folder.has(_numbered(missing)):
+            missing *= 2
+        between = range(missing // 2 + 1, missing)
+        last = missing // 2 + bisect_left(between, True, key=lambda n: not folder.has(_numbered(n)))
+        return last, json.loads(folder.read_text(_numbered(last))) if last else {}
 
     def _write_numbered(self, series: str, number: int, **details: Any) -> None:
         content = json.dumps({"tables": self._tables, "state": self.state, **details})
-        Folder(self.spark, f"{self.root}/{series}").create_text(f"{number:010d}.json", content)
+        Folder(self.spark, f"{self.root}/{series}").create_text(_numbered(number), content)
+
+
+def _numbered(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _table_path(uri: str) -> str:
