@@ -24,6 +24,14 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    """The text with so many of its words replaced."""
+    draw, words = random.Random(seed), text.split()
+    for position in draw.sample(range(len(words)), edits):
+        words[position] = f"edit{draw.getrandbits(30)}"
+    return " ".join(words)
+
+
 def odd_documents() -> list[Document]:
     """Null, empty, blank and very long texts, repeated rows, and null, repeated and extreme ids."""
     return [
