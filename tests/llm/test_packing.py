@@ -75,10 +75,8 @@ def test_sequences_are_assembled_and_padded(spark):
     documents = documents_of(spark, [(1, "a b c d"), (2, None), (3, "a b c")])
     pieces = pack_documents(documents, tokenizer_file(BYTE_LEVEL), sequence_length=6)
     sequences = assemble_sequences(pieces, sequence_length=6, pad_id=9).orderBy("sequence_id")
-    assert [(np.frombuffer(row.ids, "<u4").tolist(), row.lengths) for row in sequences.collect()] == [
-        ([64, 275, 269, 288, 0, 0], [5, 1]),
-        ([64, 275, 269, 0, 9, 9], [4]),
-    ]
+    found = [(np.frombuffer(row.ids, "<u4").tolist(), row.lengths) for row in sequences.collect()]
+    assert found == [([64, 275, 269, 288, 0, 0], [5, 1]), ([64, 275, 269, 0, 9, 9], [4])]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -98,8 +98,8 @@ def test_no_rows(spark):
 
 
 def test_crowded_buckets_and_tiny_blocks_change_nothing(spark):
-    line = prose(-1, 12)
-    rows = quilts(3, 100) + [(n, f"{prose(n, 15)} {line} {prose(n % 9, 15)}") for n in range(100, 300)]
+    line, rows = prose(-1, 12), quilts(3, 100)
+    rows += [(n, f"{prose(n, 15)} {line} {prose(n % 9, 15)}") for n in range(100, 300)]
     tiny = {"BLOCK_BYTES": 4_000, "SLAB_WINDOWS": 300, "FOLDED_RUNS": 50, "SORTED_BYTES": 2_000}
     with patch.multiple(substring_dedup, CROWD_SAMPLE=1.0, **tiny):
         texts = texts_of(documents_of(spark, rows), "doc_id", "text")

@@ -47,7 +47,7 @@ class Vocabulary:
         left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self._pairs = np.append(self._pair_keys(left, right), np.iinfo(np.int64).max)
         self._merged = np.append(merged, np.int32(NO_TOKEN))
-        self.part_of_earlier_token = {*left[merged < left].tolist(), *right[merged < right].tolist()}
+        self.part_of_earlier_token = {*left[merged < left], *right[merged < right]}
 
     @classmethod
     def from_rank_file(cls, path: str) -> Vocabulary:
@@ -122,7 +122,8 @@ def replay_merges(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
     tokens = np.append(vocabulary.byte_ids[data], np.int32(NO_TOKEN))
     tokens[arrays.spread(starts[is_whole], lengths[is_whole])] = NO_TOKEN
     tokens[starts[is_whole]] = whole[is_whole]
-    after, before = np.arange(1, outside + 2, dtype=np.int32), np.arange(-1, outside, dtype=np.int32)
+    after = np.arange(1, outside + 2, dtype=np.int32)
+    before = after - 2
     after[offsets[1:] - 1] = after[outside] = before[starts] = outside
 
     index = _PairIndex(outside + 1)
@@ -205,4 +206,5 @@ def _decode_lists(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
     spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
     offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    return pc.if_else(lists.is_valid(), pc.binary_join(arrays.list_array(spelled, offsets), b""), None)
+    joined = pc.binary_join(arrays.list_array(spelled, offsets), b"")
+    return pc.if_else(lists.is_valid(), joined, None)

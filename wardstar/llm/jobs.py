@@ -4,29 +4,46 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm import bpe
 from wardstar.llm.corpus import read_table
 from wardstar.llm.exact_dedup import find_exact_duplicates
+from wardstar.llm.jaccard_join import jaccard_join
 from wardstar.llm.packing import pack_documents
+from wardstar.llm.pii import find_personal_data
 from wardstar.llm.sharding import shuffle_into_shards, write_shards
 from wardstar.llm.substring_dedup import remove_repeated_passages
+from wardstar.llm.top_k import quantize, top_k_search
+from wardstar.llm.toxicity import ToxicityModel, score_toxicity
+from wardstar.llm.toxicity_training import train_toxicity
+from wardstar.llm.warc_reader import read_index, read_records
+from wardstar.llm.warc_writer import write_packages
 from wardstar.scratch import scratch_path
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
+# The kinds of personal data that are known by their form alone, without a cue.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file, by default in the folder that `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the documents whose five-word shingles are 80% alike; give each its class and links."""
+    return jaccard_join(read_table(spark, folder, "documents"))
+
+
 def packed_sequences(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; one row for each piece."""
     documents = read_table(spark, folder, "documents")
-    pieces = pack_documents(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    pieces = pack_documents(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -50,6 +67,17 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def archived_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write all pages to ZIP-packaged web archives, and list the records as they are read back.
+
+    Without a `target`, the archives last until the application ends.
+    """
+    pages = read_table(spark, folder, "pages")
+    packages = write_packages(pages, target or scratch_path(spark, "archives"))
+    records = read_records(read_index(packages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +93,47 @@ def token_round_trip(
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document's spans of personal data, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantised inner product."""
+    vectors = quantize(read_table(spark, folder, "embeddings"), scale=64)
+    return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity. A third of them are held out, to measure the model on."""
+    documents = read_table(spark, folder, "documents")
+    return score_toxicity(documents, toxicity_model(documents, folder)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
+    """The model that the folder's labels give, without those that are held out."""
+    labels = read_table(documents.sparkSession, folder, "labels")
+    return train_toxicity(documents, labels.where(~_is_held_out()))
+
+
 def shuffled_shards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write all documents in random order to eight shards of equal row counts, and list them.
 
@@ -81,3 +150,7 @@ def shuffled_shards(spark: SparkSession, folder: str, target: str | None = None)
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
