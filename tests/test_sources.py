@@ -1,15 +1,14 @@
-"""The constrained load, JDBC, catalog databases, made-up sources and the command line."""
+"""The constrained load, JDBC, catalog databases and the command line."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan, rows_of, settings
-from tests.hospital import eight_encounters, on
+from tests.hospital import eight_encounters
 from wardstar import audits, cli, plans, reports
 from wardstar.schemas import SOURCE
 from wardstar.sources.jdbc import Database, connect
 from wardstar.sources.store import Store
-from wardstar.sources.synthetic import synthetic_source
 from wardstar.sources.tables import open_tables
 
 
@@ -83,52 +82,6 @@ def test_sql_can_mix_both_databases_and_joins_bridges_without_a_shuffle(spark, t
         assert "Exchange" not in physical_plan(pairs)
 
 
-@pytest.fixture(scope="module")
-def made_up(spark, tiny):
-    def make(seed=0):
-        sizes = {"providers": 50, "patients": 900, "encounters": 5_000}
-        lists = open_tables(spark, tiny).replacing(
-            diagnosis_codes=spark.range(10, 18).toDF("diagnosis_id")
-        )
-        return synthetic_source(spark, lists, **sizes, as_of=on("2025-02-28"), seed=seed)
-
-    return make
-
-
-def test_made_up_tables_follow_their_distributions(spark, made_up):
-    source = made_up()
-    visits = source["encounters"].join(source["billing"], "encounter_id").toPandas()
-    shares = visits.encounter_type.value_counts(normalize=True).to_dict()
-    assert shares == pytest.approx({"Outpatient": 0.6, "Inpatient": 0.2, "ER": 0.2}, abs=0.03)
-    shares = visits.claim_status.value_counts(normalize=True).to_dict()
-    assert shares == pytest.approx({"Paid": 0.5, "Pending": 0.25, "Denied": 0.25}, abs=0.03)
-    hours = (visits.discharge_date - visits.encounter_date).dt.total_seconds() / 3_600
-    extremes = hours.groupby(visits.encounter_type).agg(["min", "max"]).itertuples()
-    assert list(extremes) == [("ER", 2, 12), ("Inpatient", 24, 240), ("Outpatient", 0.25, 1)]
-    assert (visits.allowed_amount / visits.claim_amount).astype(float).between(0.599, 0.901).all()
-
-    codes = source["encounter_diagnoses"].toPandas()
-    assert codes.encounter_diagnosis_id.is_unique and set(codes.diagnosis_id) == set(range(10, 18))
-    assert not codes.duplicated(["encounter_id", "diagnosis_id"]).any()
-    ranks = codes.groupby("encounter_id").diagnosis_sequence.agg(tuple)
-    assert len(ranks) == 5_000 and set(ranks) == {(1,), (1, 2), (1, 2, 3)}
-
-
-def test_made_up_rows_depend_on_the_seed_but_not_on_partitioning(spark, made_up):
-    usual = made_up()["billing"]
-    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
-        repartitioned = rows_of(made_up()["billing"])
-    assert_same_rows(usual, repartitioned)
-    assert usual.intersect(made_up(seed=1)["billing"]).isEmpty()
-
-
-def test_a_stand_in_source_is_scaled_and_has_no_broken_keys(spark, awkward, tmp_path):
-    counts = dict(plans.synthetic_source_load(spark, awkward, str(tmp_path), scale=2.5).collect())
-    assert (counts["encounters"], counts["billing"], counts["specialties"]) == (1_000, 1_000, 5)
-    assert audits.audit_foreign_keys(spark, str(tmp_path)).isEmpty()
-    assert audits.reconcile_revenue(spark, str(tmp_path)).first().totals_match
-
-
 def test_the_command_line_loads_describes_and_saves(spark, tiny, tmp_path, capsys):
     warehouse, saved = str(tmp_path / "star"), str(tmp_path / "result")
     cli.main(["dim_patient_load", tiny, "--warehouse", warehouse, "--load-date", "2030-03-01"])

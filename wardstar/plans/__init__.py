@@ -9,7 +9,7 @@ from wardstar.plans.dimensions import (
     dim_patient_load,
     dim_provider_load,
 )
-from wardstar.plans.environments import catalog_databases_load, synthetic_source_load
+from wardstar.plans.environments import catalog_databases_load
 from wardstar.plans.facts import fact_encounters_load, fact_rejects, paid_claims_rollup
 from wardstar.plans.incremental import fact_month_reload, warehouse_incremental_load
 from wardstar.plans.marts import encounter_summary_load, encounter_wide_export
@@ -53,7 +53,6 @@ __all__ = [
     "populate_database",
     "source_database_extract",
     "source_database_load",
-    "synthetic_source_load",
     "warehouse_full_refresh",
     "warehouse_incremental_load",
     "warehouse_refresh_restart",

@@ -1,8 +1,7 @@
-"""Setting the warehouse up for others: SQL databases for analysts, made-up data for developers."""
+"""Handing the source and the star to analysts as SQL databases."""
 
 from __future__ import annotations
 
-import math
 from datetime import date
 from uuid import uuid4
 
@@ -14,10 +13,8 @@ from wardstar.operators.joins import union_all
 from wardstar.plans.refresh import refresh
 from wardstar.schemas import SOURCE, STAR
 from wardstar.scratch import scratch_path
-from wardstar.session import run_for_each
 from wardstar.sources.catalog import publish_database
 from wardstar.sources.store import Store
-from wardstar.sources.synthetic import synthetic_source
 from wardstar.sources.tables import CATALOG_PREFIX, Location, Tables, open_tables
 
 BUCKET_ENCOUNTERS = 20_000_000
@@ -59,26 +56,3 @@ def catalog_databases_load(
         for model, tables, names in (("source", in_source, SOURCE), ("star", in_star, STAR))
         for name in names
     )
-
-
-def synthetic_source_load(
-    spark: SparkSession,
-    source: Location,
-    target: str | None = None,
-    *,
-    scale: float = 1.0,
-    seed: int = 0,
-    as_of: date = DEFAULT_LOAD_DATE,
-) -> DataFrame:
-    """Store a stand-in for the source that holds nothing about any real person; count its rows.
-
-    It has the source's code lists, and `scale` times as many providers, patients and encounters.
-    The target can be the source of any other job.
-    """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    sized = ("providers", "patients", "encounters")
-    sizes = run_for_each(spark, lambda name: math.ceil(tables[name].count() * scale), sized)
-    made_up = synthetic_source(spark, tables, **dict(zip(sized, sizes)), as_of=as_of, seed=seed)
-    run_for_each(spark, lambda name: store.replace(name, made_up[name]), SOURCE)
-    store.publish()
-    return store.row_counts(list(SOURCE))
