@@ -22,9 +22,6 @@ from wardstar.scratch import materialize
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, open_tables
 
-# A longer delay tells no more than this one.
-LONGEST_DELAY_DAYS = 120
-
 
 def claim_denial_model(
     spark: SparkSession,
@@ -46,10 +43,10 @@ def claim_denial_model(
     claims = tables["billing"].where(F.col("claim_status").isin(PAID, DENIED, PENDING))
 
     delay = F.datediff("claim_date", day_of("encounter_date"))
-    clipped = F.when(delay < 0, 0).when(delay > LONGEST_DELAY_DAYS, LONGEST_DELAY_DAYS)
     numbers = {
         "log_amount": F.log("claim_amount") - 6.5,
-        "delay_months": clipped.otherwise(delay) / 30 - 0.7,
+        # Like a logarithm for long delays, but defined for short and negative ones too.
+        "log_delay": F.asinh(delay / 30) - 0.6,
     }
     categories = ["encounter_type", "specialty_id"]
     examples = materialize(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.columns import zero_if_null
+from wardstar.functions.columns import first_label, zero_if_null
 from wardstar.models.stays import diagnosis_summary
 from wardstar.operators.joins import count_children, lookup
 from wardstar.scratch import materialize
@@ -39,9 +39,11 @@ def unusual_billing_providers(
     diagnoses and procedures. `<measure>_ratio` is the observed over the expected geometric mean,
     and `<measure>_score` their distance in standard errors. A provider `is_flagged` where both are
     large, in either direction, and `findings` says where. Encounters without a type, specialty or
-    peer are not compared. A flag asks for a look; it proves nothing.
+    peer are not compared. Every provider is listed, and `not_compared` tells why one could not be
+    flagged. A flag asks for a look; it proves nothing.
     """
-    cells = materialize(_case_mix(open_tables(spark, source)))
+    tables = open_tables(spark, source)
+    cells = materialize(_case_mix(tables))
     sums = [F.sum(column).alias(column) for column in cells.columns if column not in CELL]
     rows = cells
     for name, keys in PEER_GROUPS.items():
@@ -66,16 +68,33 @@ def unusual_billing_providers(
     def finding(measure: str) -> Column:
         ratio, score = F.col(f"{measure}_ratio"), F.col(f"{measure}_score")
         return (
-            F.when(F.col("billed_encounters") < min_encounters, None)
+            F.when(F.col("not_compared").isNotNull(), None)
             .when((score >= min_score) & (ratio >= min_ratio), f"high {measure}")
             .when((score <= -min_score) & (ratio <= 1 / min_ratio), f"low {measure}")
         )
 
     comparisons = [column for measure in MEASURES for column in compared(measure)]
-    return (
+    scores = (
         rows.where(peers > 0)
-        .groupBy("provider_id", "specialty_id")
+        .groupBy("provider_id")
         .agg(F.sum(count).alias("billed_encounters"), *comparisons)
+    )
+    billers = cells.groupBy("provider_id").agg(F.count("encounter_type").alias("typed_cells"))
+    obstacles = {
+        "no specialty": F.col("specialty_id").isNull(),
+        "no billed encounters": F.col("typed_cells").isNull(),
+        "no encounter types": F.col("typed_cells") == 0,
+        "no peers": F.col("billed_encounters") == 0,
+        "too few encounters": F.col("billed_encounters") < min_encounters,
+    }
+    return (
+        tables["providers"]
+        .select("provider_id", "specialty_id")
+        .join(scores, "provider_id", "left")
+        .join(billers, "provider_id", "left")
+        .fillna(0, "billed_encounters")
+        .withColumn("not_compared", first_label(obstacles))
+        .drop("typed_cells")
         .withColumn("findings", F.concat_ws(", ", *map(finding, MEASURES)))
         .withColumn("is_flagged", F.col("findings") != "")
     )

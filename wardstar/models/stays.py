@@ -34,8 +34,6 @@ from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
 HISTORY_DAYS = 180
-
-# Older ages come from filler birth dates and are treated as unknown.
 OLDEST_AGE = 110
 
 
@@ -56,12 +54,14 @@ def readmission_risk_model(
     *,
     learn_before: date = date(2024, 8, 1),
     score_from: date = date(2024, 9, 1),
+    oldest_age: int = OLDEST_AGE,
 ) -> DataFrame:
     """Learn at discharge whether a patient returns within 30 days; score the later stays.
 
     A logistic regression uses age, length of stay, diagnoses, specialty and the patient's visits
     in the half year up to discharge. Both dates refer to the discharge. Quality is measured on
     the stays whose 30 days have fully passed.
+    An age above `oldest_age` is put down to a filler birth date, and counts as unknown.
     """
     if (score_from - learn_before).days < RETURN_DAYS:
         raise ValueError("the outcomes learned from would reach into the period that is scored")
@@ -81,7 +81,7 @@ def readmission_risk_model(
     }
     categories = ["specialty_id", "primary_diagnosis", "visit_band"]
     examples = materialize(
-        _with_admission_facts(stays, tables)
+        _with_admission_facts(stays, tables, oldest_age)
         .join(visits(stays, RETURN_DAYS, "returns"), "encounter_id")
         .join(visits(half_year_ago, HISTORY_DAYS, "recent_visits"), "encounter_id")
         .withColumns({**numbers, "visit_band": F.floor(F.log2("recent_visits"))})
@@ -108,16 +108,18 @@ def length_of_stay_model(
     target: str | None = None,
     *,
     score_from: date = date(2024, 9, 1),
+    oldest_age: int = OLDEST_AGE,
 ) -> DataFrame:
     """Learn from stays that ended before a day how long one lasts; predict those begun since.
 
     A linear regression on the logarithm of the length uses age, specialty and primary diagnosis.
     It aims at the typical stay rather than the mean, which a few very long ones pull up.
+    An age above `oldest_age` is put down to a filler birth date, and counts as unknown.
     """
     tables, store, name = open_tables(spark, source), Store(spark, target), "length_of_stay"
     categories = ["specialty_id", "primary_diagnosis"]
     examples = materialize(
-        _with_admission_facts(_finished_stays(tables), tables).select(
+        _with_admission_facts(_finished_stays(tables), tables, oldest_age).select(
             "encounter_id", "encounter_date", "discharge_date", "actual_days", "age", *categories
         )
     )
@@ -147,12 +149,12 @@ def _finished_stays(source: Tables) -> DataFrame:
     return source["encounters"].where(is_inpatient() & in_order).withColumn("actual_days", days)
 
 
-def _with_admission_facts(stays: DataFrame, source: Tables) -> DataFrame:
+def _with_admission_facts(stays: DataFrame, source: Tables, oldest_age: int) -> DataFrame:
     """Add the centred `age`, the `specialty_id` and the diagnosis summary, null where unknown."""
     providers = source["providers"].select("provider_id", "specialty_id")
     patients = source["patients"].select("patient_id", "date_of_birth")
     rows = lookup(stays, providers, "provider_id", "left")
     rows = lookup(rows, patients, "patient_id", "left", sample_from=stays)
     years = age_years("date_of_birth", "encounter_date")
-    age = F.when(years.between(0, OLDEST_AGE), (years - 50) / 25)
+    age = F.when(years.between(0, oldest_age), (years - 50) / 25)
     return rows.join(diagnosis_summary(source), "encounter_id", "left").withColumn("age", age)

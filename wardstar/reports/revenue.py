@@ -193,14 +193,17 @@ def high_cost_patients(spark: SparkSession, star: Location, *, percent: float =
         )
     )
 
-    # Only patients from a quantile safely below the cut need ranking.
+    # Only patients from a quantile safely below the cut need ranking, provided they are enough.
     revenue, accuracy = F.col("total_revenue"), 1_000
     floor = F.percentile_approx(revenue, max(1 - percent / 100 - 2 / accuracy, 0.0), accuracy)
     patient_count, lowest = patients.agg(F.count("*"), floor - 1).first()
-    ranked = ordered(patients.where(revenue >= lowest), [-revenue, "patient_id"]).scan(
+    wanted = ceil_share(patient_count, Fraction(str(percent)) / 100)
+    contenders = patients.where(revenue >= lowest)
+    if contenders.count() < wanted:
+        contenders = patients
+    ranked = ordered(contenders, [-revenue, "patient_id"]).scan(
         revenue_rank=running_count(), running_revenue=running_total(revenue)
     )
-    wanted = ceil_share(patient_count, Fraction(str(percent)) / 100)
     return ranked.rows.where(F.col("revenue_rank") <= wanted).select(
         "patient_id",
         "revenue_rank",
