@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.definitions import definition
 from wardstar.operators import sizing
-from wardstar.schemas import FEEDS, SOURCE
+from wardstar.schemas import INPUTS
 
 SPARK_TYPE_NAMES = {
     "integer": "int",
     "varchar": "string",
     "varchar[]": "array<string>",
+    "bigint[]": "array<bigint>",
     "timestamp": "timestamp_ntz",
 }
 
@@ -26,7 +27,7 @@ SPARK_TYPE_NAMES = {
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with the folder's source tables and feeds as views."""
     connection = duckdb.connect()
-    for name in SOURCE | FEEDS:
+    for name in INPUTS:
         path = Path(folder) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         if path.exists():
@@ -87,11 +88,32 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """The usual case in production: a batch can be broadcast, but the table it meets cannot."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a DataFrame read when it was collected."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
     return sorted(rows, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])

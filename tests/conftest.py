@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.comparison import as_if_large
+from tests.comparison import as_if_large, small_batches
 from tests.hospital import awkward_hospital, eight_encounters, write_tables
 from wardstar import plans
 from wardstar.session import build_session
@@ -73,3 +73,10 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Runs a test with the plans for small input, and again with those for large, skewed input."""
     with as_if_large(spark) if request.param == "large" else nullcontext():
         yield
+
+
+@pytest.fixture(params=[nullcontext, small_batches, as_if_large], ids=["small", "mixed", "large"])
+def any_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """As `either_plan`, and also with the plans for a small batch against a large table."""
+    with request.param(spark):
+        yield

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardstar.schemas import FEEDS, SOURCE
+from wardstar.schemas import FED_BY_ENCOUNTER, INPUTS
 
 Rows = dict[str, list[tuple]]
 
@@ -22,7 +22,7 @@ on = date.fromisoformat
 
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     """Rows in the table's column order. Values left off the end of a row are null."""
-    table = (SOURCE | FEEDS)[name]
+    table = INPUTS[name]
     records = [dict(zip(table.columns, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(table.schema))
 
@@ -30,7 +30,7 @@ def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
     """Write all source tables and feeds into a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SOURCE | FEEDS:
+    for name in INPUTS:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -185,7 +185,7 @@ def awkward_hospital(seed: int, encounters: int = 400) -> Rows:
         return key, one_of(FIRST_NAMES), one_of(LAST_NAMES), one_of(["MD", "c" * 20]), *placed
 
     usual_states, usual_claims = [person(), person()], [claim() for _ in range(20)]
-    return {
+    tables = {
         "specialties": list(zip(specialties, ["Heart", "Heart", None, "Lung", "lung"], "ABCDE")),
         "departments": list(zip(departments, ["N", "N", None, "S"], [1] * 4, [1, 0, None, 5])),
         "diagnosis_codes": code_list(diagnoses),
@@ -205,3 +205,22 @@ def awkward_hospital(seed: int, encounters: int = 400) -> Rows:
         "patient_updates": with_copies([update(key, usual_states) for key in ids(encounters // 2)]),
         "claim_feed": with_copies([message(key) for key in ids(encounters // 2)]),
     }
+
+    def correction(key: int) -> tuple:
+        """A row with one value taken from another row, under its own id, a new one or none."""
+        name = rng.choice(FED_BY_ENCOUNTER)
+        row, other = list(rng.choice(tables[name][:60])), rng.choice(tables[name])
+        changed = rng.randrange(1, len(row))
+        row[changed], row[0] = other[changed], one_of([row[0]] * 9 + [-80, -81, -82])
+        received = at("2025-04-01") + timedelta(seconds=rng.choice([-86_400, -1, 0, 86_400]))
+        values = dict(zip(INPUTS[name].columns, row))
+        header = key, received, maybe(moment()), maybe(rng.random() < 0.15), name
+        return *header, *map(values.get, INPUTS["encounter_feed"].columns[len(header) :])
+
+    renamed = zip([*specialties[:-1], -99], ["Heart", "heart", "Skin", "Lung", None], "ABCdF")
+    return tables | {
+        "specialties_next": list(renamed),
+        "departments_next": list(zip([*departments[:-1], -99], ["N", None, "W", "E"], [2] * 4)),
+        "providers_next": [*tables["providers"][:-9], *map(provider, [*providers[-6:], -99])],
+        "encounter_feed": with_copies([correction(key) for key in ids(encounters)]),
+    }

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, query
+from wardstar.definitions import definition
+from wardstar.functions.clinical import DEFAULT_LOAD_DATE
+from wardstar.operators.joins import union_all
 from wardstar.plans.bridges import BRIDGES, DIAGNOSIS_BRIDGE
 from wardstar.plans.dimensions import DIMENSIONS, natural_key
-from wardstar.plans.facts import FACT
+from wardstar.plans.facts import FACT, FACT_PARTITION
 from wardstar.plans.refresh import broken_keys
 from wardstar.plans.star import DerivedStar, Star
 from wardstar.schemas import STAR
@@ -29,9 +34,12 @@ def without_keys(star: Star, name: str) -> DataFrame:
     return rows.select(*columns)
 
 
-def assert_is_star_of(store: Store, source: Tables, **options) -> None:
-    """The store has unique keys that all resolve, and keys aside equals a refresh of the source."""
-    expected = DerivedStar(source, **options)
+def assert_is_star_of(store: Store, source: Tables, load_date: date = DEFAULT_LOAD_DATE) -> None:
+    """The store has unique keys that all resolve, and keys aside equals a refresh of the source.
+
+    Each link is filed under the month of its fact.
+    """
+    expected = DerivedStar(source, load_date)
 
     def compare(name: str) -> None:
         keys = [key for (key,) in store[name].select(STAR[name].key).collect()]
@@ -40,6 +48,17 @@ def assert_is_star_of(store: Store, source: Tables, **options) -> None:
 
     run_for_each(store.spark, compare, [*DIMENSIONS, FACT, *BRIDGES])
     assert broken_keys(store).count() == 0
+    filed = ["encounter_key", FACT_PARTITION]
+    links = union_all(store[name].select(filed) for name in BRIDGES)
+    assert links.subtract(store[FACT].select(filed)).isEmpty()
+
+
+def assert_facts_as_defined(store: Store, folder: str) -> None:
+    """The facts and links are those that plain SQL derives from the folder's source tables."""
+    names = ("fact_encounters_load", "diagnosis_links", "procedure_links")
+    facts, *links = (query(folder, definition(name)) for name in names)
+    for name, expected in zip([FACT, *BRIDGES], [[row[1:] for row in facts], *links]):
+        assert_same_rows(without_keys(Star(store), name), expected)
 
 
 def keys_of(store: Store, name: str) -> dict:

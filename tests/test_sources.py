@@ -1,10 +1,14 @@
 """The constrained load, JDBC, catalog databases and the command line."""
 
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, physical_plan, rows_of, settings
-from tests.hospital import eight_encounters
+from tests.comparison import assert_same_rows, physical_plan, rows_of, rows_scanned, settings
+from tests.hospital import eight_encounters, on
 from wardstar import audits, cli, plans, reports
 from wardstar.schemas import SOURCE
 from wardstar.sources.jdbc import Database, connect
@@ -65,23 +69,56 @@ def test_all_tables_are_extracted_from_the_configured_database(spark, awkward, t
 
 
 def test_sql_can_mix_both_databases_and_joins_bridges_without_a_shuffle(spark, tiny, tmp_path):
-    for _ in range(2):
-        plans.catalog_databases_load(spark, tiny, str(tmp_path), prefix="clinic", buckets=2)
+    plans.catalog_databases_load(spark, tiny, str(tmp_path), prefix="clinic", buckets=2)
+    current = dict(spark.table("clinic.current_databases").collect())
     dropped = spark.sql(
-        "SELECT encounter_id FROM clinic_source.encounters"
-        " EXCEPT SELECT encounter_id FROM clinic_star.fact_encounters"
+        f"SELECT encounter_id FROM {current['source']}.encounters"
+        f" EXCEPT SELECT encounter_id FROM {current['star']}.fact_encounters"
     )
     assert rows_of(dropped) == [(7,)]
     for report in (reports.star_revenue, reports.facts_in_date_range):
-        assert_same_rows(report(spark, "catalog:clinic_star"), report(spark, tiny))
+        assert_same_rows(report(spark, "catalog:clinic/star"), report(spark, tiny))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         pairs = spark.sql(
-            "SELECT * FROM clinic_star.bridge_encounter_diagnoses"
-            " JOIN clinic_star.bridge_encounter_procedures USING (encounter_key)"
+            f"SELECT * FROM {current['star']}.bridge_encounter_diagnoses"
+            f" JOIN {current['star']}.bridge_encounter_procedures USING (encounter_key)"
         )
         assert "Exchange" not in physical_plan(pairs)
 
 
+def test_a_failed_catalog_load_leaves_the_earlier_databases_current(spark, tiny, awkward, tmp_path):
+    def load(source):
+        plans.catalog_databases_load(spark, source, str(tmp_path), prefix="ward", buckets=2)
+
+    def fail_at_the_fact(writer, name, **options):
+        if name.endswith("fact_encounters"):
+            raise OSError("lost the cluster")
+        save(writer, name, **options)
+
+    load(tiny)
+    save, report = DataFrameWriter.saveAsTable, reports.age_gender_utilization
+    with patch.object(DataFrameWriter, "saveAsTable", fail_at_the_fact), pytest.raises(OSError):
+        load(awkward)
+    assert_same_rows(report(spark, "catalog:ward/star"), report(spark, tiny))
+    assert reports.scan_table(spark, "catalog:ward/source").count() == 8
+    load(awkward)
+    assert_same_rows(report(spark, "catalog:ward/star"), report(spark, awkward))
+
+
+def test_a_period_of_the_stored_source_is_read_from_its_months_alone(spark, tiny, tmp_path):
+    months = rows_of(plans.source_date_layout(spark, tiny, str(tmp_path)))
+    assert ("billing", None, 1, None, None) in months
+    assert ("encounters", "2024-02", 3, on("2024-02-04"), on("2024-02-20")) in months
+
+    store = Store(spark, str(tmp_path))
+    period = plans.scan_period(store, "encounters", on("2024-02-11"), on("2024-02-20"))
+    assert period.schema == SOURCE["encounters"].schema
+    assert sorted(row[0] for row in period.collect()) == [5, 8] and rows_scanned(period) == 3
+    for file in (tmp_path / "billing").rglob("filed_month=2*/*.parquet"):
+        days = pq.ParquetFile(file).read()["claim_date"].to_pylist()
+        assert days == sorted(days)
+
+
 def test_the_command_line_loads_describes_and_saves(spark, tiny, tmp_path, capsys):
     warehouse, saved = str(tmp_path / "star"), str(tmp_path / "result")
     cli.main(["dim_patient_load", tiny, "--warehouse", warehouse, "--load-date", "2030-03-01"])

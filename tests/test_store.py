@@ -1,15 +1,15 @@
 """Publishing, merging and scratch space."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, physical_plan, settings
+from tests.comparison import assert_same_rows, physical_plan, rows_scanned, settings
 from wardstar.cli import compact_store
 from wardstar.scratch import materialize, scratch_path, scratch_scope
-from wardstar.sources.store import Store
+from wardstar.sources.store import Layout, Store
 from wardstar.sources.tables import open_tables
 
 
@@ -57,13 +57,30 @@ def test_the_second_of_two_writers_fails(spark, root):
         second.publish()
 
 
-def test_merge_rewrites_only_the_files_with_changed_keys(spark, root, either_plan):
+def test_a_merge_is_visible_at_once_and_rewrites_only_its_buckets(spark, root, any_plan):
     store = Store(spark, root)
-    untouched = store.append("t", numbers(spark, 0, 3)).inputFiles()
-    store.append("t", numbers(spark, 3, 6))
-    store.merge("t", numbers(spark, 5, 7, "new"), "id", keys=numbers(spark, 4, 7))
-    assert_same_rows(store["t"], [*((n, "old") for n in range(4)), (5, "new"), (6, "new")])
-    assert set(untouched) < set(store["t"].inputFiles())
+    with patch("wardstar.sources.store.BUCKET_ROWS", 1_000):
+        before = store.replace("t", numbers(spark, 0, 10_000), Layout.keyed("id")).inputFiles()
+        changes, keys = map(materialize, (numbers(spark, 5, 6, "new"), numbers(spark, 4, 6)))
+        store.merge("t", changes, "id", keys=keys)
+    store.publish()
+    expected = [(n, "new" if n == 5 else "old") for n in range(10_000) if n != 4]
+    assert_same_rows(open_tables(spark, root)["t"], expected)
+    assert_same_rows(spark.read.parquet(*store.paths("t"), recursiveFileLookup=True), expected)
+    assert len(before) == 11 and len(set(before) - set(store["t"].inputFiles())) <= 2
+
+    found = store.matching("t", changes, "id")
+    assert_same_rows(found, changes)
+    assert rows_scanned(found) < 1_100
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, root):
+    store = Store(spark, root)
+    with patch("wardstar.sources.store.BUCKET_ROWS", 100):
+        store.merge("t", numbers(spark, 0, 0), "id")
+        store.merge("t", numbers(spark, 0, 450), "id")
+    assert len(store["t"].inputFiles()) == 5
+    assert_same_rows(store.matching("t", numbers(spark, 440, 460), "id"), numbers(spark, 440, 450))
 
 
 def test_update_overwrites_only_the_given_columns_of_the_given_rows(spark, root, either_plan):
@@ -77,9 +94,13 @@ def test_update_overwrites_only_the_given_columns_of_the_given_rows(spark, root,
 def test_partitions_keep_nulls_and_are_pruned_and_replaced_singly(spark, root):
     store = Store(spark, root)
     rows = spark.createDataFrame([(1, "01"), (2, "011"), (3, None)], "id long, label string")
-    store.replace("t", rows, partition_by="label")
-    store.replace_partition("t", "01", numbers(spark, 9, 10, "01"))
-    assert_same_rows(store["t"], [(9, "01"), (2, "011"), (3, None)])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        store.replace("t", rows.union(numbers(spark, 10, 30, "a=b/c")), Layout("label"))
+    store.merge("t", numbers(spark, 9, 10, "01"), "id", keys=numbers(spark, 1, 2))
+    assert_same_rows(store["t"].where("id < 10"), [(9, "01"), (2, "011"), (3, None)])
+    assert (len(store.paths("t")), len(store["t"].inputFiles())) == (4, 23)
+    store.merge("t", numbers(spark, 0, 0), "id", keys=numbers(spark, 3, 29))
+    assert_same_rows(store["t"], [(2, "011"), (29, "a=b/c")])
     assert "PartitionFilters: [isnotnull(label" in physical_plan(store["t"].where("label = '01'"))
 
 

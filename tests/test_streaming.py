@@ -3,22 +3,22 @@
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_definition, assert_same_rows, query, rows_of
+from tests.comparison import as_if_large, assert_matches_definition, query, rows_of
 from tests.hospital import arrow_table, at, awkward_hospital
 from tests.stars import assert_is_star_of, keys_of
-from wardstar import streaming
+from wardstar import reports, streaming
 from wardstar.definitions import definition
+from wardstar.operators import sizing
 from wardstar.plans.facts import FACT, REJECTS
 from wardstar.sources.store import Store
 from wardstar.sources.tables import open_tables
-from wardstar.streaming import alerts, claims, volume
-from wardstar.streaming.upserts import UpsertTable
+from wardstar.streaming import alerts, claims, patients, volume
 
 
 class Inbox:
@@ -113,11 +113,11 @@ def test_late_stays_raise_and_correct_an_alert_in_a_running_stream(spark, store,
     running = streaming.start_return_alerts(store, inbox.path, every="100 milliseconds")
     try:
         running.processAllAvailable()
-        assert alerts.ALERTS.read(Store(spark, store.root)).isEmpty()
+        assert Store(spark, store.root)[alerts.ALERTS].isEmpty()
         for stays, alert in steps:
             inbox.deliver(encounters=stays)
             running.processAllAvailable()
-            assert rows_of(alerts.ALERTS.read(Store(spark, store.root))) == [alert]
+            assert rows_of(Store(spark, store.root)[alerts.ALERTS]) == [alert]
     finally:
         running.stop()
 
@@ -137,17 +137,56 @@ def test_claims_wait_for_their_encounters_and_match_once(spark, awkward, store,
     assert rows_of(done[claims.WAITING].select("encounter_id").distinct()) == [(-99,)]
 
 
-def test_small_upserts_leave_the_table_alone_until_they_add_up(spark, store):
-    def version(start, end, number):
-        return spark.range(start, end).withColumn("version", F.lit(number))
-
-    table = UpsertTable("t", "id")
-    files = store.replace("t", version(0, 100, 0)).inputFiles()
-    expected = dict.fromkeys(range(100), 0)
-    for number, (start, end) in enumerate([(98, 102), (99, 101), (0, 20)], 1):
-        assert store["t"].inputFiles() == files
-        table.upsert(store, version(start, end, number))
-        store.publish()
-        expected |= dict.fromkeys(range(start, end), number)
-        assert_same_rows(table.read(store), expected.items())
-    assert_same_rows(store["t"], expected.items())
+def test_one_change_to_a_large_table_shows_at_once_and_rewrites_one_bucket(
+    spark, hospital, store, inbox
+):
+    def visits(start):
+        return [(start + n, n, None, "ER", at("2024-02-01")) for n in range(10_000)]
+
+    def stays(start, patients, discharge):
+        return [(start + n, n, None, "Inpatient", None, at(discharge)) for n in patients]
+
+    def run_both():
+        current = partial(Store, spark, store.root)
+        streaming.start_patient_upsert(current(), source, inbox.path).awaitTermination()
+        streaming.start_return_alerts(current(), inbox.path).awaitTermination()
+        names = (patients.PATIENTS, alerts.ALERTS)
+        return [reports.scan_table(spark, store.root, table=name) for name in names]
+
+    source = open_tables(spark, hospital(patients=[(n, "Old") for n in range(10_000)]))
+    update = (1, at("2024-01-01"), at("2024-01-01"), 7, "New")
+    with patch("wardstar.sources.store.BUCKET_ROWS", 1_000):
+        inbox.deliver(encounters=visits(0) + stays(10_000, range(10_000), "2024-01-30"))
+        inbox.deliver(patient_updates=[])
+        before = run_both()
+        inbox.deliver(encounters=stays(20_000, [7], "2024-01-31"), patient_updates=[update])
+        after = run_both()
+    assert rows_of(after[0].where("first_name = 'New'").select("patient_id")) == [(7,)]
+    assert rows_of(after[1].where("return_id = 7")) == [(7, 7, 20_007, 86_400)]
+    for old, new in zip(before, after):
+        assert new.count() == 10_000 and len(old.inputFiles()) == 11
+        assert len(set(old.inputFiles()) - set(new.inputFiles())) == 1
+
+
+def test_a_provider_with_a_third_of_a_batch_is_split(spark, awkward):
+    found = []
+
+    def noted(rows, keys):
+        found.append((list(keys), sizing.hot_keys(rows, keys)))
+        return found[-1][1]
+
+    with as_if_large(spark), patch("wardstar.operators.joins.hot_keys", noted):
+        report = streaming.stream_monthly_encounters(spark, awkward, deliveries=1)
+    assert any(keys == ["provider_id"] and pieces for keys, pieces in found)
+    assert_matches_definition(report, "stream_monthly_encounters", awkward)
+
+
+def test_waiting_claims_are_left_alone_by_batches_of_other_encounters(spark, store, inbox):
+    def waiting_after(**tables):
+        inbox.deliver(**tables)
+        streaming.start_claim_encounter_match(store, inbox.path).awaitTermination()
+        return Store(spark, store.root)[claims.WAITING]
+
+    first = waiting_after(billing=[(1, 50, None, None, at("2024-01-02").date())], encounters=[])
+    assert waiting_after(encounters=[(51,)]).inputFiles() == first.inputFiles()
+    assert waiting_after(encounters=[(50,)]).isEmpty()

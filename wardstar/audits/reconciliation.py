@@ -12,9 +12,9 @@ from wardstar.functions.clinical import DEFAULT_LOAD_DATE, RETURN_DAYS
 from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_total, total
 from wardstar.operators.joins import lookup, union_all
-from wardstar.plans.changelog import CLAIM_LOG, PATIENT_LOG
-from wardstar.plans.claims import current_claims
+from wardstar.plans.extracts import later_extract
 from wardstar.plans.facts import NATURAL_COLUMNS, replace_facts
+from wardstar.plans.nightly import with_applied_feeds
 from wardstar.plans.star import DerivedStar, Star, open_star
 from wardstar.reports.shared import (
     claims_with_specialty,
@@ -101,15 +101,14 @@ def reconcile_facts(
 
     `missing_facts` should be stored in the month but are not, `surplus_facts` are but should not
     be, and `changed_facts` differ in some value. Feeds that the warehouse has applied count as
-    part of the source. Without a warehouse, a fact is loaded first, which checks the load itself.
+    part of the source. Without a warehouse, this shows how far one would drift if left alone: a
+    fact is loaded from the source and compared with the later extract that the feeds lead to.
     """
     tables, store = open_tables(spark, source), Store(spark, warehouse)
     if warehouse is None:
         replace_facts(store, tables, DEFAULT_LOAD_DATE)
-    if PATIENT_LOG in store:
-        known = union_all([tables["patients"], store[PATIENT_LOG]]).select("patient_id")
-        tables = tables.replacing(patients=known.distinct())
-    tables = tables.replacing(billing=current_claims(tables["billing"], store.get(CLAIM_LOG)))
+        tables = later_extract(tables)
+    tables = with_applied_feeds(store, tables)
 
     held, due = (star.facts(*NATURAL_COLUMNS) for star in (Star(store), DerivedStar(tables)))
     value_types = due.select(*NATURAL_COLUMNS).schema.toNullable()

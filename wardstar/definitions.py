@@ -2,7 +2,8 @@
 
 Each is a DuckDB statement over the source tables, in an `sql` folder beside the job's code. They
 are written to be obviously right rather than fast. A line `-- uses: a, b` makes other definitions
-available as tables.
+available as tables. There, `a on later as b` is the table `b`: the definition `a`, reading each
+source table `t` from the definition `later_t` where there is one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+from wardstar.schemas import INPUTS
+
 
 @cache
 def definition_files() -> dict[str, Path]:
@@ -24,5 +27,18 @@ def definition(name: str) -> str:
     used = [table for line in lines for table in line.split(", ")]
     if not used:
         return statement
-    tables = ",\n".join(f"{table} AS (\n{definition(table)})" for table in used)
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})\n"
+    return _with_tables(dict(map(_used_table, used)), statement)
+
+
+def _used_table(entry: str) -> tuple[str, str]:
+    if " " not in entry:
+        return entry, definition(entry)
+    name, _, extract, _, alias = entry.split()
+    variants = {table: f"{extract}_{table}" for table in INPUTS}
+    replaced = {t: definition(own) for t, own in variants.items() if own in definition_files()}
+    return alias, _with_tables(replaced, definition(name))
+
+
+def _with_tables(tables: dict[str, str], statement: str) -> str:
+    listed = ",\n".join(f"{name} AS (\n{own})" for name, own in tables.items())
+    return f"WITH {listed}\nSELECT * FROM (\n{statement})\n"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,10 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 
 def zero_if_null(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(0))
+
+
+def is_one_of(column: ColumnOrName, values: Collection) -> Column:
+    """As `isin`, but a null among the values matches null."""
+    column = as_column(column)
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.columns import zero_if_null
 from wardstar.operators.sizing import hot_keys, is_small, key_hash
+from wardstar.scratch import materialize
 
 SALT = "_salt"
 
+# A batch's keys are summed up in cells of neighbouring ids, which are joined into a few ranges.
+CELL_BITS = range(10, 64, 6)
+MAX_CELLS = 4_096
+MAX_RANGES = 32
+
 
 class Salting:
     """Spreads the hot keys of a large table over several tasks of a shuffle join.
@@ -115,9 +123,28 @@ class KeyFilter:
 
     @cached_property
     def _in_range(self) -> Column:
-        """A condition that reaches the scan, which then skips row groups outside the keys."""
-        lowest, highest = self._batch.agg(F.min(self._key), F.max(self._key)).first()
-        return F.col(self._key).between(lowest, highest)
+        """A condition that reaches the scan, which then skips row groups outside the keys.
+
+        It leaves out the widest gaps between them, so that one old key among recent ones adds only
+        its own row group.
+        """
+        key, batch = F.col(self._key), self._batch.dropna(subset=self._key)
+        for bits in CELL_BITS:
+            in_cells = batch.groupBy(F.shiftright(key.cast("long"), bits))
+            spans = in_cells.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            cells = spans.orderBy("low").take(MAX_CELLS + 1)
+            if len(cells) <= MAX_CELLS:
+                break
+        if not cells:
+            return F.lit(False)
+        by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].high - cells[n].low)
+        cuts = pairwise([0, *sorted(by_gap[: MAX_RANGES - 1]), len(cells)])
+        return reduce(or_, (key.between(cells[a].low, cells[b - 1].high) for a, b in cuts))
+
+
+def sorted_copy(table: DataFrame, key: str) -> DataFrame:
+    """Prepare a large table for many lookups by `KeyFilter`: stored once in the key's order."""
+    return table if is_small(table) else materialize(table.orderBy(key, table.columns[0]))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.columns import ColumnOrName
-from wardstar.operators.joins import lookup
 from wardstar.operators.scans import ordered, running_count
-from wardstar.operators.sizing import reusable
-from wardstar.scratch import materialize
 
 
 def assign_keys(
@@ -30,16 +27,19 @@ def assign_keys(
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
-def assign_keys_in_any_order(rows: DataFrame, name: str, *, after: int = 0) -> DataFrame:
-    """Put a key in front, computing the rows only once and without shuffling them.
+def assign_keys_by_slice(
+    rows: DataFrame, name: str, slice_by: Sequence[str], by: Sequence[str], *, after: int = 0
+) -> DataFrame:
+    """Put a key in front, where the caller can cut the rows into even slices without a sample.
 
-    They are written first, and a row's key is its position in its file plus the sizes of the files
-    before that. Unlike positions in a partition, those cannot change when a task is retried.
+    Keys follow the non-null `slice_by` columns and then `by`, which must leave no ties. Nothing is
+    stored on the way, and the rows come out partitioned by slice. One row for each slice passes
+    through a single task and is broadcast, so keep the slices to a small multiple of `piece_count`.
     """
-    file = F.col("_metadata.file_name").alias("_file")
-    located = materialize(rows).select("*", file, F.col("_metadata.row_index").alias("_index"))
-    sizes = located.groupBy("_file").count()
-    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = reusable(sizes.select("_file", rows_before.alias("_offset")))
-    key = F.col("_offset") + F.col("_index") + (after + 1)
-    return lookup(located, offsets, "_file").select(key.alias(name), *rows.columns)
+    sizes = rows.groupBy(*slice_by).count()
+    rows_before = F.sum("count").over(Window.orderBy(*slice_by)) - F.col("count")
+    offsets = F.broadcast(sizes.select(*slice_by, rows_before.alias("_offset")))
+    in_slice = Window.partitionBy(*slice_by).orderBy(*by)
+    numbered = rows.withColumn(name, F.row_number().over(in_slice))
+    key = F.col("_offset") + F.col(name) + after
+    return numbered.join(offsets, list(slice_by)).select(key.alias(name), *rows.columns)

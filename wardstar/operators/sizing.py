@@ -14,8 +14,6 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 65_536
 MIN_PIECE_ROWS = 10_000
 
-# Keys outside the 1,000 most frequent hold under 0.1% of the rows each.
-MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
 
 
@@ -39,10 +37,15 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces a whole table is cut at most."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
+
+
 def piece_rows(spark: SparkSession, total_rows: float) -> float:
     """How many rows one piece of a split group should hold."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(total_rows / min(partitions * PIECES_PER_PARTITION, MAX_PIECES), MIN_PIECE_ROWS)
+    return max(total_rows / piece_count(spark), MIN_PIECE_ROWS)
 
 
 def key_hash(keys: Sequence[Column | str]) -> Column:
@@ -53,9 +56,9 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the `key_hash` of each key too frequent for one task to the pieces that it needs.
 
-    A stream cannot be sampled; its trigger bounds the rows of a key instead.
+    Such a key fills two pieces or more, so there are fewer of them than pieces.
     """
-    if rows.isStreaming or is_small(rows):
+    if is_small(rows):
         return {}
     sample = rows.select(key_hash(keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
     # The rollup adds the total under a null key; no hash is null.
@@ -64,7 +67,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .agg((F.count("*") / HOT_KEY_SAMPLE).alias("rows"))
         .where(F.col("rows") >= 2 * MIN_PIECE_ROWS)
         .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(piece_count(rows.sparkSession))
     )
     piece = piece_rows(rows.sparkSession, estimates.pop(None, 0))
     return {key: int(count / piece) for key, count in estimates.items() if count >= 2 * piece}

@@ -10,6 +10,7 @@ from wardstar.plans.dimensions import (
     dim_provider_load,
 )
 from wardstar.plans.environments import catalog_databases_load
+from wardstar.plans.extracts import dimension_changes_upsert, warehouse_source_restatement
 from wardstar.plans.facts import fact_encounters_load, fact_rejects, paid_claims_rollup
 from wardstar.plans.incremental import fact_month_reload, warehouse_incremental_load
 from wardstar.plans.marts import encounter_summary_load, encounter_wide_export
@@ -17,18 +18,26 @@ from wardstar.plans.nightly import nightly_warehouse_sync
 from wardstar.plans.operational import (
     extract_source,
     populate_database,
+    scan_period,
     source_database_extract,
     source_database_load,
+    source_date_layout,
 )
 from wardstar.plans.patients import (
     encounter_patient_as_of,
     patient_scd1_upsert,
     patient_scd2_history,
 )
-from wardstar.plans.refresh import warehouse_full_refresh, warehouse_refresh_restart
+from wardstar.plans.refresh import (
+    bridge_encounter_layout,
+    warehouse_full_refresh,
+    warehouse_refresh_restart,
+)
+from wardstar.plans.restatement import restate_warehouse
 
 __all__ = [
     "bridge_diagnoses_load",
+    "bridge_encounter_layout",
     "bridge_procedures_load",
     "catalog_databases_load",
     "claim_feed_ingest",
@@ -38,6 +47,7 @@ __all__ = [
     "dim_encounter_type_load",
     "dim_patient_load",
     "dim_provider_load",
+    "dimension_changes_upsert",
     "encounter_patient_as_of",
     "encounter_summary_load",
     "encounter_wide_export",
@@ -51,9 +61,13 @@ __all__ = [
     "patient_scd1_upsert",
     "patient_scd2_history",
     "populate_database",
+    "restate_warehouse",
+    "scan_period",
     "source_database_extract",
     "source_database_load",
+    "source_date_layout",
     "warehouse_full_refresh",
     "warehouse_incremental_load",
     "warehouse_refresh_restart",
+    "warehouse_source_restatement",
 ]

@@ -1,4 +1,8 @@
-"""The bridges that link each fact to its diagnoses and procedures. Repeated links are kept."""
+"""The bridges that link each fact to its diagnoses and procedures. Repeated links are kept.
+
+A link is filed under the month of its fact, and each file ascends by encounter and then by code.
+So a lookup or a reload of some encounters touches only their months.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,19 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
+from wardstar.functions.columns import whole_quotient
 from wardstar.functions.dates import date_key
 from wardstar.operators.joins import lookup
-from wardstar.operators.keys import assign_keys_in_any_order
+from wardstar.operators.keys import assign_keys_by_slice
+from wardstar.operators.sizing import piece_rows
 from wardstar.plans.dimensions import extend_dimensions, natural_key, select_through
-from wardstar.plans.facts import FACT, FACT_DIMENSIONS, append_facts
+from wardstar.plans.facts import CODE_COUNTS, FACT, FACT_DIMENSIONS, FACT_PARTITION, append_facts
 from wardstar.schemas import STAR
 from wardstar.session import run_for_each
-from wardstar.sources.store import Store
+from wardstar.sources.store import Layout, Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
 DIAGNOSIS_BRIDGE = "bridge_encounter_diagnoses"
@@ -42,22 +49,41 @@ def junction_rows(name: str, source: Tables) -> DataFrame:
     return rows
 
 
+def coded_links(name: str, source: Tables, store: Store) -> DataFrame:
+    """The junction rows whose code exists, with the surrogate key of that."""
+    dimension = BRIDGES[name].dimension
+    codes = store[dimension].select(natural_key(dimension), STAR[dimension].key)
+    return lookup(junction_rows(name, source), codes, natural_key(dimension))
+
+
 def numbered_links(name: str, source: Tables, store: Store, facts: DataFrame) -> DataFrame:
-    """The links of `facts` whose code exists, numbered after the stored ones."""
-    bridge, junction = BRIDGES[name], junction_rows(name, source)
-    code_id = natural_key(bridge.dimension)
-    codes = store[bridge.dimension].select(code_id, STAR[bridge.dimension].key)
-    keys = facts.select("encounter_id", "encounter_key")
-    rows = lookup(lookup(junction, codes, code_id), keys, "encounter_id", sample_from=junction)
-    key, *columns = STAR[name].columns
-    return assign_keys_in_any_order(rows.select(*columns), key, after=store.last_key(name, key))
+    """The bridge rows of some stored facts, numbered after the stored ones.
+
+    One shuffle both numbers them and clusters them by encounter. Fact keys are dense, so equal
+    ranges of them are even slices, and a fact's own code count tells if it needs several.
+    """
+    junction = source[BRIDGES[name].junction]
+    (code_count,) = (count for count, own in CODE_COUNTS.items() if own == BRIDGES[name].junction)
+    keys = facts.select("encounter_id", "encounter_key", FACT_PARTITION, code_count)
+    links = lookup(coded_links(name, source, store), keys, "encounter_id", sample_from=junction)
+
+    size = int(piece_rows(store.spark, store.last_key(FACT, "encounter_key")))
+    link_id, (key, *columns) = junction.columns[0], STAR[name].columns
+    slices = {
+        "_range": whole_quotient(F.col("encounter_key"), size),
+        "_piece": F.pmod(F.xxhash64(link_id), whole_quotient(F.col(code_count), size) + 1),
+    }
+    links = links.withColumns(slices).select(link_id, *columns, FACT_PARTITION, *slices)
+    links = assign_keys_by_slice(links, key, [*slices], [link_id], after=store.last_key(name, key))
+    return links.select(key, *columns, FACT_PARTITION)
 
 
 def append_links(store: Store, source: Tables, facts: DataFrame, names: Iterable[str]) -> None:
     """Add the rows of `facts` to the named bridges."""
 
     def append(name: str) -> None:
-        store.append(name, numbered_links(name, source, store, facts))
+        layout = Layout(FACT_PARTITION, sort_by=STAR[name].columns[1:3])
+        store.append(name, numbered_links(name, source, store, facts), layout, clustered=True)
 
     run_for_each(store.spark, append, names)
 
@@ -83,9 +109,9 @@ def _load(name: str, source: Tables, store: Store) -> DataFrame:
     extend_dimensions(store, source, needed, DEFAULT_LOAD_DATE)
     facts = store[FACT] if FACT in store else append_facts(store, source)
     store.drop(name)
-    stored = store.append(name, numbered_links(name, source, store, facts))
+    append_links(store, source, facts, [name])
     store.publish()
 
     code_id, detail = natural_key(dimension), STAR[name].columns[-1]
-    rows = lookup(stored, facts.select("encounter_key", "encounter_id"), "encounter_key")
+    rows = lookup(store[name], facts.select("encounter_key", "encounter_id"), "encounter_key")
     return select_through(rows, store, ["bridge_id", "encounter_id", code_id, detail])

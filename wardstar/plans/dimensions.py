@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,16 @@ from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.functions.dates import age_years, date_key, day_of, month_name
 from wardstar.functions.text import full_name
 from wardstar.operators.calendars import days_between, days_spanned
+from wardstar.operators.changes import changes_between
 from wardstar.operators.constraints import orphans, require_none
 from wardstar.operators.joins import lookup, union_all
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.sizing import reusable
 from wardstar.plans.changelog import PATIENT_LOG
 from wardstar.schemas import STAR
+from wardstar.scratch import materialize
 from wardstar.session import run_for_each
-from wardstar.sources.store import Store
+from wardstar.sources.store import Layout, Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
 CALENDAR = "dim_date"
@@ -34,7 +37,8 @@ CODE_LISTS = {
 }
 
 # The growing dimensions come last. A fact's department is thus its own and not its provider's.
-LOOKUP_ORDER = (CALENDAR, *CODE_LISTS, "dim_encounter_type", "dim_provider", "dim_patient")
+GROWING = ("dim_provider", "dim_patient")
+LOOKUP_ORDER = (CALENDAR, *CODE_LISTS, "dim_encounter_type", *GROWING)
 
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
@@ -137,12 +141,44 @@ def extend_dimensions(store: Store, source: Tables, names: Iterable[str], load_d
         if name != CALENDAR:
             surrogate = STAR[name].key
             rows = assign_keys(rows, surrogate, [key], after=store.last_key(name, surrogate))
-        store.append(name, rows)
+        store.append(name, rows, Layout.keyed(key) if name in GROWING else Layout())
         return True
 
     return any(run_for_each(store.spark, extend, names))
 
 
+def merge_dimensions(
+    store: Store, source: Tables, names: Iterable[str], load_date: date, *, remove: bool = False
+) -> set[str]:
+    """Insert and update members from the source, keeping keys; return the dimensions that changed.
+
+    With `remove`, members that the source lacks go too, and their keys are never given again. The
+    facts that point to them are the caller's to mend.
+    """
+
+    def merge(name: str) -> bool:
+        if name not in store:
+            return extend_dimensions(store, source, [name], load_date)
+        surrogate, key, *_ = STAR[name].columns
+        fresh = covering_calendar(source) if name == CALENDAR else members(source, name, load_date)
+        changes, outcome = changes_between(store[name], fresh, key), F.col("outcome")
+        changes = materialize(changes if remove else changes.where(outcome != "removed"))
+        if changes.isEmpty():
+            return False
+        inserted = changes.where(outcome == "inserted").select("new.*")
+        updated = changes.where(outcome == "updated")
+        updated = updated.select(f"old.{surrogate}", *(f"new.{c}" for c in STAR[name].columns[1:]))
+        if name != CALENDAR:
+            last_key = store.last_key(name, surrogate)
+            inserted = assign_keys(inserted, surrogate, [key], after=last_key)
+        replaced = changes.where(outcome != "inserted").select(f"old.{surrogate}")
+        store.merge(name, inserted.unionByName(updated), surrogate, keys=replaced)
+        return True
+
+    names = list(names)
+    return set(compress(names, run_for_each(store.spark, merge, names)))
+
+
 def dim_patient_load(
     spark: SparkSession,
     source: Location,

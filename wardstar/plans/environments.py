@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from wardstar.operators.joins import union_all
 from wardstar.plans.refresh import refresh
 from wardstar.schemas import SOURCE, STAR
 from wardstar.scratch import scratch_path
-from wardstar.sources.catalog import publish_database
+from wardstar.sources.catalog import create_database, name_current
 from wardstar.sources.store import Store
 from wardstar.sources.tables import CATALOG_PREFIX, Location, Tables, open_tables
 
@@ -30,25 +30,28 @@ def catalog_databases_load(
     buckets: int | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
 ) -> DataFrame:
-    """Create the databases `<prefix>_source` and `<prefix>_star`, so that SQL can query both.
+    """Create the source and the star as two new databases, so that SQL can query both.
 
-    The source tables are registered first and the star is built from that database. Tables are
-    bucketed by encounter, by default into as many buckets as their size needs. Returns the row
-    count of each table under its `model`, 'source' or 'star'.
+    The view `<prefix>.current_databases` names them only when both are complete, so a failed load
+    never shows mixed keys. Earlier databases stay until their owner drops them. The star is built
+    from the source's database, and tables are bucketed by encounter, by default into as many
+    buckets as their size needs. Returns each table's row count under its `model`.
     """
     folder = folder or scratch_path(spark, "catalog")
     prefix = prefix or f"wardstar_{uuid4().hex[:12]}"
     given, built = open_tables(spark, source), Store(spark)
     buckets = buckets or max(given["encounters"].count() // BUCKET_ENCOUNTERS, MIN_BUCKETS)
+    version = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:6]}"
+    databases = {model: f"{prefix}_{model}_{version}" for model in ("source", "star")}
 
-    def publish(model: str, tables: dict[str, DataFrame], key: str) -> Tables:
-        database, files = f"{prefix}_{model}", f"{folder}/{model}"
-        publish_database(spark, database, files, tables, bucket_by=key, buckets=buckets)
-        return open_tables(spark, CATALOG_PREFIX + database)
+    def create(model: str, tables: dict[str, DataFrame], key: str) -> Tables:
+        create_database(spark, databases[model], folder, tables, bucket_by=key, buckets=buckets)
+        return open_tables(spark, CATALOG_PREFIX + databases[model])
 
-    in_source = publish("source", {name: given[name] for name in SOURCE}, "encounter_id")
+    in_source = create("source", {name: given[name] for name in SOURCE}, "encounter_id")
     refresh(built, in_source, load_date)
-    in_star = publish("star", {name: built[name] for name in STAR}, "encounter_key")
+    in_star = create("star", {name: built[name] for name in STAR}, "encounter_key")
+    name_current(spark, prefix, folder, databases)
     return union_all(
         tables[name]
         .select(F.lit(model), F.lit(name), F.count("*"))

@@ -30,7 +30,7 @@ from wardstar.plans.dimensions import (
     select_through,
 )
 from wardstar.schemas import STAR
-from wardstar.sources.store import Store
+from wardstar.sources.store import Layout, Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
 FACT = "fact_encounters"
@@ -46,6 +46,7 @@ REJECTS = "rejected_encounters"
 
 CLAIM_MEASURES = ("total_claim_amount", "total_allowed_amount", "claim_date")
 CODE_COUNTS = {"diagnosis_count": "encounter_diagnoses", "procedure_count": "encounter_procedures"}
+CHILDREN = ("billing", *CODE_COUNTS.values())
 
 # What a fact says, with source values in the place of surrogate keys.
 NATURAL_KEYS = {STAR[name].key: natural_key(name) for name in FACT_DIMENSIONS}
@@ -110,19 +111,11 @@ def resolve_keys(source: Tables, store: Store) -> DataFrame:
 
     The specialty is the provider's, but the department is where the encounter took place.
     """
-
-    def keys_of(dimension: str, source_column: str) -> DataFrame:
-        natural = F.col(natural_key(dimension)).alias(source_column)
-        return store[dimension].select(natural, STAR[dimension].key)
-
-    providers = source["providers"].select("provider_id", "specialty_id")
-    providers = lookup(providers, keys_of("dim_specialty", "specialty_id"), "specialty_id")
-    providers = providers.join(keys_of("dim_provider", "provider_id"), "provider_id")
     lookups = {
-        "encounter_type": keys_of("dim_encounter_type", "encounter_type"),
-        "department_id": keys_of("dim_department", "department_id"),
-        "provider_id": providers.drop("specialty_id"),
-        "patient_id": keys_of("dim_patient", "patient_id"),
+        "encounter_type": _keys_of(store, "dim_encounter_type", "encounter_type"),
+        "department_id": _keys_of(store, "dim_department", "department_id"),
+        "provider_id": provider_keys(source, store),
+        "patient_id": _keys_of(store, "dim_patient", "patient_id"),
     }
     rows = source["encounters"]
     for column, keys in lookups.items():
@@ -130,6 +123,14 @@ def resolve_keys(source: Tables, store: Store) -> DataFrame:
     return rows.drop("department_id", "provider_id", "patient_id")
 
 
+def provider_keys(source: Tables, store: Store) -> DataFrame:
+    """`provider_id`, `specialty_key` and `provider_key` of the providers that have both keys."""
+    providers = source["providers"].select("provider_id", "specialty_id")
+    providers = lookup(providers, _keys_of(store, "dim_specialty", "specialty_id"), "specialty_id")
+    own_keys = _keys_of(store, "dim_provider", "provider_id")
+    return providers.join(own_keys, "provider_id").drop("specialty_id")
+
+
 def as_stored(facts: DataFrame) -> DataFrame:
     """Keyed facts in their stored types, with the month that they are filed under."""
     return conform(facts, STAR[FACT]).withColumn(FACT_PARTITION, month_label("encounter_date"))
@@ -148,7 +149,8 @@ def append_facts(store: Store, source: Tables) -> DataFrame:
         after=store.last_key(FACT, "encounter_key"),
         sample_from=resolved,
     )
-    return store.append(FACT, as_stored(facts), FACT_PARTITION)
+    layout = Layout(FACT_PARTITION, sort_by=["encounter_key"])
+    return store.append(FACT, as_stored(facts), layout, clustered=True)
 
 
 def replace_facts(store: Store, source: Tables, load_date: date) -> None:
@@ -224,6 +226,10 @@ def fact_rejects(spark: SparkSession, source: Location, warehouse: str | None =
 def for_encounters(source: Tables, encounters: DataFrame) -> Tables:
     """The source cut down to some encounters, so that rollups skip most claims and codes."""
     wanted = KeyFilter(encounters, "encounter_id")
-    children = ("billing", "encounter_diagnoses", "encounter_procedures")
-    narrowed = {name: wanted.candidates(source[name]) for name in children}
+    narrowed = {name: wanted.candidates(source[name]) for name in CHILDREN}
     return source.replacing(encounters=encounters, **narrowed)
+
+
+def _keys_of(store: Store, dimension: str, source_column: str) -> DataFrame:
+    natural = F.col(natural_key(dimension)).alias(source_column)
+    return store[dimension].select(natural, STAR[dimension].key)

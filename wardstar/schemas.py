@@ -184,6 +184,23 @@ FEEDS = {
     ),
 }
 
+# With the two feeds, these lead to a later extract: three lists given whole again, and the changes
+# to the encounters and their codes. `table_name` says which of those three tables a message is for.
+RELISTED = {name: f"{name}_next" for name in ("specialties", "departments", "providers")}
+FED_BY_ENCOUNTER = ("encounters", "encounter_diagnoses", "encounter_procedures")
+LATER = {later: SOURCE[name] for name, later in RELISTED.items()} | {
+    "encounter_feed": Table(
+        {
+            "message_id": ID,
+            "received_at": TIME,
+            "changed_at": TIME,
+            "is_deleted": BooleanType(),
+            "table_name": TEXT,
+            **{c: kind for name in FED_BY_ENCOUNTER for c, kind in SOURCE[name].types.items()},
+        }
+    )
+}
+
 STAR = {
     "dim_date": Table(
         {
@@ -293,4 +310,5 @@ STAR = {
     ),
 }
 
-TABLES = SOURCE | FEEDS | STAR
+INPUTS = SOURCE | FEEDS | LATER
+TABLES = INPUTS | STAR

@@ -1,17 +1,22 @@
-"""Making tables available to SQL users in a database of the session's catalog."""
+"""Making tables available to SQL users in databases of the session's catalog.
+
+A catalog cannot replace several tables at once. So every load gets new databases, and a single view
+is switched to name them once they are complete.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.session import run_for_each
 
+CURRENT = "current_databases"
+
 
-def publish_database(
+def create_database(
     spark: SparkSession,
     database: str,
     folder: str,
@@ -20,17 +25,12 @@ def publish_database(
     bucket_by: str,
     buckets: int,
 ) -> None:
-    """Recreate tables in a database, as external Parquet tables in new folders under `folder`.
+    """Create a new database of external Parquet tables, in a folder of its name under `folder`.
 
     Tables with the column `bucket_by` are bucketed on it, so that joins between them need no
-    shuffle. The files of replaced tables stay where they are; a managed table, whose files Spark
-    would delete with it, is refused.
+    shuffle.
     """
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION '{location}'", [database])
-    for table in spark.catalog.listTables(database):
-        if table.name in tables and not table.isTemporary and table.tableType != "EXTERNAL":
-            raise ValueError(f"{database}.{table.name} exists and is not an external table")
+    spark.sql(f"CREATE DATABASE IDENTIFIER(?) {_location(folder, database)}", [database])
 
     def save(name: str) -> None:
         rows = tables[name]
@@ -41,7 +41,30 @@ def publish_database(
             writer = rows.write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         else:
             writer = rows.write
-        path = f"{folder}/{name}-{uuid4().hex}"
-        writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=path)
+        path = f"{folder}/{database}/{name}"
+        writer.saveAsTable(f"{database}.{name}", format="parquet", path=path)
 
     run_for_each(spark, save, tables)
+
+
+def name_current(
+    spark: SparkSession, index: str, folder: str, databases: Mapping[str, str]
+) -> None:
+    """Point the view `<index>.current_databases` at a `database` for each `model`, in one step."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {_location(folder, index)}", [index])
+    rows = ", ".join(f"({_quoted(model)}, {_quoted(name)})" for model, name in databases.items())
+    verb = "ALTER" if spark.catalog.tableExists(f"{index}.{CURRENT}") else "CREATE"
+    view = f"IDENTIFIER({_quoted(f'{index}.{CURRENT}')})"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM VALUES {rows} AS databases (model, database)")
+
+
+def current_database(spark: SparkSession, index: str, model: str) -> str:
+    return dict(spark.table(f"{index}.{CURRENT}").collect())[model]
+
+
+def _location(folder: str, database: str) -> str:
+    return f"LOCATION {_quoted(f'{folder}/{database}')}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,43 +1,77 @@
 """A folder of Parquet tables whose changes become visible together.
 
-Every write goes to a new folder. A release is a small JSON file that lists the paths of each
+Every write goes to a new folder. A release is a small JSON file that lists the folders of each
 table, and readers use the latest one, so they never see a job's unfinished work::
 
     releases/0000000002.json
-    dim_patient/load=<id>/part-*.parquet
+    dim_specialty/load=<id>/part-*.parquet
+    dim_patient/load=<id>/key_bucket=7/part-*.parquet
     fact_encounters/load=<id>/encounter_month=2024-12/part-*.parquet
 
-Nothing is overwritten or deleted, and release files must stay. One job at a time may write.
+A change replaces whole partitions. Nothing is overwritten or deleted, and release files must stay.
+One job at a time may write.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.files import Folder
+from wardstar.functions.columns import is_one_of
+from wardstar.functions.dates import month_label
 from wardstar.operators.joins import KeyFilter, lookup, union_all
-from wardstar.operators.sizing import is_small
 from wardstar.scratch import scratch_path
 
 RELEASES = "releases"
 DRAFTS = "drafts"
 LAST_KEYS = "last_keys"
 
+MONTH, BUCKET = "filed_month", "key_bucket"
+BUCKET_ROWS = 2_000_000
+# The name that Spark gives to the partition of nulls.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is filed. A store keeps the layout through all later writes.
+
+    Partitions go by one of three: the values of `partition_by`, the month of the date `month_of`,
+    or a hash of the key `bucket_by`. The last two add no column that readers see. There is a bucket
+    for about every `BUCKET_ROWS` rows. Within a file, rows ascend by `sort_by`.
+    """
+
+    partition_by: str | None = None
+    month_of: str | None = None
+    bucket_by: str | None = None
+    sort_by: Sequence[str] = ()
+
+    @property
+    def partition(self) -> str | None:
+        return BUCKET if self.bucket_by else MONTH if self.month_of else self.partition_by
+
+    @classmethod
+    def keyed(cls, key: str) -> Layout:
+        """The layout for a table that takes upserts by a key."""
+        return cls(bucket_by=key, sort_by=[key])
+
 
 class Store:
     """The latest release under `root`, plus the changes made through this object.
 
-    Others see those changes only after `publish`. `state` holds small JSON values, such as a
-    high-water mark, that are published with the tables. Without a root, the store is a scratch
-    folder that lasts until the application ends.
+    Others see those changes only after `publish`; until then a store that has written rows
+    `has_changes`. `state` holds small JSON values, such as a high-water mark, that are published
+    with the tables. Without a root, the store is a scratch folder that lasts until the application
+    ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -47,15 +81,24 @@ class Store:
         self._tables: dict[str, dict[str, Any]] = release.get("tables", {})
         self.state: dict[str, Any] = release.get("state", {})
         self._scans: dict[tuple[str, ...], DataFrame] = {}
+        self.has_changes = False
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.filed(name).drop(MONTH, BUCKET)
+
+    def filed(self, name: str) -> DataFrame:
+        """A table with its partition column, on which a filter skips the other partitions."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
         return self._scan(name, self._paths(name))
 
+    def matching(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+        """The rows with one of some stored keys, read from only the buckets that can hold them."""
+        return self._matching(name, keys, key).drop(MONTH, BUCKET)
+
     def get(self, name: str) -> DataFrame | None:
         return self[name] if name in self else None
 
@@ -64,7 +107,7 @@ class Store:
         return sorted(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that make up a table, for any other Parquet reader."""
+        """The folders that make up a table, for any other Parquet reader."""
         return [f"{self.root}/{name}/{path}" for path in self._paths(name)]
 
     def unused_folders(self) -> list[str]:
@@ -100,32 +143,44 @@ class Store:
         self.state[LAST_KEYS][name] = newer or known
         return newer or known
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        return self._write(name, rows, partition_by, kept=[])
+        return self._write(name, rows, layout, kept=[])
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return just them as read back."""
-        return self._write(name, rows, partition_by, kept=self._paths(name))
+    def append(
+        self, name: str, rows: DataFrame, layout: Layout = Layout(), *, clustered: bool = False
+    ) -> DataFrame:
+        """Add rows to a table, which gets `layout` if it is new, and return just them as read back.
+
+        Rows that are `clustered`, so that each task holds few partitions, need no shuffle.
+        """
+        layout = self._layout(name) if name in self else layout
+        return self._write(name, rows, layout, self._paths(name), clustered)
 
     def append_missing(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key the table lacks, so that a repeat adds nothing."""
         if name in self:
             stored = KeyFilter(rows, key).candidates(self[name].select(key))
             rows = rows.join(stored, key, "left_anti").select(*rows.columns)
-        return self.append(name, rows)
+        return self.append(name, rows, Layout(sort_by=[key]))
 
     def merge(self, name: str, rows: DataFrame, key: str, *, keys: DataFrame | None = None) -> None:
         """Remove the stored rows that have one of `keys`, by default those of `rows`; add `rows`.
 
-        Both DataFrames are read several times, so pass stored rows.
+        A new table is bucketed by `key`. Both DataFrames are read several times, so pass stored
+        rows.
         """
+        keys = rows if keys is None else keys
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, Layout.keyed(key))
             return
-        keys = rows if keys is None else keys
         removed = KeyFilter(keys, key)
-        self._rewrite(name, key, keys, lambda old: removed.others(old).unionByName(rows))
+        merged = self._rewrite(name, key, keys, lambda old: removed.others(old).unionByName(rows))
+        if not merged and not rows.isEmpty():
+            self.append(name, rows.select(*self[name].columns))
+        buckets = self._tables[name].get("buckets")
+        if buckets and self[name].count() > 2 * buckets * BUCKET_ROWS:
+            self.compact(name)
 
     def update(self, name: str, values: DataFrame, key: str) -> None:
         """Overwrite some columns of stored rows. `values` is stored, and unique in `key`."""
@@ -140,15 +195,8 @@ class Store:
         self._rewrite(name, key, values, overwritten)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files, in first-column order."""
-        rows = self._in_order(name, self[name], self[name].columns[0])
-        self._write(name, rows, self._tables[name]["partition_by"], kept=[])
-
-    def replace_partition(self, name: str, value: str, rows: DataFrame) -> DataFrame:
-        """Put `rows` in the place of one partition; the files of all others stay as they are."""
-        partition_by = self._tables[name]["partition_by"]
-        kept = [path for path in self._files(name) if f"/{partition_by}={value}/" not in path]
-        return self._write(name, rows, partition_by, kept)
+        """Rewrite a table into one folder, with as many buckets as it needs by now."""
+        self.replace(name, self[name], self._layout(name))
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the next release."""
@@ -160,6 +208,7 @@ class Store:
         """Make all changes visible at once. Fails if another job has published meanwhile."""
         self._write_numbered(RELEASES, self.release_number + 1)
         self.release_number += 1
+        self.has_changes = False
 
     def save_draft(self, job: str) -> None:
         """Record unpublished progress, for `resume_draft` to pick up after a failure."""
@@ -175,38 +224,67 @@ class Store:
         return True
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]
+        self, name: str, rows: DataFrame, layout: Layout, kept: list[str], clustered: bool = False
     ) -> DataFrame:
+        buckets = None
+        if layout.bucket_by:
+            buckets = self._tables[name]["buckets"] if kept else rows.count() // BUCKET_ROWS + 1
+            rows = rows.withColumn(BUCKET, _bucket(layout.bucket_by, buckets))
+            rows = rows.hint("rebalance", BUCKET)
+        elif layout.month_of:
+            rows = rows.withColumn(MONTH, month_label(layout.month_of))
+        if order := [*filter(None, [layout.partition]), *layout.sort_by]:
+            if layout.partition and not (clustered or buckets):
+                # The hash lets the ranges cut through a value that has very many rows.
+                rows = rows.repartitionByRange(*order, F.hash(*rows.columns))
+            rows = rows.sortWithinPartitions(*order)
+
         load = f"load={uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{name}/{load}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.root}/{name}/{load}", partitionBy=layout.partition)
         self._tables[name] = {
             "schema": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes),
-            "partition_by": partition_by,
+            **asdict(layout),
+            "buckets": buckets,
             "paths": [*kept, load],
         }
-        return self._scan(name, [load])
+        self.has_changes = True
+        return self._scan(name, [load]).drop(MONTH, BUCKET)
 
     def _rewrite(
         self, name: str, key: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Pass the rows of the files that hold one of `keys` through `change`; keep other files."""
-        if keys.isEmpty():
-            return
-        located = self[name].select(key, "_metadata.file_path", "_metadata.row_index")
-        files = KeyFilter(keys, key).matching(located).select("file_path").distinct().collect()
-        touched = {_table_path(file) for (file,) in files}
-        rows = change(self._scan(name, sorted(touched))).select(*self[name].columns)
-        if not is_small(keys):
-            # The join has shuffled the rows. Back in order, later changes touch few files again.
-            rows = self._in_order(name, rows, key)
-        kept = [path for path in self._files(name) if path not in touched]
-        self._write(name, rows, self._tables[name]["partition_by"], kept)
-
-    def _in_order(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        partition_by = self._tables[name]["partition_by"]
-        order = [partition_by, key] if partition_by else [key]
-        # The hash lets the ranges cut through a key that has very many rows.
-        return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+    ) -> bool:
+        """Pass the partitions that hold one of `keys` through `change`; say if there were any."""
+        layout, rows, kept = self._layout(name), self.filed(name), []
+        found = self._matching(name, keys, key)
+        touched = _distinct_values(found, F.col(layout.partition) if layout.partition else F.lit(0))
+        if not touched:
+            return False
+        if layout.partition:
+            rows = rows.where(is_one_of(layout.partition, touched))
+            labels = {NULL_PARTITION if value is None else str(value) for value in touched}
+            kept = [own for path in self._paths(name) for own in self._without(name, path, labels)]
+        rows = rows.drop(MONTH, BUCKET)
+        self._write(name, change(rows).select(*rows.columns), layout, kept)
+        return True
+
+    def _without(self, name: str, path: str, labels: set[str]) -> list[str]:
+        """What is left of a load's or a partition's folder without the labelled partitions."""
+        partitions = [path]
+        if "/" not in path:
+            entries = Folder(self.spark, f"{self.root}/{name}/{path}").names()
+            partitions = [f"{path}/{entry}" for entry in entries if "=" in entry]
+        left = [own for own in partitions if unquote(own.rpartition("=")[2]) not in labels]
+        return [path] if left and left == partitions else left
+
+    def _matching(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+        rows, buckets = self.filed(name), self._tables[name].get("buckets")
+        if self._layout(name).bucket_by == key and buckets > 1:
+            rows = rows.where(is_one_of(BUCKET, _distinct_values(keys, _bucket(key, buckets))))
+        return KeyFilter(keys, key).matching(rows)
+
+    def _layout(self, name: str) -> Layout:
+        table = self._tables[name]
+        return Layout(**{field: table[field] for field in asdict(Layout()) if field in table})
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         """Read some paths of a table. Written files never change, so each listing is kept."""
@@ -220,9 +298,6 @@ class Store:
     def _paths(self, name: str) -> list[str]:
         return self._tables[name]["paths"] if name in self else []
 
-    def _files(self, name: str) -> list[str]:
-        return sorted(_table_path(file) for file in self[name].inputFiles())
-
     def _read_last(self, series: str) -> tuple[int, dict[str, Any]]:
         """The last of a series of files numbered from 1, found without listing them all."""
         folder = Folder(self.spark, f"{self.root}/{series}")
@@ -242,7 +317,10 @@ def _numbered(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _table_path(uri: str) -> str:
-    """The path of a data file below its table's folder."""
-    path = unquote(uri)
-    return path[path.rindex("/load=") + 1 :]
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(buckets)).cast("int")
+
+
+def _distinct_values(rows: DataFrame, partition: Column) -> list:
+    """The partitions that some rows belong to. A table has few enough to list them."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]

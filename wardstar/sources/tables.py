@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.files import Folder
 from wardstar.schemas import TABLES
+from wardstar.sources.catalog import current_database
 from wardstar.sources.store import RELEASES, Store
 
 CATALOG_PREFIX = "catalog:"
@@ -50,6 +51,7 @@ def open_tables(spark: SparkSession, location: Location) -> Tables:
       schema;
     * the folder of a published `Store`;
     * `catalog:<database>`, a database of the session's catalog;
+    * `catalog:<prefix>/source` or `/star`, the latest that `catalog_databases_load` completed;
     * a `Tables` or `Store` object.
     """
     if isinstance(location, Tables):
@@ -57,7 +59,8 @@ def open_tables(spark: SparkSession, location: Location) -> Tables:
     if isinstance(location, Store):
         return Tables(location.__getitem__, location.__contains__)
     if location.startswith(CATALOG_PREFIX):
-        database = location.removeprefix(CATALOG_PREFIX)
+        database, _, model = location.removeprefix(CATALOG_PREFIX).partition("/")
+        database = current_database(spark, database, model) if model else database
         return Tables(
             lambda name: spark.table(f"{database}.{name}"),
             lambda name: spark.catalog.tableExists(f"{database}.{name}"),

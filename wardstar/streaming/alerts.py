@@ -12,14 +12,14 @@ from wardstar.functions.clinical import RETURN_DAYS, is_inpatient
 from wardstar.functions.dates import add_days, elapsed_seconds, time_literal
 from wardstar.operators.changes import differences
 from wardstar.operators.intervals import asof_join
-from wardstar.operators.joins import KeyFilter, lookup
+from wardstar.operators.joins import lookup
 from wardstar.operators.sizing import reusable
-from wardstar.sources.store import Store
+from wardstar.scratch import materialize
+from wardstar.sources.store import Layout, Store
 from wardstar.sources.tables import Location, open_tables
 from wardstar.streaming.runner import DEFAULT_DELIVERIES, no_rows, read_inbox, replay, start_stream
-from wardstar.streaming.upserts import UpsertTable
 
-ALERTS = UpsertTable("return_alerts", "return_id")
+ALERTS = "return_alerts"
 TIMES = "encounter_times"
 
 
@@ -30,7 +30,8 @@ def start_return_alerts(
 
     A stay that arrives after its return still raises or corrects the alert, so the times of all
     encounters are kept in a table. A batch looks again only at its own patients, and only at the
-    stretch of time that it can affect. Read the alerts with `ALERTS.read(store)`.
+    stretch of time that it can affect. New alerts are appended, and a corrected one has its
+    bucket rewritten.
     """
 
     def times(encounters: DataFrame) -> DataFrame:
@@ -38,13 +39,13 @@ def start_return_alerts(
         known = encounters.where(F.col("patient_id").isNotNull())
         return known.select("encounter_id", "patient_id", "encounter_date", stay_end)
 
-    if ALERTS.name not in store:
+    if ALERTS not in store:
         nothing = times(no_rows(store.spark, "encounters"))
-        store.replace(ALERTS.name, _alerts(nothing, nothing, days))
+        store.replace(ALERTS, _alerts(nothing, nothing, days), Layout.keyed("return_id"))
         store.publish()
     arriving = times(read_inbox(store.spark, inbox, "encounters"))
     apply = partial(_update_alerts, days=days)
-    return start_stream(ALERTS.name, arriving, store, apply, every=every)
+    return start_stream(ALERTS, arriving, store, apply, every=every)
 
 
 def stream_return_alerts(
@@ -53,7 +54,7 @@ def stream_return_alerts(
     """Replay the source's encounters through the alert stream; return the stored alerts."""
     tables, store = open_tables(spark, source), Store(spark)
     replay(spark, tables, ["encounters"], partial(start_return_alerts, store), deliveries)
-    return ALERTS.read(Store(spark, store.root))
+    return Store(spark, store.root)[ALERTS]
 
 
 def _update_alerts(store: Store, batch: DataFrame, days: int) -> None:
@@ -75,9 +76,9 @@ def _update_alerts(store: Store, batch: DataFrame, days: int) -> None:
 
     returning = nearby.where(may_return)
     alerts = _alerts(returning, nearby.where(may_precede), days)
-    wanted = KeyFilter(returning.select("encounter_id").toDF(ALERTS.key), ALERTS.key)
-    changed = differences(alerts, ALERTS.read(store, wanted), ALERTS.key)
-    ALERTS.upsert(store, changed.drop("outcome"))
+    stored = store.matching(ALERTS, returning.select("encounter_id").toDF("return_id"), "return_id")
+    changed = differences(alerts, stored, "return_id").drop("outcome")
+    store.merge(ALERTS, materialize(changed), "return_id")
 
 
 def _alerts(encounters: DataFrame, stays: DataFrame, days: int) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.clinical import PAID, has_status
 from wardstar.functions.dates import day_of, month_label, month_of
 from wardstar.functions.money import total
-from wardstar.operators.joins import KeyFilter, lookup, union_all
+from wardstar.operators.joins import KeyFilter, lookup, sorted_copy, union_all
 from wardstar.operators.sizing import reusable
 from wardstar.plans.claims import record_claim_changes, superseded_claims, surviving_claims
+from wardstar.scratch import materialize
 from wardstar.session import run_together
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
@@ -34,16 +35,18 @@ def start_claim_revenue(
     """Keep paid revenue per claim month current, starting from the source's billing.
 
     A message takes back what its claim contributed before and adds what it contributes now, so a
-    batch never sums the other claims again. Invalid messages are quarantined.
+    batch never sums the other claims again. Invalid messages are quarantined. A stream that keeps
+    running sorts billing once, so that a batch reads only the row groups of its own claims.
     """
+    billing = source["billing"] if every is None else sorted_copy(source["billing"], "billing_id")
     if REVENUE not in store:
-        store.replace(REVENUE, _added_up(_paid_by_month(source["billing"], sign=1)))
+        store.replace(REVENUE, _added_up(_paid_by_month(billing, sign=1)))
         store.publish()
 
     def apply(current: Store, feed: DataFrame) -> None:
         earlier_log = current.get(REVENUE_LOG)
         changes = record_claim_changes(current, feed, REVENUE_LOG)
-        superseded = superseded_claims(source["billing"], earlier_log, changes)
+        superseded = superseded_claims(billing, earlier_log, changes)
         taken_back = _paid_by_month(superseded, sign=-1)
         added = _paid_by_month(surviving_claims(changes), sign=1)
         current.replace(REVENUE, _added_up(current[REVENUE], taken_back, added))
@@ -59,7 +62,8 @@ def start_claim_encounter_match(
 
     Either side may be arbitrarily late, so a stream-stream join would hold every row in its state
     for good, and all claims of one encounter in one task. Here encounters' dates are kept in a
-    table, and claims wait in another only until their encounter is known.
+    table, and claims wait in another only until their encounter is known. A batch looks at a
+    waiting claim only if it brings that encounter.
     """
 
     def both_sides(claims: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -122,14 +126,15 @@ def _added_up(*parts: DataFrame) -> DataFrame:
 def _match_claims(store: Store, batch: DataFrame, days: int) -> None:
     is_claim = F.col("billing_id").isNotNull()
     encounters = batch.where(~is_claim).select("encounter_id", "provider_id", "start")
-    store.append_missing(STARTS, encounters.distinct(), "encounter_id")
+    arrived = store.append_missing(STARTS, encounters.distinct(), "encounter_id")
 
     claims = batch.where(is_claim).drop("provider_id", "start")
     if WAITING in store:
-        claims = claims.unionByName(store[WAITING])
+        claims = reusable(claims.unionByName(store.matching(WAITING, arrived, "encounter_id")))
     known = KeyFilter(claims, "encounter_id").candidates(store[STARTS])
     known = known.withColumn("is_known", F.lit(True))
-    joined = reusable(lookup(claims.distinct(), known, "encounter_id", "left", sample_from=claims))
+    joined = lookup(claims.distinct(), known, "encounter_id", "left", sample_from=claims)
+    joined = materialize(joined)
 
     delay = F.datediff("claim_date", "start")
     matches = joined.where(delay.between(0, days)).select(
@@ -139,5 +144,5 @@ def _match_claims(store: Store, batch: DataFrame, days: int) -> None:
     run_together(
         store.spark,
         lambda: store.append_missing(MATCHES, matches, "billing_id"),
-        lambda: store.replace(WAITING, waiting),
+        lambda: store.merge(WAITING, waiting, "encounter_id", keys=arrived),
     )

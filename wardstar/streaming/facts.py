@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
-from wardstar.plans.dimensions import CALENDAR, DIMENSIONS, extend_dimensions
-from wardstar.plans.facts import FACT, FACT_DIMENSIONS, REJECTS, append_facts, rejected_encounters
+from wardstar.operators.joins import sorted_copy
+from wardstar.plans.dimensions import DIMENSIONS, extend_dimensions
+from wardstar.plans.facts import (
+    CHILDREN,
+    FACT,
+    FACT_DIMENSIONS,
+    REJECTS,
+    append_facts,
+    rejected_encounters,
+)
 from wardstar.plans.incremental import add_encounters
 from wardstar.plans.star import open_star
 from wardstar.session import run_together
@@ -31,7 +39,11 @@ def start_fact_append(
 
     The source supplies all other tables, as they are when the stream starts. New encounter types
     join their dimension, and the calendar and bridges are kept up too if the warehouse has them.
+    A stream that keeps running sorts claims and codes by encounter once, so that a batch reads only
+    the row groups of its own encounters.
     """
+    if every is not None:
+        source = source.replacing(**{n: sorted_copy(source[n], "encounter_id") for n in CHILDREN})
     static = source.replacing(encounters=no_rows(warehouse.spark, "encounters"))
     held = [name for name in DIMENSIONS if name in FACT_DIMENSIONS or name in warehouse]
     if extend_dimensions(warehouse, static, held, load_date):
@@ -41,11 +53,11 @@ def start_fact_append(
         warehouse.publish()
 
     def apply(store: Store, batch: DataFrame) -> None:
-        encounters, derived = batch.distinct(), [CALENDAR, "dim_encounter_type"]
+        encounters = batch.distinct()
         known = source.replacing(encounters=encounters, patients=store["dim_patient"])
         run_together(
             store.spark,
-            lambda: add_encounters(store, source, encounters, derived, load_date),
+            lambda: add_encounters(store, source, encounters, load_date),
             lambda: store.append_missing(REJECTS, rejected_encounters(known), "encounter_id"),
         )
 

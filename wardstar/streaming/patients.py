@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.operators.changes import latest
 from wardstar.plans.patients import ATTRIBUTES, CHANGE_ORDER, patient_states, usable_updates
-from wardstar.sources.store import Store
+from wardstar.sources.store import Layout, Store
 from wardstar.sources.tables import Location, Tables, open_tables
 from wardstar.streaming.runner import DEFAULT_DELIVERIES, no_rows, read_inbox, replay, start_stream
-from wardstar.streaming.upserts import UpsertTable
 
-PATIENTS = UpsertTable("current_patients", "patient_id")
+PATIENTS = "current_patients"
 
 
 def start_patient_upsert(
@@ -24,15 +23,16 @@ def start_patient_upsert(
     """Upsert arriving patient updates into a table that starts from the source's registrations.
 
     Spark's state keeps each updated patient's latest change, so an older one that arrives later
-    never overwrites it. Read the table with `PATIENTS.read(store)`.
+    never overwrites it. A batch rewrites only the buckets of its own patients.
     """
-    if PATIENTS.name not in store:
+    if PATIENTS not in store:
         no_updates = no_rows(store.spark, "patient_updates")
-        store.replace(PATIENTS.name, patient_states(source["patients"], no_updates))
+        registered = patient_states(source["patients"], no_updates)
+        store.replace(PATIENTS, registered, Layout.keyed("patient_id"))
         store.publish()
     updates = usable_updates(read_inbox(store.spark, inbox, "patient_updates"))
     winners = latest(updates, ["patient_id"], CHANGE_ORDER)
-    return start_stream(PATIENTS.name, winners, store, PATIENTS.upsert, every=every)
+    return start_stream(PATIENTS, winners, store, _upsert, every=every)
 
 
 def stream_patient_upsert(
@@ -43,4 +43,8 @@ def stream_patient_upsert(
     start = partial(start_patient_upsert, store, tables)
     replay(spark, tables, ["patient_updates"], start, deliveries)
     last_change = F.col("changed_at").alias("last_changed_at")
-    return PATIENTS.read(Store(spark, store.root)).select("patient_id", *ATTRIBUTES, last_change)
+    return Store(spark, store.root)[PATIENTS].select("patient_id", *ATTRIBUTES, last_change)
+
+
+def _upsert(store: Store, winners: DataFrame) -> None:
+    store.merge(PATIENTS, winners, "patient_id")
