@@ -31,18 +31,22 @@ DEFINITIONS = {
 }
 
 
+def defined_spans(text):
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in DEFINITIONS.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
+
+
 def test_the_base_kinds_are_the_leftmost_matches_of_their_patterns():
     parts = [*"@@....--  ++()aé7٣🙂:", "b.c", "0", "00255", "256", "1.2.", "4111"]
     parts.append("4111111111111111")
     draw, scanner, kinds_seen = random.Random(0), Scanner(), set()
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(25)))
-        expected = [
-            (kind, *match.span())
-            for kind, (pattern, is_valid) in DEFINITIONS.items()
-            for match in re.finditer(pattern, text)
-            if is_valid(match[0])
-        ]
+        expected = defined_spans(text)
         assert [span for span in scanner.spans(text) if span[0] in DEFINITIONS] == expected, text
         kinds_seen.update(kind for kind, *_ in expected)
     assert kinds_seen == set(DEFINITIONS)
