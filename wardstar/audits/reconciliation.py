@@ -16,11 +16,7 @@ from wardstar.plans.extracts import later_extract
 from wardstar.plans.facts import NATURAL_COLUMNS, replace_facts
 from wardstar.plans.nightly import with_applied_feeds
 from wardstar.plans.star import DerivedStar, Star, open_star
-from wardstar.reports.shared import (
-    claims_with_specialty,
-    source_stays_and_returns,
-    star_stays_and_returns,
-)
+from wardstar.reports.shared import Readmissions, claims_with_specialty
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Location, Tables, open_tables
 
@@ -78,17 +74,17 @@ def reconcile_readmissions(
 
     They differ because the star compares dates rather than times and lacks rejected encounters.
     """
-    stays, source_returns = source_stays_and_returns(open_tables(spark, source), days)
-    _, star_returns = star_stays_and_returns(open_star(spark, warehouse or source), days)
+    in_source = Readmissions.in_source(open_tables(spark, source), days)
+    in_star = Readmissions.in_star(open_star(spark, warehouse or source), days)
     # Each side lists a return once, so the sum of its marks tells which sides found it.
     marks = {"in_both": 3, "source_only": 1, "star_only": 2}
     returns = union_all(
-        rows.select("specialty_name", "encounter_id", F.lit(marks[side]).alias("mark"))
-        for side, rows in (("source_only", source_returns), ("star_only", star_returns))
+        side.named(side.returns).select("specialty_name", "encounter_id", F.lit(mark).alias("mark"))
+        for side, mark in ((in_source, marks["source_only"]), (in_star, marks["star_only"]))
     )
     found = returns.groupBy("specialty_name", "encounter_id").agg(F.sum("mark").alias("mark"))
     return (
-        union_all([found, stays.select("specialty_name")])
+        union_all([found, in_source.named(in_source.stays).select("specialty_name")])
         .groupBy("specialty_name")
         .agg(*(F.count_if(F.col("mark") == mark).alias(name) for name, mark in marks.items()))
     )

@@ -37,6 +37,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def gathered(totals: DataFrame) -> DataFrame:
+    """Bring totals that the calendar and the fixed lists bound into one task.
+
+    They can then be regrouped and sorted with no further shuffle, and no sampling pass.
+    """
+    return totals.coalesce(1) if is_small(totals) else totals.repartition(1)
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a whole table is cut at most."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

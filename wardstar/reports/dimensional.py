@@ -13,8 +13,10 @@ from wardstar.functions.clinical import RETURN_DAYS
 from wardstar.functions.dates import month_name, month_of
 from wardstar.functions.money import total
 from wardstar.operators.baskets import code_counts, code_pair_counts
+from wardstar.operators.joins import lookup
+from wardstar.operators.sizing import gathered
 from wardstar.plans.star import open_star
-from wardstar.reports.shared import readmission_rates, star_stays_and_returns
+from wardstar.reports.shared import Readmissions
 from wardstar.sources.tables import Location
 
 LABELS = ("specialty_name", "encounter_type_name")
@@ -24,7 +26,7 @@ def star_monthly_encounters(spark: SparkSession, star: Location) -> DataFrame:
     """Count facts and distinct patients by month, specialty and type, from the fact's own date."""
     facts = open_star(spark, star).facts("encounter_date", "patient_key", *LABELS)
     return (
-        _volume(facts.withColumn("month", month_of("encounter_date")), "month")
+        gathered(_volume(facts.withColumn("month", month_of("encounter_date")), "month"))
         .orderBy("month", *LABELS)
         .select(month_name("month").alias("month_name"), "*")
         .drop("month")
@@ -54,16 +56,22 @@ def star_readmission_rate(
     The fact holds dates, so a return on the day of discharge does not count, while one late on
     the last day does. `reconcile_readmissions` measures the difference from the source's report.
     """
-    return readmission_rates(*star_stays_and_returns(open_star(spark, star), days))
+    return Readmissions.in_star(open_star(spark, star), days).rates()
 
 
 def star_revenue(spark: SparkSession, star: Location) -> DataFrame:
     """Report cash-basis revenue by specialty, each fact in the month of its latest paid claim."""
-    facts = open_star(spark, star).facts("claim_date", "specialty_name", "total_allowed_amount")
+    model = open_star(spark, star)
+    by_key = (
+        model.facts("claim_date", "specialty_key", "total_allowed_amount")
+        .where(F.col("claim_date").isNotNull())
+        .groupBy(month_of("claim_date").alias("month"), "specialty_key")
+        .agg(F.sum("total_allowed_amount").alias("revenue"))
+    )
     return (
-        facts.where(F.col("claim_date").isNotNull())
-        .groupBy(month_of("claim_date").alias("month"), "specialty_name")
-        .agg(total("total_allowed_amount").alias("total_revenue"))
+        lookup(gathered(by_key), model.dimension("dim_specialty"), "specialty_key")
+        .groupBy("month", "specialty_name")
+        .agg(total("revenue").alias("total_revenue"))
         .orderBy("month", F.desc("total_revenue"), "specialty_name")
         .select(month_name("month").alias("month_name"), "specialty_name", "total_revenue")
     )

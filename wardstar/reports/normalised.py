@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import RETURN_DAYS
 from wardstar.functions.dates import month_label, month_of
 from wardstar.operators.baskets import code_counts, code_pair_counts
+from wardstar.operators.sizing import gathered
 from wardstar.reports.shared import (
+    Readmissions,
     claims_with_specialty,
     encounter_codes,
     of_known_encounters,
-    readmission_rates,
-    source_stays_and_returns,
     with_specialty,
 )
 from wardstar.sources.tables import Location, open_tables
@@ -29,6 +29,7 @@ def source_monthly_encounters(spark: SparkSession, source: Location) -> DataFram
             F.count("*").alias("total_encounters"),
             F.count_distinct("patient_id").alias("unique_patients"),
         )
+        .transform(gathered)
         .orderBy("month", F.desc("specialty_name"), "encounter_type")
         .withColumn("month", month_label("month"))
     )
@@ -53,7 +54,7 @@ def source_readmission_rate(
 
     A return is an encounter of any type. It counts once for each specialty whose stay it follows.
     """
-    return readmission_rates(*source_stays_and_returns(open_tables(spark, source), days))
+    return Readmissions.in_source(open_tables(spark, source), days).rates()
 
 
 def source_revenue(spark: SparkSession, source: Location) -> DataFrame:
@@ -62,6 +63,7 @@ def source_revenue(spark: SparkSession, source: Location) -> DataFrame:
         claims_with_specialty(open_tables(spark, source), paid_only=True)
         .groupBy(month_of("claim_date").alias("month"), "specialty_name")
         .agg(F.sum("allowed_amount").alias("total_revenue"))
+        .transform(gathered)
         .orderBy("month", F.desc("total_revenue"), "specialty_name")
         .withColumn("month", month_label("month"))
     )

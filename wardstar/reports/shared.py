@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import PAID, has_status, is_inpatient
 from wardstar.functions.money import percentage
 from wardstar.operators.intervals import events_in_windows
-from wardstar.operators.joins import lookup, union_all
+from wardstar.operators.joins import lookup
+from wardstar.operators.sizing import gathered
 from wardstar.plans.star import Star
 from wardstar.sources.tables import Tables
 
@@ -45,46 +46,62 @@ def of_known_encounters(rows: DataFrame, source: Tables) -> DataFrame:
     return rows.join(source["encounters"].select("encounter_id"), "encounter_id", "left_semi")
 
 
-def source_stays_and_returns(source: Tables, days: int) -> tuple[DataFrame, DataFrame]:
-    """Inpatient stays, and the encounters that follow one, once per specialty; by full times."""
-    encounters = source["encounters"]
-    stays = with_specialty(encounters.where(is_inpatient()), source)
-    return stays, _returns(encounters, stays, "patient_id", days)
-
-
-def star_stays_and_returns(star: Star, days: int) -> tuple[DataFrame, DataFrame]:
-    """Inpatient facts, and the facts that follow one, once per specialty; by whole dates."""
-    of_stays = ["is_inpatient_flag", "discharge_date", "specialty_key"]
-    facts = star.reusable(star.facts("encounter_id", "patient_key", "encounter_date", *of_stays))
-    stays = facts.where(F.col("is_inpatient_flag") == 1)
-    stays = lookup(stays, star.dimension("dim_specialty"), "specialty_key")
-    return stays, _returns(facts, stays, "patient_key", days)
-
-
-def readmission_rates(stays: DataFrame, returns: DataFrame) -> DataFrame:
-    """Stays and returns per specialty, highest rate first. The rate can pass 100."""
-    marked = union_all(
-        rows.select("specialty_name", F.lit(is_stay).alias("is_stay"))
-        for rows, is_stay in ((stays, True), (returns, False))
-    )
-    return (
-        marked.groupBy("specialty_name")
-        .agg(
-            F.count_if("is_stay").alias("index_admissions"),
-            F.count_if(~F.col("is_stay")).alias("readmissions"),
+class Readmissions:
+    """Inpatient `stays`, and the encounters that are `returns` after one, once per specialty name.
+
+    Both have the specialty's number as `specialty`, and get its name only once they are counted.
+    Specialties of one name share a number in the returns, so that a return counts once for them.
+    """
+
+    def __init__(
+        self, encounters: DataFrame, stays: DataFrame, names: DataFrame, patient: str, days: int
+    ):
+        self.stays, self.names = stays, names.toDF("specialty", "specialty_name")
+        # The list of specialties does not grow, so one task can number it without a shuffle.
+        first_of_name = F.min("specialty").over(Window.partitionBy("specialty_name"))
+        merged = self.names.coalesce(1).select("specialty", first_of_name.alias("first_of_name"))
+        self.returns = events_in_windows(
+            encounters.select("encounter_id", patient, "encounter_date"),
+            lookup(stays, merged, "specialty"),
+            key=patient,
+            event_time="encounter_date",
+            window_time="discharge_date",
+            days=days,
+            label="first_of_name",
+        ).withColumnRenamed("first_of_name", "specialty")
+
+    @classmethod
+    def in_source(cls, source: Tables, days: int) -> Readmissions:
+        """By full times."""
+        encounters = source["encounters"]
+        providers = source["providers"].selectExpr("provider_id", "specialty_id AS specialty")
+        stays = lookup(encounters.where(is_inpatient()), providers, "provider_id")
+        names = source["specialties"].select("specialty_id", "specialty_name")
+        return cls(encounters, stays, names, "patient_id", days)
+
+    @classmethod
+    def in_star(cls, star: Star, days: int) -> Readmissions:
+        """By whole dates."""
+        of_stays = ["is_inpatient_flag", "discharge_date", "specialty_key"]
+        facts = star.facts("encounter_id", "patient_key", "encounter_date", *of_stays)
+        facts = star.reusable(facts).withColumnRenamed("specialty_key", "specialty")
+        names = star.dimension("dim_specialty").select("specialty_key", "specialty_name")
+        return cls(facts, facts.where("is_inpatient_flag = 1"), names, "patient_key", days)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add `specialty_name`; drop the rows whose specialty is gone."""
+        return lookup(rows, self.names, "specialty")
+
+    def rates(self) -> DataFrame:
+        """Stays and returns per specialty, highest rate first. The rate can pass 100."""
+        marked = self.stays.selectExpr("specialty", "1 AS stays", "0 AS returns").union(
+            self.returns.selectExpr("specialty", "0", "1")
+        )
+        counted = marked.groupBy("specialty").agg(*(F.sum(c).alias(c) for c in marked.columns[1:]))
+        return (
+            self.named(gathered(counted))
+            .groupBy("specialty_name")
+            .agg(F.sum("stays").alias("index_admissions"), F.sum("returns").alias("readmissions"))
+            .withColumn("readmission_rate", percentage("readmissions", "index_admissions"))
+            .orderBy(F.desc("readmission_rate"), "specialty_name")
         )
-        .withColumn("readmission_rate", percentage("readmissions", "index_admissions"))
-        .orderBy(F.desc("readmission_rate"), "specialty_name")
-    )
-
-
-def _returns(encounters: DataFrame, stays: DataFrame, patient: str, days: int) -> DataFrame:
-    return events_in_windows(
-        encounters.select("encounter_id", patient, "encounter_date"),
-        stays,
-        key=patient,
-        event_time="encounter_date",
-        window_time="discharge_date",
-        days=days,
-        label="specialty_name",
-    )
