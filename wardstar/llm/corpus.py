@@ -22,6 +22,11 @@ def texts_of(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     )
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that one plan serves at every size."""
+    return rows.hint("merge")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

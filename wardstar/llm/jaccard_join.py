@@ -3,9 +3,10 @@
 After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018):
 
 1. Documents with equal shingle sets become one set with a number of copies.
-2. A run starts with all sets in one bucket. A bucket samples 1 / threshold of the sets' MinHash
-   tokens, and for each of them splits into the sets that share it. Small buckets are brute-forced
-   on sketches, and large ones split again. Runs are repeated until the target recall.
+2. A run starts with all sets in one bucket. A bucket samples MinHash tokens and splits into the
+   sets that share them, so many times over that a similar pair stays together once on average.
+   Small buckets are brute-forced on sketches, and large ones split again. Runs are repeated until
+   the target recall.
 3. The candidates fall into connected groups, in which every similarity is then computed exactly.
 
 No pairs are ever written out: tasks return spanning links and counts. The exact step takes time in
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays, shingles
-from wardstar.llm.corpus import shuffle_partitions, texts_of, without_working_files
+from wardstar.llm.corpus import never_broadcast, shuffle_partitions, texts_of, without_working_files
 from wardstar.llm.shingles import SIGNATURE_LENGTH
 from wardstar.operators.graphs import connected_components
 from wardstar.operators.joins import lookup, union_all
@@ -36,8 +37,9 @@ from wardstar.scratch import materialize
 SIGNED = "doc_id long, variant long, digest binary, size int, signature array<int>"
 BLOCK_BYTES = 4 * arrays.MEGABYTE
 
-# After the first split, one shuffle takes a large bucket this many levels down.
-LEVELS_PER_PASS = 3
+# The first split goes by one token. Each later one costs a shuffle too, so goes by several at once.
+LATER_SPLIT_TOKENS = 3
+PLANNED_SPLITS = 3
 # The share of the allowed misses that may come from comparing sketches.
 SKETCH_MISS_SHARE = 0.001
 
@@ -57,7 +59,7 @@ class ChosenPaths:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.995
+    recall: float = 0.999
     bucket_limit: int = 128
     seed: int = 0
 
@@ -73,13 +75,13 @@ class ChosenPaths:
         allowed = (1 - self.recall) * SKETCH_MISS_SHARE
         return sum(missed <= allowed for missed in accumulate(self._agreement_chances()))
 
-    def runs_for(self, depth: int) -> int:
-        """The runs that reach the recall if buckets are split `depth` times."""
+    def runs_for(self, splits: int) -> int:
+        """The runs that reach the recall if buckets are split so many times."""
         shared = np.arange(SIGNATURE_LENGTH + 1) / SIGNATURE_LENGTH
-        branches, one_more = divmod(1 / self.threshold, 1)
         lost = np.zeros_like(shared)
-        for _ in range(depth):
-            branch_lost = 1 - shared * (1 - lost)
+        for tokens in [LATER_SPLIT_TOKENS] * (splits - 1) + [1]:
+            branches, one_more = divmod(self.threshold**-tokens, 1)
+            branch_lost = 1 - shared**tokens * (1 - lost)
             lost = branch_lost**branches * (1 - one_more + one_more * branch_lost)
         lost[: self.min_agreement] = 1
         chances = self._agreement_chances()
@@ -114,16 +116,17 @@ def jaccard_join(
 
 
 def _join(texts: DataFrame, settings: ChosenPaths) -> DataFrame:
-    signed = texts.mapInArrow(partial(_sign, settings.shingle_words), SIGNED)
-    signed = materialize(_one_variant(signed))
+    signed = materialize(texts.mapInArrow(partial(_sign, settings.shingle_words), SIGNED))
+    documents = _one_variant(signed.drop("signature"))
     sets = materialize(
-        signed.groupBy("digest", "size").agg(
+        documents.groupBy("digest", "size").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )
     )
-    signatures = materialize(signed.join(sets, "doc_id", "left_semi").select("doc_id", "signature"))
+    signatures = signed.join(never_broadcast(sets), ["doc_id", "digest"], "left_semi")
+    signatures = signatures.dropDuplicates(["doc_id", "digest"]).select("doc_id", "signature")
 
-    groups = connected_components(_candidate_links(signatures, settings))
+    groups = connected_components(_candidate_links(materialize(signatures), settings))
     verdicts = materialize(_compare_exactly(groups, sets, texts, settings))
     classes = connected_components(verdicts.select("doc_id", "linked_id"))
     links = verdicts.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -136,7 +139,7 @@ def _join(texts: DataFrame, settings: ChosenPaths) -> DataFrame:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return lookup(signed.select("doc_id", "digest"), outcomes, "digest").drop("digest")
+    return lookup(documents.select("doc_id", "digest"), outcomes, "digest").drop("digest")
 
 
 def _one_variant(rows: DataFrame) -> DataFrame:
@@ -161,11 +164,11 @@ def _sign(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _candidate_links(signatures: DataFrame, settings: ChosenPaths) -> DataFrame:
     """Links that span all pairs which may be similar. Deeper runs than planned call for more."""
-    leaves, done, depth = [], 0, 1 + 2 * LEVELS_PER_PASS
-    while done < (needed := settings.runs_for(depth)):
+    leaves, done, splits = [], 0, PLANNED_SPLITS
+    while done < (needed := settings.runs_for(splits)):
         found, reached = _split_into_leaves(signatures, range(done, needed), settings)
         leaves.append(found)
-        done, depth = needed, max(depth, reached)
+        done, splits = needed, max(splits, reached)
 
     is_small = F.col("members") <= settings.bucket_limit
     sketches = signatures.mapInArrow(_sketch, "doc_id long, sketch binary")
@@ -183,18 +186,16 @@ def _candidate_links(signatures: DataFrame, settings: ChosenPaths) -> DataFrame:
 def _split_into_leaves(
     signatures: DataFrame, runs: range, settings: ChosenPaths
 ) -> tuple[DataFrame, int]:
-    """The members of the buckets in which some runs end, and the greatest depth of those.
+    """The members of the buckets in which some runs end, and the most splits that it took.
 
     A bucket is a leaf if it is small, or if it is dense: its sets stayed together as similar ones
-    would. Any other bucket shrinks by a constant factor, so the passes are logarithmically many.
+    would. Any other bucket shrinks by a constant factor, so the splits are logarithmically many.
     """
     nodes = signatures.select("*", F.explode(F.lit(list(runs))).alias("path"))
     nodes = nodes.withColumn("dense_from", F.lit(math.inf))
-    leaves, depth, levels = [], 0, 1
+    leaves = []
     while True:
-        for _ in range(levels):
-            nodes = _descend(nodes, settings)
-        nodes, depth, levels = nodes.drop("signature"), depth + levels, LEVELS_PER_PASS
+        nodes = materialize(_split(nodes, LATER_SPLIT_TOKENS if leaves else 1, settings))
         buckets = materialize(
             nodes.groupBy("path")
             .agg(F.count("*").alias("members"), F.min("doc_id").alias("first_id"))
@@ -205,20 +206,20 @@ def _split_into_leaves(
         is_leaf = (members <= settings.bucket_limit) | (members >= F.col("dense_from"))
         leaves.append(placed.where(is_leaf))
         if placed.where(~is_leaf).isEmpty():
-            return union_all(leaves), depth
-        dense_from = (members * settings.threshold**levels).alias("dense_from")
-        nodes = placed.where(~is_leaf).select("doc_id", "path", dense_from)
-        nodes = nodes.join(signatures, "doc_id")
+            return union_all(leaves), len(leaves)
+        dense_from = (members * settings.threshold**LATER_SPLIT_TOKENS).alias("dense_from")
+        unfinished = placed.where(~is_leaf).select("doc_id", "path", dense_from)
+        nodes = signatures.join(never_broadcast(unfinished), "doc_id")
 
 
-def _descend(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
-    """Move each set to the children of its bucket: one for each token that the bucket samples."""
+def _split(nodes: DataFrame, tokens: int, settings: ChosenPaths) -> DataFrame:
+    """Move each set to one child on each branch of its bucket, by the tokens sampled there."""
     draw = F.xxhash64(F.lit(settings.seed), "path")
-    branches = F.floor(1 / settings.threshold + F.pmod(draw, F.lit(2**32)) / 2**32)
+    branches = F.floor(settings.threshold**-tokens + F.pmod(draw, F.lit(2**32)) / 2**32)
     nodes = nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-    position = F.pmod(F.xxhash64(draw, "branch"), F.lit(SIGNATURE_LENGTH)).cast("int")
-    child = F.xxhash64(draw, "branch", F.get("signature", position))
-    return nodes.withColumn("path", child).drop("branch")
+    picks = (F.xxhash64(draw, "branch", F.lit(number)) for number in range(tokens))
+    sampled = (F.get("signature", F.pmod(pick, SIGNATURE_LENGTH).cast("int")) for pick in picks)
+    return nodes.select("doc_id", F.xxhash64(draw, "branch", *sampled).alias("path"), "dense_from")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +266,7 @@ def _compare_exactly(
     members = materialize(lookup(members, members.groupBy("group").agg(blocks), "group"))
 
     tiles = (
-        _one_variant(texts.join(members, "doc_id"))
+        _one_variant(texts.join(never_broadcast(members), "doc_id"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
