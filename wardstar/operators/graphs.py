@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.columns import zero_if_null
 from wardstar.operators.joins import Salting, lookup, union_all
-from wardstar.operators.sizing import is_small
+from wardstar.operators.sizing import is_small, reusable
 from wardstar.scratch import checkpoint, materialize
 
 
@@ -21,14 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_downward(edges))
     while not _are_stars(links):
         # Large star: a node's larger neighbours move to the smallest node that it knows.
+        # Joined as a stored table, the smallest neighbours let Spark split a star's hot centre.
         smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-        moved = lookup(links, smallest, "low", "left")
+        moved = lookup(links, reusable(smallest), "low", "left")
         links = materialize(_downward(moved.select("high", F.coalesce("smallest", "low"))))
 
         # Small star: a node and its smaller neighbours move to the smallest of them.
         smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
         mover = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-        links = materialize(_downward(lookup(links, smallest, "high").select(mover, "smallest")))
+        moved = lookup(links, smallest, "high")
+        links = materialize(_downward(moved.select(mover, "smallest")))
     return links.toDF("node", "component")
 
 
