@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, edited, odd_documents, prose
-from wardstar.llm import jaccard_join as module
+from wardstar.llm import similarity_tiles
 from wardstar.llm.jaccard_join import ChosenPaths, jaccard_join
 
 
@@ -54,11 +54,21 @@ def test_large_groups_and_a_shared_passage_are_split_into_tiles_and_levels(spark
     texts = [edited(prose(1, 120), n, 1 + n % 3) for n in range(200)] + [prose(1, 120)] * 150
     texts += [f"{prose(2, 60)} {prose(n // 2, 70)} {n}" for n in range(300, 500)]
     rows = numbered(texts)
-    with patch.multiple(module, BLOCK_SETS=24):
+    with patch.multiple(similarity_tiles, BLOCK_SETS=24):
         found = jaccard_join(documents_of(spark, rows), ChosenPaths(bucket_limit=6))
     assert_same_rows(found, brute_force(rows))
 
 
+def test_classes_alone_are_the_same_with_outliers_and_chains_in_large_groups(spark):
+    texts = [edited(prose(1, 120), n, 1 + n % 4) for n in range(150)]
+    chain = prose(2, 500).split()
+    texts += [" ".join(chain[start : start + 104]) for start in range(0, 390, 10) if start != 200]
+    rows = numbered(texts + [prose(3, 100), prose(3, 99), prose(4, 100)])
+    with patch.multiple(similarity_tiles, BLOCK_SETS=16):
+        found = jaccard_join(documents_of(spark, rows), count_links=False)
+    assert_same_rows(found, [row[:2] for row in brute_force(rows)])
+
+
 def test_another_threshold_and_shingle_length(spark):
     rows = numbered([edited(prose(n % 20, 60), n, n % 12) for n in range(120)])
     found = jaccard_join(documents_of(spark, rows), ChosenPaths(threshold=0.5, shingle_words=2))

@@ -7,10 +7,9 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
    sets that share them, so many times over that a similar pair stays together once on average.
    Small buckets are brute-forced on sketches, and large ones split again. Runs are repeated until
    the target recall.
-3. The candidates fall into connected groups, in which every similarity is then computed exactly.
+3. The candidates fall into connected groups, in which `similarity_tiles` checks them exactly.
 
-No pairs are ever written out: tasks return spanning links and counts. The exact step takes time in
-the square of a group's number of different sets. It is spread over tiles of bounded size.
+No pairs are ever written out: tasks return spanning links and counts.
 """
 
 from __future__ import annotations
@@ -28,14 +27,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays, shingles
-from wardstar.llm.corpus import never_broadcast, shuffle_partitions, texts_of, without_working_files
+from wardstar.llm.corpus import never_broadcast, texts_of, without_working_files
 from wardstar.llm.shingles import SIGNATURE_LENGTH
+from wardstar.llm.similarity_tiles import all_links, spanning_links
 from wardstar.operators.graphs import connected_components
 from wardstar.operators.joins import lookup, union_all
 from wardstar.scratch import materialize
 
 SIGNED = "doc_id long, variant long, digest binary, size int, signature array<int>"
 BLOCK_BYTES = 4 * arrays.MEGABYTE
+BUCKETS_AT_ONCE = 1024
 
 # The first split goes by one token. Each later one costs a shuffle too, so goes by several at once.
 LATER_SPLIT_TOKENS = 3
@@ -43,11 +44,6 @@ PLANNED_SPLITS = 3
 # The share of the allowed misses that may come from comparing sketches.
 SKETCH_MISS_SHARE = 0.001
 
-# A tile compares two blocks of a group. These bound a block, and say when it is worth splitting.
-BLOCK_SETS = 1024
-BLOCK_SHINGLES = 1 << 19
-MIN_BLOCK_SETS = 128
-
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -97,6 +93,7 @@ def jaccard_join(
     documents: DataFrame,
     settings: ChosenPaths = ChosenPaths(),
     *,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -104,7 +101,8 @@ def jaccard_join(
 
     Two documents are linked if their shingle sets (see `shingle_sets`) are at least as similar as
     the threshold. `n_links` counts all linked documents, exact copies included. `class_id` is the
-    smallest id that a chain of links reaches. No link is false.
+    smallest id that a chain of links reaches. No link is false. Counting links takes time in the
+    square of a class's different texts; without `count_links`, the same classes come much cheaper.
 
     A null text is empty, and texts without words are copies of each other. Rows without an id are
     left out. Rows that share an id are one document, whose text is the one with the smallest hash.
@@ -112,10 +110,10 @@ def jaccard_join(
     """
     texts = texts_of(documents, id_column, text_column).where(F.col("doc_id").isNotNull())
     texts = texts.withColumn("variant", F.xxhash64("text"))
-    return without_working_files(texts.sparkSession, lambda: _join(texts, settings))
+    return without_working_files(texts.sparkSession, lambda: _join(texts, settings, count_links))
 
 
-def _join(texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+def _join(texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
     signed = materialize(texts.mapInArrow(partial(_sign, settings.shingle_words), SIGNED))
     documents = _one_variant(signed.drop("signature"))
     sets = materialize(
@@ -127,18 +125,20 @@ def _join(texts: DataFrame, settings: ChosenPaths) -> DataFrame:
     signatures = signatures.dropDuplicates(["doc_id", "digest"]).select("doc_id", "signature")
 
     groups = connected_components(_candidate_links(materialize(signatures), settings))
-    verdicts = materialize(_compare_exactly(groups, sets, texts, settings))
-    classes = connected_components(verdicts.select("doc_id", "linked_id"))
-    links = verdicts.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    outcomes = (
-        sets.join(links, "doc_id", "left")
-        .join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
-        .select(
-            "digest",
-            F.coalesce("class_id", "doc_id").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    smallest = groups.select("component", "component").distinct()
+    members = groups.union(smallest).toDF("doc_id", "group").join(sets.drop("digest"), "doc_id")
+    members = materialize(_one_variant(texts.join(never_broadcast(members), "doc_id")))
+
+    compare = all_links if count_links else spanning_links
+    links = compare(members, settings.shingle_words, settings.threshold)
+    classes = connected_components(links.select("doc_id", "linked_id")).toDF("doc_id", "class_id")
+    outcomes = sets.join(classes, "doc_id", "left")
+    shown = ["digest", F.coalesce("class_id", "doc_id").alias("class_id")]
+    if count_links:
+        totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        outcomes = outcomes.join(totals, "doc_id", "left")
+        shown.append((F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    outcomes = outcomes.select(*shown)
     return lookup(documents.select("doc_id", "digest"), outcomes, "digest").drop("digest")
 
 
@@ -233,8 +233,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _brute_force(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sketches within small buckets: each with the next, the one after, and so on."""
     for batch in batches:
-        for first in range(0, batch.num_rows, BLOCK_SETS):
-            buckets = batch["members"].slice(first, BLOCK_SETS)
+        for first in range(0, batch.num_rows, BUCKETS_AT_ONCE):
+            buckets = batch["members"].slice(first, BUCKETS_AT_ONCE)
             ids, sketches = buckets.flatten().flatten()
             sketches = arrays.flat_bytes(sketches)[0].reshape(-1, SIGNATURE_LENGTH)
             offsets = arrays.offsets_of(buckets.value_lengths().to_numpy())
@@ -247,54 +247,3 @@ def _brute_force(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Itera
                 right.append(left[-1] + distance)
             linked = shingles.smallest_linked(ids.to_numpy(), *map(np.concatenate, (left, right)))
             yield pa.record_batch({"doc_id": ids, "linked_id": linked})
-
-
-def _compare_exactly(
-    groups: DataFrame, sets: DataFrame, texts: DataFrame, settings: ChosenPaths
-) -> DataFrame:
-    """For each set and each tile of its group: its `links` there, and the smallest `linked_id`."""
-    smallest = groups.select("component", "component").distinct()
-    members = groups.union(smallest).toDF("doc_id", "group").join(sets.drop("digest"), "doc_id")
-    members = materialize(members)
-
-    # A group gets the blocks that memory asks for, or as many as give each task one tile.
-    share_of_block = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    for_memory = F.sum(F.least(share_of_block, F.lit(1)))
-    tasks = shuffle_partitions(texts.sparkSession)
-    for_all_tasks = F.least(F.count("*") / MIN_BLOCK_SETS, F.lit(math.sqrt(2 * tasks)))
-    blocks = F.ceil(F.greatest(for_memory, for_all_tasks)).alias("blocks")
-    members = materialize(lookup(members, members.groupBy("group").agg(blocks), "group"))
-
-    tiles = (
-        _one_variant(texts.join(never_broadcast(members), "doc_id"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("group", "low", "high")
-    )
-    return tiles.applyInArrow(
-        lambda tile: _compare_tile(tile, settings), "doc_id long, linked_id long, links long"
-    )
-
-
-def _compare_tile(tile: pa.Table, settings: ChosenPaths) -> pa.Table:
-    """Compare the sets of one block with each other, or with those of another block."""
-    tile = tile.sort_by("block")
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
-    sets = shingles.shingle_sets(tile["text"].combine_chunks(), settings.shingle_words)
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    first_high = int(blocks.searchsorted(high))
-    if low == high:
-        similarity = np.triu(shingles.similarities(sets))
-    elif 0 < first_high < len(sets):
-        similarity = shingles.similarities(sets[:first_high], sets[first_high:])
-    else:
-        similarity = np.empty((0, 0))
-
-    left, right = np.nonzero(similarity >= settings.threshold)
-    right = right + first_high
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    linked = shingles.smallest_linked(ids, left, right)
-    return pa.table({"doc_id": ids, "linked_id": linked, "links": links})
