@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm.corpus import read_table
+from wardstar.llm.corpus import never_broadcast, read_table
 from wardstar.llm.exact_dedup import find_exact_duplicates
 from wardstar.llm.jaccard_join import jaccard_join
 from wardstar.llm.jobs import PACKING_TOKENIZER, TOXIC_FROM, tokenizer_file, toxicity_model
@@ -33,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the smallest id. Texts without words are one class."""
-    return _keep(docs, jaccard_join(docs).where("doc_id = class_id"))
+    return _keep(docs, jaccard_join(docs, count_links=False).where("doc_id = class_id"))
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents with a kept id. Rows without an id go, and a repeated row stays once."""
-    chosen = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    chosen = docs.join(never_broadcast(kept.select("doc_id")), "doc_id", "left_semi")
     return chosen.dropDuplicates(["doc_id", "text"]).select(*(docs[name] for name in docs.columns))
