@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -27,6 +27,9 @@ from wardstar.llm.corpus import texts_of
 # The usual byte-level split: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+ENCODED = "doc_id long, ids array<int>"
+DECODED = f"{ENCODED}, decoded binary"
+
 NO_TOKEN = -1
 DECODE_ROWS = 256
 
@@ -71,6 +74,7 @@ def encode(
     vocabulary: Vocabulary,
     *,
     pattern: str = SPLIT_PATTERN,
+    round_trip: bool = False,
     block_bytes: int = 8 * arrays.MEGABYTE,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -79,6 +83,7 @@ def encode(
 
     There are no special tokens. A null or empty text has no ids. Null and repeated document ids
     pass through, and other columns are ignored. `block_bytes` bounds memory, not the result.
+    With `round_trip`, the same tasks also `decode` the ids, which saves a second Python process.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -87,10 +92,11 @@ def encode(
         for block in arrays.blocks(batches, "text", block_bytes):
             texts = block["text"]
             ids = map_chunks(texts, tokenize) if pattern == SPLIT_PATTERN else tokenize(texts)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+            rows = pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+            yield from _decoded(shared.value.tokens, [rows]) if round_trip else [rows]
 
     texts = texts_of(documents, id_column, text_column)
-    return texts.mapInArrow(encode_blocks, "doc_id long, ids array<int>")
+    return texts.mapInArrow(encode_blocks, DECODED if round_trip else ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -99,15 +105,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     That is null if the list is null, or holds a null or an id that is not in the vocabulary.
     """
     tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, DECODE_ROWS):
-                rows = batch.slice(start, DECODE_ROWS)
-                yield rows.append_column("decoded", _decode_lists(tokens.value, rows["ids"]))
-
     lists = encoded.selectExpr("CAST(doc_id AS long)", "CAST(ids AS array<int>)")
-    return lists.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
+    return lists.mapInArrow(lambda batches: _decoded(tokens.value, batches), DECODED)
 
 
 def replay_merges(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
@@ -194,14 +193,26 @@ def _every_other_overlap(positions: np.ndarray, after: np.ndarray) -> np.ndarray
 
 
 def _encode_texts(vocabulary: Vocabulary, splitter: regex.Pattern, texts: pa.Array) -> pa.ListArray:
+    def whole_matches(text: str) -> Iterator[str]:
+        return (match[0] for match in splitter.finditer(text))
+
+    # `findall` is much faster, but gives a pattern's groups in place of its matches.
+    split = whole_matches if splitter.groups else splitter.findall
     words, offsets = [], [0]
     for text in texts.to_pylist():
-        words += [match[0] for match in splitter.finditer(text) if match[0]]
+        words += filter(None, split(text))
         offsets.append(len(words))
     replay = partial(replay_merges, vocabulary)
     return map_distinct(pa.array(words, pa.string()), np.array(offsets), replay)
 
 
+def _decoded(tokens: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, DECODE_ROWS):
+            rows = batch.slice(start, DECODE_ROWS)
+            yield rows.append_column("decoded", _decode_lists(tokens, rows["ids"]))
+
+
 def _decode_lists(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
     spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))

@@ -84,8 +84,7 @@ def token_round_trip(
     """Encode every document with byte-level BPE and decode it again; return digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     vocabulary = bpe.Vocabulary.from_rank_file(ranks)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_table(spark, folder, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
