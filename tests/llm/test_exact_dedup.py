@@ -52,7 +52,7 @@ def test_no_rows(spark):
 def test_buckets_that_do_not_fit_are_divided_again(spark):
     rows = [(n, prose(0 if n % 3 == 0 else n % 250, 40)) for n in range(900)]
     rows += [(n, prose(1_000, 2_000)) for n in range(900, 930)] + odd_documents()
-    with patch.object(exact_dedup, "_judge", wraps=exact_dedup._judge) as levels:
+    with patch.object(exact_dedup, "_settle", wraps=exact_dedup._settle) as levels:
         found = find_exact_duplicates(documents_of(spark, rows), bucket_bytes=4_000)
     assert levels.call_count >= 2
     assert_same_rows(found, brute_force(rows))

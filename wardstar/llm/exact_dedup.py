@@ -28,7 +28,7 @@ from wardstar.scratch import materialize
 
 # `members` are the documents, or records of the level above, that a record stands for.
 FOLDED = "members array<long>, first_id long, copies long, content binary, hash long, size long"
-VERDICTS = "member long, keep_id long, group_size long, kept boolean, text_sha256 string"
+OUTCOMES = "member long, keep_id long, group_size long, kept boolean, text_sha256 string"
 
 # Buckets are planned half full, and take a few records however long, so that every level shrinks.
 BUCKET_FILL = 0.5
@@ -63,8 +63,8 @@ def find_exact_duplicates(
             yield from _fold(pa.table(records), level=0).to_batches()
 
     folded = texts_of(documents, id_column, text_column).mapInArrow(fold_texts, FOLDED)
-    verdicts = without_working_files(folded.sparkSession, lambda: _judge(folded, 0, bucket_bytes))
-    return verdicts.withColumnRenamed("member", "doc_id")
+    outcomes = without_working_files(folded.sparkSession, lambda: _settle(folded, 0, bucket_bytes))
+    return outcomes.withColumnRenamed("member", "doc_id")
 
 
 def first_equal(contents: Sequence[bytes], hashes: Sequence[int]) -> np.ndarray:
@@ -82,8 +82,8 @@ def first_equal(contents: Sequence[bytes], hashes: Sequence[int]) -> np.ndarray:
     return firsts
 
 
-def _judge(folded: DataFrame, level: int, bucket_bytes: int) -> DataFrame:
-    """Spill one level of records, and return the verdict on each of their members."""
+def _settle(folded: DataFrame, level: int, bucket_bytes: int) -> DataFrame:
+    """Spill one level of records, and return the outcome for each of their members."""
     # The numbers are stored before anything uses them, so a retried task cannot change them.
     spilled = materialize(folded.withColumn("member", F.monotonically_increasing_id()))
     load = F.least(F.col("size") + arrays.ROW_BYTES, F.lit(bucket_bytes / MIN_BUCKET_RECORDS))
@@ -109,13 +109,13 @@ def _judge(folded: DataFrame, level: int, bucket_bytes: int) -> DataFrame:
             .applyInArrow(lambda block: _fold(block, level + 1), FOLDED)
         )
         fitting = lookup(records, too_large, "bucket", "left_anti")
-        verdicts = fitting.groupBy("bucket").applyInArrow(_resolve, VERDICTS)
-        verdicts = verdicts.unionByName(_judge(refolded, level + 1, bucket_bytes))
+        outcomes = fitting.groupBy("bucket").applyInArrow(_resolve, OUTCOMES)
+        outcomes = outcomes.unionByName(_settle(refolded, level + 1, bucket_bytes))
     else:
-        verdicts = records.groupBy("bucket").applyInArrow(_resolve, VERDICTS)
+        outcomes = records.groupBy("bucket").applyInArrow(_resolve, OUTCOMES)
 
-    judged = spilled.select("member", "members").join(verdicts, "member").drop("member")
-    return judged.select("*", F.posexplode("members").alias("place", "member")).select(
+    settled = spilled.select("member", "members").join(outcomes, "member").drop("member")
+    return settled.select("*", F.posexplode("members").alias("place", "member")).select(
         "member",
         "keep_id",
         "group_size",
@@ -146,20 +146,20 @@ def _fold(records: pa.Table, level: int) -> pa.Table:
 
 
 def _resolve(bucket: pa.Table) -> pa.Table:
-    """The verdict on each record of a bucket, which holds all records of its contents."""
+    """The outcome for each record of a bucket, which holds all records of its contents."""
     bucket = bucket.sort_by([("first_id", "ascending"), ("member", "ascending")])
     contents = bucket["content"].to_pylist()
     firsts = first_equal(contents, bucket["hash"].to_pylist())
     group_sizes = np.zeros(len(firsts), np.int64)
     np.add.at(group_sizes, firsts, bucket["copies"].to_numpy())
-    verdicts = {
+    outcomes = {
         "member": bucket["member"],
         "keep_id": bucket["first_id"].take(firsts),
         "group_size": group_sizes[firsts],
         "kept": firsts == np.arange(len(firsts)),
         "text_sha256": [hashlib.sha256(content).hexdigest() for content in contents],
     }
-    return pa.table(verdicts)
+    return pa.table(outcomes)
 
 
 def _collapsed(texts: pa.Array) -> pa.BinaryArray:

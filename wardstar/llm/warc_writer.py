@@ -151,14 +151,14 @@ def _record_of(page: dict, date: str) -> tuple[dict, bytes]:
     }
     if not original:
         return fields, head + payload
-    reference = {
+    refers_to = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, page["content"]),
         "WARC-Refers-To-Target-URI": _target_uri(original),
         "WARC-Refers-To-Date": date,
         warc.REFERS_TO_PAGE_ID: original["page_id"],
     }
-    return fields | reference, head
+    return fields | refers_to, head
 
 
 def _target_uri(page: dict) -> str:
