@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.columns import first_label
 from wardstar.functions.money import as_amount
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, lookup_each
 from wardstar.operators.sizing import reusable
 from wardstar.schemas import AMOUNT, Table
 
@@ -105,10 +105,9 @@ def _mark_missing_parents(
     rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Look up all parents; give for each foreign key the condition that its parent is absent."""
-    marked, missing = rows, {}
+    tables, missing = {}, {}
     for column, parent in parents.items():
         found = f"_found_{column}"
-        keys = parent.select(F.col(parent.columns[0]).alias(column), F.lit(True).alias(found))
-        marked = lookup(marked, keys, column, "left", sample_from=rows)
+        tables[column] = parent.select(parent.columns[0], F.lit(True)).toDF(column, found)
         missing[column] = F.col(column).isNotNull() & F.col(found).isNull()
-    return marked, missing
+    return lookup_each(rows, tables, "left"), missing

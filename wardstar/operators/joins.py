@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 from itertools import pairwise
 from operator import or_
@@ -25,13 +25,13 @@ MAX_RANGES = 32
 class Salting:
     """Spreads the hot keys of a large table over several tasks of a shuffle join.
 
-    Join `spread(rows)` to `copy(table)` on `join_keys`.
+    Join `spread(rows)` to `copy(table)` on `join_keys`. Pass `hot` if the keys are known already.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: dict[int, int] | None = None):
         self._keys = list(keys)
         self._sampled = rows
-        self._hot = hot_keys(rows, keys)
+        self._hot = hot_keys(rows, keys) if hot is None else hot
         self.join_keys = [*keys, SALT] if self._hot else self._keys
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -85,6 +85,20 @@ def lookup(
     return salting.spread(rows).join(salting.copy(table), salting.join_keys, how).drop(SALT)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """A `lookup` of each column in its table, in turn, with one sample for all their hot keys."""
+    large = [column for column, table in tables.items() if not is_small(table)]
+    hot, joined = hot_keys(rows, *zip(large)) if large else {}, rows
+    for column, table in tables.items():
+        if column in large:
+            salting = Salting(rows, [column], hot)
+            joined = salting.spread(joined).join(salting.copy(table), salting.join_keys, how)
+            joined = joined.drop(SALT)
+        else:
+            joined = joined.join(F.broadcast(table), column, how)
+    return joined
+
+
 def count_children(parents: DataFrame, children: DataFrame, on: str, name: str) -> DataFrame:
     """Add each parent's number of child rows, 0 if it has none. Children are counted first."""
     counts = children.groupBy(on).agg(F.count("*").alias(name))

@@ -61,21 +61,23 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> dict[int, int]:
     """Map the `key_hash` of each key too frequent for one task to the pieces that it needs.
 
-    Such a key fills two pieces or more, so there are fewer of them than pieces.
+    Such a key fills two pieces or more, so there are fewer of them than pieces. Several keys, each
+    a list of columns, are searched in one pass.
     """
     if is_small(rows):
         return {}
-    sample = rows.select(key_hash(keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    sample = rows.select(F.array(*map(key_hash, keys)).alias("keys")).sample(HOT_KEY_SAMPLE, seed=0)
     # The rollup adds the total under a null key; no hash is null.
     estimates = dict(
-        sample.rollup("key")
+        sample.select(F.explode("keys").alias("key"))
+        .rollup("key")
         .agg((F.count("*") / HOT_KEY_SAMPLE).alias("rows"))
         .where(F.col("rows") >= 2 * MIN_PIECE_ROWS)
         .orderBy(F.desc("rows"))
-        .take(piece_count(rows.sparkSession))
+        .take(piece_count(rows.sparkSession) * len(keys))
     )
-    piece = piece_rows(rows.sparkSession, estimates.pop(None, 0))
+    piece = piece_rows(rows.sparkSession, estimates.pop(None, 0) / len(keys))
     return {key: int(count / piece) for key, count in estimates.items() if count >= 2 * piece}

@@ -15,7 +15,7 @@ from wardstar.functions.text import full_name
 from wardstar.operators.calendars import days_between, days_spanned
 from wardstar.operators.changes import changes_between
 from wardstar.operators.constraints import orphans, require_none
-from wardstar.operators.joins import lookup, union_all
+from wardstar.operators.joins import lookup, lookup_each, union_all
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.sizing import reusable
 from wardstar.plans.changelog import PATIENT_LOG
@@ -80,11 +80,9 @@ def select_through(rows: DataFrame, star: Tables | Store, columns: Sequence[str]
             attributes[name] = found
             wanted = [column for column in wanted if column not in found]
     needed = {own[0], *columns, *(STAR[name].key for name in attributes)}
-    joined = narrow = rows.select(*(column for column in own if column in needed))
-    for name, found in attributes.items():
-        key = STAR[name].key
-        joined = lookup(joined, star[name].select(key, *found), key, sample_from=narrow)
-    return joined.select(*columns)
+    narrow = rows.select(*(column for column in own if column in needed))
+    tables = {STAR[n].key: star[n].select(STAR[n].key, *found) for n, found in attributes.items()}
+    return lookup_each(narrow, tables).select(*columns)
 
 
 def calendar_rows(days: DataFrame) -> DataFrame:

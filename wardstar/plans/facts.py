@@ -19,7 +19,7 @@ from wardstar.functions.columns import first_label
 from wardstar.functions.dates import date_key, day_of, month_label
 from wardstar.functions.money import as_total
 from wardstar.operators.constraints import conform
-from wardstar.operators.joins import KeyFilter, count_children, lookup
+from wardstar.operators.joins import KeyFilter, count_children, lookup, lookup_each
 from wardstar.operators.keys import assign_keys
 from wardstar.operators.sizing import reusable
 from wardstar.plans.changelog import CLAIM_LOG
@@ -117,9 +117,7 @@ def resolve_keys(source: Tables, store: Store) -> DataFrame:
         "provider_id": provider_keys(source, store),
         "patient_id": _keys_of(store, "dim_patient", "patient_id"),
     }
-    rows = source["encounters"]
-    for column, keys in lookups.items():
-        rows = lookup(rows, keys, column, sample_from=source["encounters"])
+    rows = lookup_each(source["encounters"], lookups)
     return rows.drop("department_id", "provider_id", "patient_id")
 
 
@@ -163,24 +161,23 @@ def replace_facts(store: Store, source: Tables, load_date: date) -> None:
 def rejected_encounters(source: Tables) -> DataFrame:
     """The encounters that cannot become facts, with the first missing part as `reason`."""
 
-    def check(rows: DataFrame, table: DataFrame, key: str, flag: str, base: str) -> DataFrame:
-        known = table.withColumn(flag, F.lit(True))
-        return lookup(rows, known, key, "left", sample_from=source[base])
+    def marked(table: DataFrame, flag: str) -> DataFrame:
+        return table.select(table.columns[0], F.lit(True).alias(flag))
 
     def lacks(flag: str) -> Column:
         return F.col(flag).isNull()
 
-    specialties = source["specialties"].select("specialty_id")
-    departments = source["departments"].select("department_id")
-    patients = source["patients"].select("patient_id")
-    providers = source["providers"].select("provider_id", "specialty_id", "department_id")
-    providers = check(providers, specialties, "specialty_id", "provider_specialty", "providers")
-    providers = check(providers, departments, "department_id", "provider_department", "providers")
-    providers = providers.drop("specialty_id", "department_id")
-
-    rows = check(source["encounters"], departments, "department_id", "department", "encounters")
-    rows = check(rows, providers, "provider_id", "provider", "encounters")
-    rows = check(rows, patients, "patient_id", "patient", "encounters")
+    places = {
+        "specialty_id": marked(source["specialties"], "provider_specialty"),
+        "department_id": marked(source["departments"], "provider_department"),
+    }
+    providers = source["providers"].select("provider_id", *places, F.lit(True).alias("provider"))
+    parents = {
+        "department_id": marked(source["departments"], "department"),
+        "provider_id": lookup_each(providers, places, "left").drop(*places),
+        "patient_id": marked(source["patients"], "patient"),
+    }
+    rows = lookup_each(source["encounters"], parents, "left")
     parts = [
         "patient",
         "provider",

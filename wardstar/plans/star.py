@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.operators.calendars import days_spanned
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, lookup_each
 from wardstar.operators.sizing import reusable
 from wardstar.plans.bridges import BRIDGES, DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE, junction_rows
 from wardstar.plans.dimensions import (
@@ -113,9 +113,7 @@ class DerivedStar(Star):
             "provider_id": placed_providers(source).select("provider_id", "specialty_id"),
             "patient_id": source["patients"].select("patient_id"),
         }
-        rows = source["encounters"].where(F.col("encounter_type").isNotNull())
-        for column, parent in parents.items():
-            rows = lookup(rows, parent, column, sample_from=source["encounters"])
+        rows = lookup_each(source["encounters"].where(F.col("encounter_type").isNotNull()), parents)
         entities = ("encounter", "patient", "provider", "specialty", "department")
         aliases = {f"{entity}_key": f"{entity}_id" for entity in entities}
         aliases |= dict.fromkeys(STAR["dim_encounter_type"].columns, "encounter_type")
