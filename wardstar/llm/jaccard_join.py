@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,13 @@ from wardstar.operators.graphs import connected_components
 from wardstar.operators.joins import lookup, union_all
 from wardstar.scratch import materialize
 
-SIGNED = "doc_id long, variant long, digest binary, size int, signature array<int>"
+SIGNED = "doc_id long, variant long, digest binary, size int, sketch binary"
 BLOCK_BYTES = 4 * arrays.MEGABYTE
-BUCKETS_AT_ONCE = 1024
+PAIRS_AT_ONCE = 1 << 18
 
-# The first split goes by one token. Each later one costs a shuffle too, so goes by several at once.
-LATER_SPLIT_TOKENS = 3
-PLANNED_SPLITS = 3
+# A split costs a shuffle, so it goes by several tokens at once.
+SPLIT_TOKENS = 4
+PLANNED_SPLITS = 2
 # The share of the allowed misses that may come from comparing sketches.
 SKETCH_MISS_SHARE = 0.001
 
@@ -50,20 +50,21 @@ class ChosenPaths:
     """The settings of the join, and the probabilities that follow from them.
 
     `recall` holds for a pair exactly at the threshold whose buckets are split most often. Pairs
-    that are more alike, or whose buckets are small at once, are missed far more rarely.
+    that are more alike, or whose buckets are small at once, are missed far more rarely. A bucket of
+    up to `bucket_limit` sets is cheaper to brute-force than to shuffle again.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
-    bucket_limit: int = 128
+    bucket_limit: int = 512
     seed: int = 0
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
             raise ValueError("threshold must be in (0, 1], recall in (0, 1), shingle_words over 0")
         if self.min_agreement == 0:
-            raise ValueError("the threshold is too low for signatures to reach that recall")
+            raise ValueError("the threshold is too low for sketches to reach that recall")
 
     @property
     def min_agreement(self) -> int:
@@ -74,10 +75,10 @@ class ChosenPaths:
     def runs_for(self, splits: int) -> int:
         """The runs that reach the recall if buckets are split so many times."""
         shared = np.arange(SIGNATURE_LENGTH + 1) / SIGNATURE_LENGTH
+        branches, one_more = divmod(self.threshold**-SPLIT_TOKENS, 1)
         lost = np.zeros_like(shared)
-        for tokens in [LATER_SPLIT_TOKENS] * (splits - 1) + [1]:
-            branches, one_more = divmod(self.threshold**-tokens, 1)
-            branch_lost = 1 - shared**tokens * (1 - lost)
+        for _ in range(splits):
+            branch_lost = 1 - shared**SPLIT_TOKENS * (1 - lost)
             lost = branch_lost**branches * (1 - one_more + one_more * branch_lost)
         lost[: self.min_agreement] = 1
         chances = self._agreement_chances()
@@ -115,16 +116,16 @@ def jaccard_join(
 
 def _join(texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
     signed = materialize(texts.mapInArrow(partial(_sign, settings.shingle_words), SIGNED))
-    documents = _one_variant(signed.drop("signature"))
+    documents = _one_variant(signed.drop("sketch"))
     sets = materialize(
         documents.groupBy("digest", "size").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )
     )
-    signatures = signed.join(never_broadcast(sets), ["doc_id", "digest"], "left_semi")
-    signatures = signatures.dropDuplicates(["doc_id", "digest"]).select("doc_id", "signature")
+    sketches = signed.join(never_broadcast(sets), ["doc_id", "digest"], "left_semi")
+    sketches = sketches.select("doc_id", "digest", "sketch").distinct().drop("digest")
 
-    groups = connected_components(_candidate_links(materialize(signatures), settings))
+    groups = connected_components(_candidate_links(materialize(sketches), settings))
     smallest = groups.select("component", "component").distinct()
     members = groups.union(smallest).toDF("doc_id", "group").join(sets.drop("digest"), "doc_id")
     members = materialize(_one_variant(texts.join(never_broadcast(members), "doc_id")))
@@ -148,30 +149,30 @@ def _one_variant(rows: DataFrame) -> DataFrame:
 
 
 def _sign(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A sketch has one byte of each MinHash token. Chance agreement only adds candidates."""
     for block in arrays.blocks(batches, "text", BLOCK_BYTES):
         sets = shingles.shingle_sets(block["text"], words)
-        tokens = np.concatenate([shingles.signature(own) for own in sets]).view(np.int32)
+        tokens = np.concatenate([shingles.signature(own) for own in sets]).astype(np.uint8)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "variant": block["variant"],
                 "digest": [xxhash.xxh3_128_digest(own) for own in sets],
                 "size": np.array([len(own) for own in sets], np.int32),
-                "signature": arrays.list_array(tokens, np.arange(len(sets) + 1) * SIGNATURE_LENGTH),
+                "sketch": arrays.binary_array(tokens, np.arange(len(sets) + 1) * SIGNATURE_LENGTH),
             }
         )
 
 
-def _candidate_links(signatures: DataFrame, settings: ChosenPaths) -> DataFrame:
+def _candidate_links(sketches: DataFrame, settings: ChosenPaths) -> DataFrame:
     """Links that span all pairs which may be similar. Deeper runs than planned call for more."""
     leaves, done, splits = [], 0, PLANNED_SPLITS
     while done < (needed := settings.runs_for(splits)):
-        found, reached = _split_into_leaves(signatures, range(done, needed), settings)
+        found, reached = _split_into_leaves(sketches, range(done, needed), settings)
         leaves.append(found)
         done, splits = needed, max(splits, reached)
 
     is_small = F.col("members") <= settings.bucket_limit
-    sketches = signatures.mapInArrow(_sketch, "doc_id long, sketch binary")
     small_buckets = (
         lookup(union_all(leaves).where(is_small).select("path", "doc_id"), sketches, "doc_id")
         .groupBy("path")
@@ -184,18 +185,18 @@ def _candidate_links(signatures: DataFrame, settings: ChosenPaths) -> DataFrame:
 
 
 def _split_into_leaves(
-    signatures: DataFrame, runs: range, settings: ChosenPaths
+    sketches: DataFrame, runs: range, settings: ChosenPaths
 ) -> tuple[DataFrame, int]:
     """The members of the buckets in which some runs end, and the most splits that it took.
 
     A bucket is a leaf if it is small, or if it is dense: its sets stayed together as similar ones
     would. Any other bucket shrinks by a constant factor, so the splits are logarithmically many.
     """
-    nodes = signatures.select("*", F.explode(F.lit(list(runs))).alias("path"))
+    nodes = sketches.select("*", F.explode(F.lit(list(runs))).alias("path"))
     nodes = nodes.withColumn("dense_from", F.lit(math.inf))
     leaves = []
     while True:
-        nodes = materialize(_split(nodes, LATER_SPLIT_TOKENS if leaves else 1, settings))
+        nodes = materialize(_split(nodes, settings))
         buckets = materialize(
             nodes.groupBy("path")
             .agg(F.count("*").alias("members"), F.min("doc_id").alias("first_id"))
@@ -207,34 +208,29 @@ def _split_into_leaves(
         leaves.append(placed.where(is_leaf))
         if placed.where(~is_leaf).isEmpty():
             return union_all(leaves), len(leaves)
-        dense_from = (members * settings.threshold**LATER_SPLIT_TOKENS).alias("dense_from")
+        dense_from = (members * settings.threshold**SPLIT_TOKENS).alias("dense_from")
         unfinished = placed.where(~is_leaf).select("doc_id", "path", dense_from)
-        nodes = signatures.join(never_broadcast(unfinished), "doc_id")
+        nodes = sketches.join(never_broadcast(unfinished), "doc_id")
 
 
-def _split(nodes: DataFrame, tokens: int, settings: ChosenPaths) -> DataFrame:
+def _split(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
     """Move each set to one child on each branch of its bucket, by the tokens sampled there."""
     draw = F.xxhash64(F.lit(settings.seed), "path")
-    branches = F.floor(settings.threshold**-tokens + F.pmod(draw, F.lit(2**32)) / 2**32)
+    branches = F.floor(settings.threshold**-SPLIT_TOKENS + F.pmod(draw, F.lit(2**32)) / 2**32)
     nodes = nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
-    picks = (F.xxhash64(draw, "branch", F.lit(number)) for number in range(tokens))
-    sampled = (F.get("signature", F.pmod(pick, SIGNATURE_LENGTH).cast("int")) for pick in picks)
+    picks = (F.xxhash64(draw, "branch", F.lit(number)) for number in range(SPLIT_TOKENS))
+    places = (F.pmod(pick, SIGNATURE_LENGTH).cast("int") + 1 for pick in picks)
+    sampled = (F.substring("sketch", place, 1) for place in places)
     return nodes.select("doc_id", F.xxhash64(draw, "branch", *sampled).alias("path"), "dense_from")
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One byte of each signature token. Chance agreement only adds candidates."""
-    for batch in batches:
-        tokens, offsets = arrays.flat_lists(batch["signature"])
-        sketches = arrays.binary_array(tokens.astype(np.uint8), offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "sketch": sketches})
-
-
 def _brute_force(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sketches within small buckets: each with the next, the one after, and so on."""
     for batch in batches:
-        for first in range(0, batch.num_rows, BUCKETS_AT_ONCE):
-            buckets = batch["members"].slice(first, BUCKETS_AT_ONCE)
+        pairs_so_far = np.cumsum(batch["members"].value_lengths().to_numpy() ** 2 // 2)
+        cuts = np.flatnonzero(arrays.opens_run(pairs_so_far // PAIRS_AT_ONCE))
+        for first, end in pairwise([*cuts, batch.num_rows]):
+            buckets = batch["members"][first:end]
             ids, sketches = buckets.flatten().flatten()
             sketches = arrays.flat_bytes(sketches)[0].reshape(-1, SIGNATURE_LENGTH)
             offsets = arrays.offsets_of(buckets.value_lengths().to_numpy())
