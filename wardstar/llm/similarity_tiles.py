@@ -91,11 +91,16 @@ def _in_blocks(members: DataFrame, counts: DataFrame) -> DataFrame:
 def _compare_tiles(placed: DataFrame, words: int, threshold: float) -> DataFrame:
     """Compare each of a group's first `probes` blocks with all its `blocks`."""
     partners = F.when(F.col("block") < F.col("probes"), F.col("blocks")).otherwise(F.col("probes"))
+    # A tile is far more work than its bytes suggest, so a group's tiles go to the tasks in turn.
+    number = F.expr("low * blocks - low * (low + 1) DIV 2 + high")
+    tasks = shuffle_partitions(placed.sparkSession)
+    task = F.pmod(F.hash("group") + number, F.lit(tasks)).cast("int").alias("task")
     tiles = (
         placed.select("*", F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("group", "low", "high", "block", "doc_id", "copies", "text")
-        .groupBy("group", "low", "high")
+        .select(task, "group", "low", "high", "block", "doc_id", "copies", "text")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "group", "low", "high")
     )
     compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, words, threshold), LINKS)
     return materialize(compared)
