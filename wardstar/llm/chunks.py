@@ -10,17 +10,22 @@ import pyarrow as pa
 from wardstar.llm.arrays import binary_array, flat_bytes, list_array
 
 
-def map_chunks(texts: pa.Array, tokenize: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """For each text, what `tokenize` makes of its chunks, end to end.
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset into some UTF-8, whether a space that touches printable ASCII starts there.
 
-    A chunk is about a word with the space before it. Texts are cut only before a space that touches
-    a printable ASCII character. No token of the usual byte-level split pattern spans such a place,
-    and that pattern splits either side as it would split the whole.
+    No token of the usual byte-level split pattern spans such a place, and that pattern splits
+    either side as it would split the whole.
     """
-    data, offsets = flat_bytes(texts)
     is_printable = (data > 0x20) & (data < 0x7F)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (is_printable[:-2] | is_printable[2:])
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-2] = (data[1:-1] == 0x20) & (is_printable[:-2] | is_printable[2:])
+    return is_safe
+
+
+def map_chunks(texts: pa.Array, tokenize: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each text, what `tokenize` makes of its chunks between safe cuts, end to end."""
+    data, offsets = flat_bytes(texts)
+    is_cut = safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binary_array(data, cuts).view(pa.string())

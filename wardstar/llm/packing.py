@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardstar.llm import arrays
-from wardstar.llm.chunks import map_chunks
+from wardstar.llm.chunks import map_chunks, safe_cuts
 from wardstar.llm.corpus import texts_of
 
 PIECES = (
@@ -33,7 +33,7 @@ MAX_LANES = 1 << 17
 SEQUENCES_PER_LANE = 1 << 40
 LANE_FILL = 0.85
 
-CHUNKS_PER_CALL = 500
+CHUNKS_PER_CALL = 100
 
 
 def pack_documents(
@@ -85,7 +85,7 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, *, sequence_length: int = 1024, pad_id: int = 0
 ) -> DataFrame:
-    """One row for each sequence: its padded `ids`, and its pieces' `lengths` for attention masks."""
+    """Each sequence with its padded `ids`, and its pieces' `lengths` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
@@ -148,17 +148,17 @@ class TextEncoder:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        starts = range(0, len(chunks) + 1, CHUNKS_PER_CALL)
-        ids = np.concatenate(
-            [self._ids(chunks.slice(start, CHUNKS_PER_CALL).to_pylist()) for start in starts]
-        )
+        # The tokenizer is fastest on many chunks in one text, so they stay joined where it is safe.
+        data, offsets = arrays.flat_bytes(chunks)
+        is_cut = ~safe_cuts(data)[offsets]
+        is_cut[::CHUNKS_PER_CALL] = True
+        joined = arrays.binary_array(data, offsets[is_cut]).view(pa.string())
+        ids = np.concatenate([self._ids(text) for text in joined.to_pylist() or [""]])
         token_offsets = arrays.offsets_of(self._token_bytes[ids])
-        return arrays.list_array(ids, np.searchsorted(token_offsets, arrays.flat_bytes(chunks)[1]))
+        return arrays.list_array(ids, token_offsets.searchsorted(offsets))
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
 
