@@ -39,17 +39,20 @@ def spanning_links(members: DataFrame, words: int, threshold: float) -> DataFram
 
     Everything is compared with one block of its group first. That joins most of a group of near
     copies into one class, within which nothing is left to find. Only the members outside the
-    largest class are then compared with all.
+    largest class are then compared with all. A group with about one tile for each task is cheaper
+    to compare in full at once.
     """
     counts = _block_counts(members)
     placed = _in_blocks(members, counts)
-    links = _compare_tiles(placed.withColumn("probes", F.lit(1)), words, threshold).drop("links")
-    if counts.where("blocks > 1").isEmpty():
+    is_large = F.col("blocks") > math.ceil(math.sqrt(2 * shuffle_partitions(members.sparkSession)))
+    probed = placed.withColumn("probes", F.when(is_large, 1).otherwise(F.col("blocks")))
+    links = _compare_tiles(probed, words, threshold).drop("links")
+    if counts.where(is_large).isEmpty():
         return links
 
     classes = connected_components(links).toDF("doc_id", "class_id")
     classed = materialize(
-        placed.where("blocks > 1")
+        placed.where(is_large)
         .join(never_broadcast(classes), "doc_id", "left")
         .select(*members.columns, F.coalesce("class_id", "doc_id").alias("class_id"))
     )
