@@ -6,17 +6,17 @@ joins a patient's encounters to each other or puts them in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import EMERGENCY, INPATIENT, RETURN_DAYS, is_inpatient
 from wardstar.functions.columns import zero_if_null
-from wardstar.functions.dates import add_days, elapsed_seconds, month_label, month_of
+from wardstar.functions.dates import add_days, day_of, elapsed_seconds, month_label, month_of
 from wardstar.functions.money import percentage
 from wardstar.operators.graphs import follow_to_end, page_rank
 from wardstar.operators.intervals import asof_join, summarize_windows
 from wardstar.operators.joins import lookup
-from wardstar.operators.scans import last_seen, ordered, running_max, running_total
+from wardstar.operators.scans import last_seen, ordered
 from wardstar.plans.star import open_star
 from wardstar.scratch import materialize
 from wardstar.sources.tables import Location, open_tables
@@ -159,25 +159,38 @@ def emergency_outcomes(spark: SparkSession, source: Location, *, days: int = 3)
 
 
 def care_episodes(spark: SparkSession, source: Location, *, gap_days: int = 30) -> DataFrame:
-    """Group each patient's encounters into episodes separated by long gaps without contact."""
-    encounters = _dated(open_tables(spark, source)["encounters"]).select(
-        "patient_id",
-        *TIME_ORDER,
-        F.greatest("encounter_date", "discharge_date").alias("end"),
-        is_inpatient().alias("is_stay"),
-    )
-    continues = F.col("encounter_date") <= add_days("last_contact", gap_days)
-    numbered = (
-        ordered(encounters, TIME_ORDER, ["patient_id"])
-        .scan(last_contact=running_max("end", include_current=False))
-        .scan(episode=running_total(F.when(continues, 0).otherwise(1)))
+    """Group each patient's encounters into episodes separated by long gaps without contact.
+
+    Time is cut into periods as long as the gap. Encounters that start in one period cannot be a
+    gap apart, so they are summed up first. The calendar then bounds the rows of any patient.
+    """
+    if gap_days < 0:
+        raise ValueError(f"a gap cannot last {gap_days} days")
+    start = F.col("encounter_date")
+    period = F.floor(F.unix_date(day_of(start)) / gap_days) if gap_days else start
+    periods = (
+        _dated(open_tables(spark, source)["encounters"])
+        .groupBy("patient_id", period.alias("period"))
+        .agg(
+            F.min(start).alias("start"),
+            F.max(F.greatest(start, "discharge_date")).alias("end"),
+            F.count("*").alias("encounters"),
+            F.count_if(is_inpatient()).alias("stays"),
+        )
     )
-    episode = F.col("episode").cast("int").alias("episode_number")
-    return numbered.rows.groupBy("patient_id", episode).agg(
-        F.min("encounter_date").alias("episode_start"),
-        F.max("end").alias("episode_end"),
-        F.count("*").alias("encounter_count"),
-        F.count_if("is_stay").alias("inpatient_stays"),
+    history = Window.partitionBy("patient_id").orderBy("period")
+    last_contact = F.max("end").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= add_days(last_contact, gap_days), 0).otherwise(1)
+    return (
+        periods.withColumn("opens", opens)
+        .withColumn("episode_number", F.sum("opens").over(history).cast("int"))
+        .groupBy("patient_id", "episode_number")
+        .agg(
+            F.min("start").alias("episode_start"),
+            F.max("end").alias("episode_end"),
+            F.sum("encounters").alias("encounter_count"),
+            F.sum("stays").alias("inpatient_stays"),
+        )
     )
 
 
