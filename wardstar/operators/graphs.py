@@ -72,11 +72,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
     # The edges are partitioned once, so that an iteration moves only scores. Where those can be
-    # broadcast it moves nothing else, because all edges into a node lie together.
+    # broadcast it moves nothing else, because all edges into a node lie together; the size check
+    # on the nodes bounds those too.
     salting = Salting(edges, ["source"])
     few_nodes = is_small(nodes)
     strategy, layout = ("broadcast", ["target"]) if few_nodes else ("merge", salting.join_keys)
-    shares = salting.spread(shares).repartition(max(len(edges.inputFiles()), 1), *layout)
+    partitions = max(len(edges.inputFiles()), edges.sparkSession.sparkContext.defaultParallelism)
+    shares = salting.spread(shares).repartition(partitions, *layout)
     shares = shares.sortWithinPartitions(*layout).persist()
 
     even_share = 1 / max(node_count, 1)
