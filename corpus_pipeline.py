@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm.corpus import never_broadcast, read_table
-from wardstar.llm.exact_dedup import find_exact_duplicates
-from wardstar.llm.jaccard_join import jaccard_join
+from wardstar.llm.corpus import read_table
+from wardstar.llm.exact_dedup import drop_exact_duplicates
+from wardstar.llm.jaccard_join import drop_near_duplicates
 from wardstar.llm.jobs import PACKING_TOKENIZER, TOXIC_FROM, tokenizer_file, toxicity_model
 from wardstar.llm.packing import pack_documents
 from wardstar.llm.pii import redact_personal_data
@@ -28,12 +28,12 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the smallest id. Null counts as empty."""
-    return _keep(docs, find_exact_duplicates(docs).where("kept"))
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the smallest id. Texts without words are one class."""
-    return _keep(docs, jaccard_join(docs, count_links=False).where("doc_id = class_id"))
+    return drop_near_duplicates(docs)
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
-
-
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with a kept id. Rows without an id go, and a repeated row stays once."""
-    chosen = docs.join(never_broadcast(kept.select("doc_id")), "doc_id", "left_semi")
-    return chosen.dropDuplicates(["doc_id", "text"]).select(*(docs[name] for name in docs.columns))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, edited, odd_documents, prose
 from wardstar.llm.jobs import PACKING_TOKENIZER, tokenizer_file
 from wardstar.scratch import materialize
@@ -41,6 +42,27 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert tokenizer.decode(ids[:-1].tolist()) == "write to <EMAIL> soon"
 
 
+def test_exact_copies_go_by_their_text_under_null_and_repeated_ids(spark):
+    stay = [(1, "a\tb"), (2, "c \r\n\x0b d "), (None, "e\xa0\x85\x0cf"), (3, None)]
+    go = [(2, "a  b"), (None, "c d "), (4, ""), *stay]
+    documents = documents_of(spark, stay + go).withColumn("key", F.create_map(F.lit(1), F.lit(2)))
+    kept = corpus_pipeline.drop_exact_copies(spark, documents, "")
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), stay)
+
+
+def test_a_near_copy_takes_no_other_text_of_its_id_with_it(spark):
+    original = prose(1, 200)
+    distinct = [(doc_id, prose(doc_id, 30)) for doc_id in range(2, 10)]
+    distinct += [(1, original), (None, prose(0, 30))]
+    copies = [(doc_id, edited(original, doc_id, 1)) for doc_id in range(2, 11)]
+    documents = documents_of(spark, distinct * 2 + copies)
+    kept = corpus_pipeline.drop_near_copies(spark, documents, "")
+    kept = [(row.doc_id, row.text) for row in kept.collect()]
+    assert all(kept.count(row) == 1 for row in distinct)
+    assert copies[-1] not in kept
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

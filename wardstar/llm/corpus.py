@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.scratch import scratch_path, scratch_scope
@@ -27,6 +27,20 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def one_row_each(
+    documents: DataFrame, key: Sequence[Column], listed: DataFrame, how: str
+) -> DataFrame:
+    """One row for each key that is `listed` ("left_semi") or is not ("left_anti"), in one shuffle.
+
+    A key is an id and a hash of the text, so rows with a null or repeated id are told apart and
+    spread over the tasks. `listed` has those two columns.
+    """
+    row = F.struct(*(f"`{name}`" for name in documents.columns))
+    rows = documents.select(F.concat_ws(":", *key).alias("key"), row.alias("row"))
+    keys = listed.select(F.concat_ws(":", *listed.columns).alias("key"))
+    return rows.join(never_broadcast(keys), "key", how).dropDuplicates(["key"]).select("row.*")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays
-from wardstar.llm.corpus import shuffle_partitions, texts_of, without_working_files
+from wardstar.llm.corpus import one_row_each, shuffle_partitions, texts_of, without_working_files
 from wardstar.operators.joins import lookup
 from wardstar.scratch import materialize
 
@@ -30,6 +30,9 @@ from wardstar.scratch import materialize
 FOLDED = "members array<long>, first_id long, copies long, content binary, hash long, size long"
 OUTCOMES = "member long, keep_id long, group_size long, kept boolean, text_sha256 string"
 
+# The runs of ASCII white space that are not a single space already.
+UNCOLLAPSED = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
 # Buckets are planned half full, and take a few records however long, so that every level shrinks.
 BUCKET_FILL = 0.5
 MIN_BUCKET_RECORDS = 8
@@ -67,6 +70,21 @@ def find_exact_duplicates(
     return outcomes.withColumnRenamed("member", "doc_id")
 
 
+def drop_exact_duplicates(
+    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows that `find_exact_duplicates` keeps, unchanged and with all their columns.
+
+    Each row is judged by its own text, also if its id is null or repeated. Of rows that agree in
+    their id too, any one stays.
+    """
+    found = find_exact_duplicates(documents, id_column=id_column, text_column=text_column)
+    kept = found.where("kept").select("doc_id", "text_sha256")
+    collapsed = F.regexp_replace(F.coalesce(documents[text_column], F.lit("")), UNCOLLAPSED, " ")
+    key = [documents[id_column].cast("long"), F.sha2(collapsed, 256)]
+    return one_row_each(documents, key, kept, "left_semi")
+
+
 def first_equal(contents: Sequence[bytes], hashes: Sequence[int]) -> np.ndarray:
     """For each content, the index of the first equal one, from a table with linear probing."""
     mask = (2 << len(contents).bit_length()) - 1

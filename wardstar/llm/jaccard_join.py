@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays, shingles
-from wardstar.llm.corpus import never_broadcast, texts_of, without_working_files
+from wardstar.llm.corpus import never_broadcast, one_row_each, texts_of, without_working_files
 from wardstar.llm.shingles import SIGNATURE_LENGTH
 from wardstar.llm.similarity_tiles import all_links, spanning_links
 from wardstar.operators.graphs import connected_components
@@ -109,8 +109,33 @@ def jaccard_join(
     left out. Rows that share an id are one document, whose text is the one with the smallest hash.
     Other columns are ignored.
     """
-    texts = texts_of(documents, id_column, text_column).where(F.col("doc_id").isNotNull())
-    texts = texts.withColumn("variant", F.xxhash64("text"))
+    texts = texts_of(documents, id_column, text_column)
+    return _classes(texts, settings, count_links).drop("variant")
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    settings: ChosenPaths = ChosenPaths(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Of each class of `jaccard_join`, the row with the smallest id, with all its columns.
+
+    Only a text that was found to be a near copy goes. So the rows that the join leaves out stay:
+    those without an id, and further texts under a repeated id. Of rows that agree in id and text,
+    any one stays.
+    """
+    classes = _classes(texts_of(documents, id_column, text_column), settings, count_links=False)
+    copies = classes.where("doc_id != class_id").select("doc_id", "variant")
+    variant = F.xxhash64(F.coalesce(documents[text_column], F.lit("")))
+    key = [documents[id_column].cast("long"), variant]
+    return one_row_each(documents, key, copies, "left_anti")
+
+
+def _classes(texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
+    """The stored result of the join, with a hash of each id's compared text as `variant`."""
+    texts = texts.where(F.col("doc_id").isNotNull()).withColumn("variant", F.xxhash64("text"))
     return without_working_files(texts.sparkSession, lambda: _join(texts, settings, count_links))
 
 
@@ -128,7 +153,8 @@ def _join(texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFra
     groups = connected_components(_candidate_links(materialize(sketches), settings))
     smallest = groups.select("component", "component").distinct()
     members = groups.union(smallest).toDF("doc_id", "group").join(sets.drop("digest"), "doc_id")
-    members = materialize(_one_variant(texts.join(never_broadcast(members), "doc_id")))
+    members = _one_variant(texts.join(never_broadcast(members), "doc_id"))
+    members = materialize(members.drop("variant"))
 
     compare = all_links if count_links else spanning_links
     links = compare(members, settings.shingle_words, settings.threshold)
@@ -140,12 +166,12 @@ def _join(texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFra
         outcomes = outcomes.join(totals, "doc_id", "left")
         shown.append((F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     outcomes = outcomes.select(*shown)
-    return lookup(documents.select("doc_id", "digest"), outcomes, "digest").drop("digest")
+    return lookup(documents.drop("size"), outcomes, "digest").drop("digest")
 
 
 def _one_variant(rows: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("variant"))
-    return rows.withColumn("place", place).where("place = 1").drop("place", "variant")
+    return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _sign(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
