@@ -64,6 +64,15 @@ def test_small_blocks_and_another_pattern(spark, vocabulary):
     assert_round_trip(spark, awkward_texts(200), vocabulary, pattern=r"(\S+) ?|\s")
 
 
+def test_letters_and_digits_of_any_unicode_version_split_as_in_the_library(spark):
+    # The last byte of a character merges with a following letter, digit or sign of the same match.
+    pairs = [bytes([byte, follower]) for byte in range(0x80, 0xC0) for follower in b"a1!"]
+    vocabulary = bpe.Vocabulary(BYTE_RANKS | {pair: 256 + n for n, pair in enumerate(pairs)})
+    points = [*range(0x80, 0x2000), *range(0x10000, 0x12000), *range(0x12000, 0x110000, 997)]
+    rows = [(point, "{0}a {0}1 {0}!".format(chr(point))) for point in points]
+    assert_round_trip(spark, rows, vocabulary, round_trip=True)
+
+
 def test_no_rows(spark, vocabulary):
     assert_round_trip(spark, [], vocabulary)
 

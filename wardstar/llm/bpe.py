@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
 from wardstar.llm import arrays
 from wardstar.llm.chunks import map_chunks, map_distinct
@@ -88,7 +89,7 @@ def encode(
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = partial(_encode_texts, shared.value, regex.compile(pattern))
+        tokenize = partial(_encode_texts, shared.value, _splitter(pattern))
         for block in arrays.blocks(batches, "text", block_bytes):
             texts = block["text"]
             ids = map_chunks(texts, tokenize) if pattern == SPLIT_PATTERN else tokenize(texts)
@@ -192,12 +193,29 @@ def _every_other_overlap(positions: np.ndarray, after: np.ndarray) -> np.ndarray
     return (numbers - np.maximum.accumulate(chain_starts)) % 2 == 0
 
 
-def _encode_texts(vocabulary: Vocabulary, splitter: regex.Pattern, texts: pa.Array) -> pa.ListArray:
-    def whole_matches(text: str) -> Iterator[str]:
-        return (match[0] for match in splitter.finditer(text))
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """The matches of a pattern in a text, as the tokenizer libraries find them.
 
-    # `findall` is much faster, but gives a pattern's groups in place of its matches.
-    split = whole_matches if splitter.groups else splitter.findall
+    `regex` knows letters and digits that are newer than their Unicode tables. Characters that
+    those tables lack are therefore matched as U+10FFFF, which is never assigned.
+    """
+    compiled = regex.compile(pattern)
+    mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "\U0010ffff").normalize_str
+
+    def split(text: str) -> list[str]:
+        is_assigned = text.isascii() or text.isprintable()
+        # `findall` is much faster, but gives a pattern's groups in place of its matches.
+        if is_assigned and not compiled.groups:
+            return compiled.findall(text)
+        matches = compiled.finditer(text if is_assigned else mask_unassigned(text))
+        return [text[match.start() : match.end()] for match in matches]
+
+    return split
+
+
+def _encode_texts(
+    vocabulary: Vocabulary, split: Callable[[str], list[str]], texts: pa.Array
+) -> pa.ListArray:
     words, offsets = [], [0]
     for text in texts.to_pylist():
         words += filter(None, split(text))
