@@ -11,7 +11,14 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, odd_documents, prose
-from wardstar.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, tokenize
+from wardstar.llm.toxicity import (
+    TOKEN,
+    ToxicityModel,
+    drop_toxic,
+    match_block,
+    score_toxicity,
+    tokenize,
+)
 from wardstar.llm.toxicity_grammar import Grammar, clause_scores
 from wardstar.llm.toxicity_training import train_toxicity
 from wardstar.llm.transducers import Transducer
@@ -106,3 +113,19 @@ def test_without_both_labels_the_model_stays_untrained(spark, labels):
 
 def test_no_rows(spark):
     assert score_toxicity(documents_of(spark, [])).collect() == []
+
+
+CLAUSE_PARTS = [
+    *(f" {word}" for word in "You Moron not said will kill him utter but I’ll ΟΣ".split()),
+    *' .;"\n\0',
+]
+
+
+@given(st.lists(st.lists(st.sampled_from(CLAUSE_PARTS), max_size=40).map("".join), max_size=6))
+def test_matching_only_suspect_sentences_equals_matching_whole_texts(texts):
+    model, expected = ToxicityModel(), []
+    for text in texts:
+        tokens = TOKEN.findall(text.lower().replace("’", "'").replace("\0", " "))
+        clauses = list(clause_scores(MACHINE, map(model.symbol_of, tokens)))
+        expected.append({"tokens": len(tokens), "clauses": clauses})
+    assert match_block(pa.array(texts, pa.string()), model, MACHINE).to_pylist() == expected

@@ -43,11 +43,11 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [shingles[arrays.opens_run(shingles)] for shingles in in_order]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, length: int = SIGNATURE_LENGTH) -> np.ndarray:
     """MinHash samples of a set. Two sets share each one with their Jaccard similarity as chance."""
     tokens = (shingles >> np.uint64(32)).astype(np.uint32)
     minima = [
-        np.outer(PERMUTATIONS, tokens[start : start + MATRIX_COLUMNS]).min(axis=1)
+        np.outer(PERMUTATIONS[:length], tokens[start : start + MATRIX_COLUMNS]).min(axis=1)
         for start in range(0, len(tokens), MATRIX_COLUMNS)
     ]
     return np.minimum.reduce(minima)

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from wardstar.llm.chunks import map_chunks
 from wardstar.llm.corpus import texts_of
 from wardstar.llm.transducers import Transducer
 
-TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?…。;"“”„«»\n]""")
+# Words, the signs that end or quote a clause, and NUL, with which `tokenize` ends each chunk.
+TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?…。;"“”„«»\n\0]""")
 STEM_LENGTHS = range(4, 9)
 BLOCK_BYTES = 8 * arrays.MEGABYTE
 
@@ -84,7 +86,7 @@ def match_clauses(text: Column, model: ToxicityModel) -> Column:
         machine = model.grammar.transducer()
         for texts in batches:
             for block in arrays.blocks([pa.record_batch({"text": texts})], "text", BLOCK_BYTES):
-                yield _match_block(block["text"], model, machine)
+                yield match_block(block["text"], model, machine)
 
     # Marked so, it runs once for a row however often its fields are used.
     return matches.asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -104,26 +106,49 @@ def calibrated(matches: Column, model: ToxicityModel) -> Column:
 
 def tokenize(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct lower-case tokens, all texts as numbers of those, and each text's offset."""
-    numbers: dict[str, int] = {}
+    distinct: list[str] = []
 
     def number_chunks(chunks: pa.Array) -> pa.ListArray:
-        found = (TOKEN.findall(chunk.lower().replace("’", "'")) for chunk in chunks.to_pylist())
-        numbered = ([numbers.setdefault(token, len(numbers)) for token in own] for own in found)
-        return pa.array(numbered, pa.list_(pa.int32()))
+        # One search through all chunks is several times as fast as one for each.
+        data, offsets = arrays.flat_bytes(chunks)
+        ended = np.insert(np.where(data == 0, np.uint8(0x20), data), offsets[1:], 0)
+        text = ended.tobytes().decode(errors="replace").lower().replace("’", "'")
+        found = pa.array(TOKEN.findall(text), pa.string())
+        is_token = pc.not_equal(found, "\0")
+        ends = np.flatnonzero(~is_token.to_numpy(zero_copy_only=False))
+        numbered = found.filter(is_token).dictionary_encode()
+        distinct.extend(numbered.dictionary.to_pylist())
+        return arrays.list_array(numbered.indices, np.append(0, ends - np.arange(len(ends))))
 
     codes, offsets = arrays.flat_lists(map_chunks(texts, number_chunks))
-    return list(numbers), codes, offsets
+    return distinct, codes, offsets
 
 
-def _match_block(texts: pa.Array, model: ToxicityModel, machine: Transducer) -> pa.StructArray:
+def match_block(texts: pa.Array, model: ToxicityModel, machine: Transducer) -> pa.StructArray:
+    """What `match_clauses` gives for some texts; `machine` is the transducer of the grammar."""
     tokens, codes, offsets = tokenize(texts)
     symbols = [model.symbol_of(token) for token in tokens]
-    # No path of the grammar reaches an attack without one of these, so other texts are done.
-    may_attack = np.array([own in (patterns.INSULT, patterns.HARM) for own, _ in symbols], bool)
+    kinds = np.array([kind for kind, _ in symbols], np.int8)[codes]
     clauses: list[list[float]] = [[] for _ in range(len(texts))]
-    for row in np.unique(offsets.searchsorted(np.flatnonzero(may_attack[codes]), "right") - 1):
-        own_codes = codes[offsets[row] : offsets[row + 1]].tolist()
-        clauses[row] += patterns.clause_scores(machine, (symbols[code] for code in own_codes))
+    for row, start, end in _suspect_sentences(kinds, offsets):
+        sentence = (symbols[code] for code in codes[start:end].tolist())
+        clauses[row] += patterns.clause_scores(machine, sentence)
     return pa.StructArray.from_arrays(
         [np.diff(offsets), pa.array(clauses, pa.list_(pa.float64()))], ["tokens", "clauses"]
     )
+
+
+def _suspect_sentences(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The text, start and end of each sentence with an insult or a word of harm.
+
+    No path of the grammar reaches an attack without one of these, and the end of a sentence leads
+    back to the first state. So the other sentences cannot change a score.
+    """
+    is_border = np.append(False, symbols == patterns.SENTENCE_END)
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    suspects = np.flatnonzero((symbols == patterns.INSULT) | (symbols == patterns.HARM))
+    closing = np.unique(borders.searchsorted(suspects, "right"))
+    starts, ends = borders[closing - 1], borders[closing]
+    rows = offsets.searchsorted(starts, "right") - 1
+    return zip(rows.tolist(), starts.tolist(), ends.tolist())

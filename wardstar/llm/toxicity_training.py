@@ -82,7 +82,7 @@ def _originals(examples: DataFrame) -> DataFrame:
     def sample_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, "text", BLOCK_BYTES):
             sets = shingles.shingle_sets(block["text"], SHINGLE_WORDS)
-            tokens = np.concatenate([shingles.signature(own)[:SAMPLED_SHINGLES] for own in sets])
+            tokens = np.concatenate([shingles.signature(own, SAMPLED_SHINGLES) for own in sets])
             doc_ids = np.repeat(block["doc_id"].to_numpy(), SAMPLED_SHINGLES)
             yield pa.record_batch({"doc_id": doc_ids, "token": tokens.astype(np.int64)})
 
