@@ -14,7 +14,7 @@ from tests.stars import assert_facts_as_defined, assert_is_star_of, keys_of
 from wardstar import plans
 from wardstar.operators.constraints import CheckFailed
 from wardstar.plans.bridges import BRIDGES
-from wardstar.plans.facts import FACT, REJECTS
+from wardstar.plans.facts import FACT, REJECTS, rejected_encounters
 from wardstar.schemas import SOURCE, STAR
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Tables, open_tables
@@ -166,3 +166,10 @@ def test_bridge_files_ascend_by_encounter_and_code(awkward_warehouse):
             keys = pq.ParquetFile(file).read(STAR[name].columns[1:3])
             order = list(zip(*keys.to_pydict().values()))
             assert order == sorted(order)
+
+
+def test_rejects_are_found_against_the_stored_patients_by_their_source_id(spark, tiny):
+    members = spark.createDataFrame([(2, 1), (1, 3)], "patient_key long, patient_id long")
+    rejected = rejected_encounters(open_tables(spark, tiny).replacing(patients=members))
+    expected = [(4, "patient"), (5, "patient"), (7, "provider_department")]
+    assert_same_rows(rejected.select("encounter_id", "reason"), expected)
