@@ -11,7 +11,7 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.hospital import at, eight_encounters, on
 from tests.stars import assert_facts_as_defined, assert_is_star_of, keys_of
-from wardstar import plans
+from wardstar import plans, streaming
 from wardstar.operators.constraints import CheckFailed
 from wardstar.plans.bridges import BRIDGES
 from wardstar.plans.facts import FACT, REJECTS, rejected_encounters
@@ -173,3 +173,15 @@ def test_rejects_are_found_against_the_stored_patients_by_their_source_id(spark,
     rejected = rejected_encounters(open_tables(spark, tiny).replacing(patients=members))
     expected = [(4, "patient"), (5, "patient"), (7, "provider_department")]
     assert_same_rows(rejected.select("encounter_id", "reason"), expected)
+
+
+def test_a_stream_quarantines_the_encounters_of_an_unknown_patient(spark, hospital, tmp_path):
+    rows = eight_encounters()
+    source = hospital(**rows | {"patients": rows["patients"][1:]})
+    inbox, store = tmp_path / "inbox", Store(spark)
+    open_tables(spark, source)["encounters"].write.parquet(str(inbox / "encounters"))
+    streaming.start_fact_append(store, open_tables(spark, source), str(inbox)).awaitTermination()
+    loaded = Store(spark, store.root)
+    assert set(keys_of(loaded, FACT)) == {4, 5, 6}
+    reasons = dict.fromkeys([1, 2, 3, 8], "patient") | {7: "provider_department"}
+    assert_same_rows(loaded[REJECTS].select("encounter_id", "reason"), reasons.items())
