@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import month_label, month_of
-from wardstar.operators.baskets import code_counts, frequent_code_pairs
+from wardstar.operators.baskets import frequent_code_pairs, paired_code_counts
 from wardstar.reports.shared import (
     claims_with_specialty,
     encounter_codes,
@@ -73,7 +73,8 @@ def approx_frequent_pairs(
     Pairs with a rare code are ruled out without being counted; the reported counts are exact.
     """
     tables = open_tables(spark, source)
-    diagnoses = code_counts(encounter_codes(tables, "icd10_code").dropna())
-    procedures = code_counts(encounter_codes(tables, "cpt_code").dropna())
+    diagnoses, procedures = paired_code_counts(
+        encounter_codes(tables, "icd10_code").dropna(), encounter_codes(tables, "cpt_code").dropna()
+    )
     pairs = frequent_code_pairs(diagnoses, of_known_encounters(procedures, tables), min_share)
     return pairs.withColumnsRenamed({"count": "approx_count", "total": "total_pairings"})
