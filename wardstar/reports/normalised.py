@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import RETURN_DAYS
 from wardstar.functions.dates import month_label, month_of
-from wardstar.operators.baskets import code_counts, code_pair_counts
+from wardstar.operators.baskets import code_pair_counts, paired_code_counts
 from wardstar.operators.sizing import gathered
 from wardstar.reports.shared import (
     Readmissions,
@@ -41,9 +41,10 @@ def source_diagnosis_procedure_pairs(spark: SparkSession, source: Location) -> D
     Rows are counted, not encounters: a diagnosis entered twice counts twice with each procedure.
     """
     tables, count = open_tables(spark, source), "number_of_visits_with_this_pair"
-    diagnoses = code_counts(encounter_codes(tables, "icd10_code"))
-    procedures = of_known_encounters(code_counts(encounter_codes(tables, "cpt_code")), tables)
-    pairs = code_pair_counts(diagnoses, procedures, count)
+    diagnoses, procedures = paired_code_counts(
+        encounter_codes(tables, "icd10_code"), encounter_codes(tables, "cpt_code")
+    )
+    pairs = code_pair_counts(diagnoses, of_known_encounters(procedures, tables), count)
     return pairs.orderBy(F.desc(count), "icd10_code", "cpt_code")
 
 
