@@ -8,9 +8,12 @@ from uuid import uuid4
 import pytest
 
 from tests.comparison import as_if_large, assert_matches_definition, assert_same_rows, settings
-from wardstar import reports
+from tests.hospital import eight_encounters
+from wardstar import plans, reports
 from wardstar.operators import baskets, sizing
+from wardstar.plans.facts import CHILDREN
 from wardstar.scratch import materialize
+from wardstar.sources.catalog import current_database
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,3 +55,12 @@ def test_pairs_are_formed_in_more_tasks_than_the_session_has_partitions(spark, a
         with recorded_stages(spark) as stages:
             assert_matches_definition(getattr(reports, name)(spark, awkward), name, awkward)
     assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords()) > 24
+
+
+def test_catalog_buckets_follow_the_rows_of_all_tables_that_share_them(spark, tiny, tmp_path):
+    rows = sum(len(eight_encounters()[name]) for name in ("encounters", *CHILDREN))
+    with patch.object(sizing, "TASK_ROWS", 2):
+        plans.catalog_databases_load(spark, tiny, str(tmp_path), prefix="sized")
+    for model, table in (("source", "billing"), ("star", "fact_encounters")):
+        details = spark.sql(f"DESCRIBE EXTENDED {current_database(spark, 'sized', model)}.{table}")
+        assert int(details.where("col_name = 'Num Buckets'").first()[1]) == (rows + 1) // 2 > 8

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import DEFAULT_LOAD_DATE
 from wardstar.operators.joins import union_all
+from wardstar.operators.sizing import tasks_needed
 from wardstar.plans.refresh import refresh
 from wardstar.schemas import SOURCE, STAR
 from wardstar.scratch import scratch_path
@@ -17,7 +18,6 @@ from wardstar.sources.catalog import create_database, name_current
 from wardstar.sources.store import Store
 from wardstar.sources.tables import CATALOG_PREFIX, Location, Tables, open_tables
 
-BUCKET_ENCOUNTERS = 20_000_000
 MIN_BUCKETS = 8
 
 
@@ -40,7 +40,9 @@ def catalog_databases_load(
     folder = folder or scratch_path(spark, "catalog")
     prefix = prefix or f"wardstar_{uuid4().hex[:12]}"
     given, built = open_tables(spark, source), Store(spark)
-    buckets = buckets or max(given["encounters"].count() // BUCKET_ENCOUNTERS, MIN_BUCKETS)
+    # One task joins the same bucket of all these tables, and cannot split it.
+    bucketed = [given[name] for name, table in SOURCE.items() if "encounter_id" in table.columns]
+    buckets = buckets or max(tasks_needed(*bucketed), MIN_BUCKETS)
     version = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:6]}"
     databases = {model: f"{prefix}_{model}_{version}" for model in ("source", "star")}
 
