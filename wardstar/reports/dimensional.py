@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.clinical import RETURN_DAYS
 from wardstar.functions.dates import month_name, month_of
 from wardstar.functions.money import total
-from wardstar.operators.baskets import code_counts, code_pair_counts
+from wardstar.operators.baskets import code_pair_counts, paired_code_counts
 from wardstar.operators.joins import lookup
 from wardstar.operators.sizing import gathered
 from wardstar.plans.star import open_star
@@ -42,9 +42,10 @@ def star_monthly_encounters_calendar(spark: SparkSession, star: Location) -> Dat
 def star_diagnosis_procedure_pairs(spark: SparkSession, star: Location) -> DataFrame:
     """Count how often each diagnosis and procedure code share a fact, from the bridges alone."""
     model = open_star(spark, star)
-    diagnoses = code_counts(model.diagnoses("icd10_code"))
-    procedures = model.of_facts(code_counts(model.procedures("cpt_code")))
-    pairs = code_pair_counts(diagnoses, procedures, "overlap_count")
+    diagnoses, procedures = paired_code_counts(
+        model.diagnoses("icd10_code"), model.procedures("cpt_code")
+    )
+    pairs = code_pair_counts(diagnoses, model.of_facts(procedures), "overlap_count")
     return pairs.orderBy(F.desc("overlap_count"), "icd10_code", "cpt_code")
 
 
