@@ -22,6 +22,7 @@ PAIR_REPORTS = [
     "source_diagnosis_procedure_pairs",
     "source_report_run",
     "star_diagnosis_procedure_pairs",
+    "star_report_run",
 ]
 
 
