@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import date_of_key
-from wardstar.operators.baskets import ceil_share, code_counts, frequent_sets
+from wardstar.operators.baskets import ceil_share, frequent_sets, paired_code_counts
 from wardstar.plans.star import open_star
 from wardstar.reports.shared import encounter_codes, of_known_encounters
 from wardstar.scratch import materialize
@@ -49,8 +49,9 @@ def procedure_timing(spark: SparkSession, star: Location) -> DataFrame:
 def top_pairs_per_specialty(spark: SparkSession, star: Location, *, top: int = 10) -> DataFrame:
     """Rank the diagnosis-procedure pairs that most facts of each specialty have."""
     model = open_star(spark, star)
-    diagnoses = code_counts(model.diagnoses("icd10_code").dropna())
-    procedures = code_counts(model.procedures("cpt_code").dropna())
+    diagnoses, procedures = paired_code_counts(
+        model.diagnoses("icd10_code").dropna(), model.procedures("cpt_code").dropna()
+    )
     pair = ["icd10_code", "cpt_code"]
     # Spark keeps each task's best rows per specialty before it shuffles for this window.
     ranking = Window.partitionBy("specialty_name").orderBy(F.desc("encounter_count"), *pair)
