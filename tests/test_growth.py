@@ -7,10 +7,17 @@ from uuid import uuid4
 
 import pytest
 
-from tests.comparison import as_if_large, assert_matches_definition, assert_same_rows, settings
+from tests.comparison import (
+    as_if_large,
+    assert_matches_definition,
+    assert_same_rows,
+    settings,
+    small_batches,
+)
 from tests.hospital import eight_encounters
 from wardstar import plans, reports
 from wardstar.operators import baskets, sizing
+from wardstar.operators.constraints import orphans
 from wardstar.plans.facts import CHILDREN
 from wardstar.scratch import materialize
 from wardstar.sources.catalog import current_database
@@ -42,6 +49,18 @@ def recorded_stages(spark):
     stages += map(metrics.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
 
 
+def rows_shuffled(stages):
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+@pytest.fixture
+def large(spark):
+    """60,000 stored rows, under a broadcast limit that only a few rows meet."""
+    rows = materialize(spark.range(60_000).selectExpr("id", "id DIV 2 AS parent", "hash(id) AS n"))
+    with small_batches(spark):
+        yield rows
+
+
 @pytest.mark.parametrize("group", ["id DIV 3", "IF(id % 2 = 0, 0, id)"], ids=["even", "hot"])
 def test_both_sides_of_a_pairing_get_the_tasks_that_their_rows_need(spark, group):
     tasks = 2 * spark.sparkContext.defaultParallelism
@@ -67,3 +86,19 @@ def test_catalog_buckets_follow_the_rows_of_all_tables_that_share_them(spark, ti
     for model, table in (("source", "billing"), ("star", "fact_encounters")):
         details = spark.sql(f"DESCRIBE EXTENDED {current_database(spark, 'sized', model)}.{table}")
         assert int(details.where("col_name = 'Num Buckets'").first()[1]) == (rows + 1) // 2 > 8
+
+
+def test_keys_are_checked_without_shuffling_the_rows(spark, large):
+    parents = {"parent": spark.range(30_000).where("id != 64")}
+    with recorded_stages(spark) as stages:
+        assert_same_rows(orphans(large, "id", parents), [(128, "parent", 64), (129, "parent", 64)])
+    assert rows_shuffled(stages) < 3_000
+
+
+def test_orphans_are_exact_for_keys_of_any_sign_and_size(spark, either_plan):
+    known, absent = [-(2**63), -64, 0, 63, 2**40], [-65, -1, 64, 2**40 + 32, 2**63 - 1]
+    rows = [(n, key, 1 if key == 0 else None) for n, key in enumerate([*absent, *known, None])]
+    parent = spark.createDataFrame(zip([*known, *known, None]), "id long")
+    children = spark.createDataFrame(rows, "id long, wide long, narrow int")
+    found = orphans(children, "id", {"wide": parent, "narrow": parent})
+    assert_same_rows(found, [*((n, "wide", key) for n, key in enumerate(absent)), (7, "narrow", 1)])
