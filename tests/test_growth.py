@@ -16,7 +16,7 @@ from tests.comparison import (
 )
 from tests.hospital import eight_encounters
 from wardstar import plans, reports
-from wardstar.operators import baskets, sizing
+from wardstar.operators import baskets, keys, sizing
 from wardstar.operators.constraints import orphans
 from wardstar.plans.facts import CHILDREN
 from wardstar.scratch import materialize
@@ -102,3 +102,12 @@ def test_orphans_are_exact_for_keys_of_any_sign_and_size(spark, either_plan):
     children = spark.createDataFrame(rows, "id long, wide long, narrow int")
     found = orphans(children, "id", {"wide": parent, "narrow": parent})
     assert_same_rows(found, [*((n, "wide", key) for n, key in enumerate(absent)), (7, "narrow", 1)])
+
+
+def test_joined_rows_are_numbered_without_joining_them_twice(spark, large):
+    slices = materialize(spark.range(30_000).selectExpr("id AS parent", "id DIV 5000 AS slice"))
+    numbered = keys.assign_keys_by_slice(large.join(slices, "parent"), "key", ["slice"], ["id"])
+    with recorded_stages(spark) as stages:
+        rows = numbered.collect()
+    assert sorted((row.key, row.id) for row in rows) == [(n + 1, n) for n in range(60_000)]
+    assert rows_shuffled(stages) < 151_000
