@@ -18,9 +18,12 @@ from tests.hospital import eight_encounters
 from wardstar import plans, reports
 from wardstar.operators import baskets, keys, sizing
 from wardstar.operators.constraints import orphans
-from wardstar.plans.facts import CHILDREN
+from wardstar.plans.bridges import BRIDGES
+from wardstar.plans.facts import CHILDREN, FACT_PARTITION
+from wardstar.schemas import STAR
 from wardstar.scratch import materialize
 from wardstar.sources.catalog import current_database
+from wardstar.sources.store import Store
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -111,3 +114,15 @@ def test_joined_rows_are_numbered_without_joining_them_twice(spark, large):
         rows = numbered.collect()
     assert sorted((row.key, row.id) for row in rows) == [(n + 1, n) for n in range(60_000)]
     assert rows_shuffled(stages) < 151_000
+
+
+def test_the_layout_of_the_bridges_is_counted_in_one_shuffle(spark, tiny, large):
+    store = Store(spark)
+    for name in BRIDGES:
+        links = large.selectExpr("n", "parent", "id % 7", "'2024-01'")
+        store.replace(name, links.toDF(*STAR[name].columns[:3], FACT_PARTITION))
+    store.publish()
+    with recorded_stages(spark) as stages:
+        layout = plans.bridge_encounter_layout(spark, tiny, store.root)
+        assert_same_rows(layout, [(name, "2024-01", 60_000, 30_000, 60_000) for name in BRIDGES])
+    assert rows_shuffled(stages) < 125_000
