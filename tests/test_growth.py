@@ -16,7 +16,7 @@ from tests.comparison import (
 )
 from tests.hospital import eight_encounters
 from wardstar import plans, reports
-from wardstar.operators import baskets, keys, sizing
+from wardstar.operators import baskets, joins, keys, sizing
 from wardstar.operators.constraints import orphans
 from wardstar.plans.bridges import BRIDGES
 from wardstar.plans.facts import CHILDREN, FACT_PARTITION
@@ -126,3 +126,10 @@ def test_the_layout_of_the_bridges_is_counted_in_one_shuffle(spark, tiny, large)
         layout = plans.bridge_encounter_layout(spark, tiny, store.root)
         assert_same_rows(layout, [(name, "2024-01", 60_000, 30_000, 60_000) for name in BRIDGES])
     assert rows_shuffled(stages) < 125_000
+
+
+def test_a_scattered_batch_too_large_to_broadcast_still_narrows_a_table(large):
+    wanted = joins.KeyFilter(large.where("id % 20 = 0"), "id")
+    kept = {row.id for row in wanted.candidates(large).collect()}
+    assert kept >= set(range(0, 60_000, 20))
+    assert len(kept) < 5_000
