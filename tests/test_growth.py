@@ -17,6 +17,7 @@ from tests.comparison import (
 from tests.hospital import eight_encounters
 from wardstar import plans, reports
 from wardstar.operators import baskets, joins, keys, sizing
+from wardstar.operators.changes import overlaid
 from wardstar.operators.constraints import orphans
 from wardstar.plans.bridges import BRIDGES
 from wardstar.plans.facts import CHILDREN, FACT_PARTITION
@@ -133,3 +134,17 @@ def test_a_scattered_batch_too_large_to_broadcast_still_narrows_a_table(large):
     kept = {row.id for row in wanted.candidates(large).collect()}
     assert kept >= set(range(0, 60_000, 20))
     assert len(kept) < 5_000
+
+
+def test_changes_are_laid_over_a_table_without_shuffling_its_other_rows(spark, large):
+    changes = large.where("id % 20 = 0").selectExpr("id", "-1L AS parent", "n")
+    with recorded_stages(spark) as stages:
+        rows = overlaid(large, changes, ["n"]).select("id", "parent").collect()
+    assert sorted(rows) == [(n, n // 2 if n % 20 else -1) for n in range(60_000)]
+    assert rows_shuffled(stages) < 20_000
+
+
+def test_an_overfull_sieve_loses_no_row(large):
+    with patch.object(joins, "MAX_WORDS", 64):
+        wanted = joins.KeyFilter(large.where("id % 20 = 0"), "id")
+        assert (wanted.matching(large).count(), wanted.others(large).count()) == (3_000, 57_000)

@@ -13,7 +13,7 @@ from wardstar.functions.dates import month_label, month_of
 from wardstar.functions.money import as_total, total
 from wardstar.operators.joins import lookup, union_all
 from wardstar.plans.extracts import later_extract
-from wardstar.plans.facts import NATURAL_COLUMNS, replace_facts
+from wardstar.plans.facts import FACT, NATURAL_COLUMNS, replace_facts
 from wardstar.plans.nightly import with_applied_feeds
 from wardstar.plans.star import DerivedStar, Star, open_star
 from wardstar.reports.shared import Readmissions, claims_with_specialty
@@ -106,25 +106,40 @@ def reconcile_facts(
         tables = later_extract(tables)
     tables = with_applied_feeds(store, tables)
 
-    held, due = (star.facts(*NATURAL_COLUMNS) for star in (Star(store), DerivedStar(tables)))
-    value_types = due.select(*NATURAL_COLUMNS).schema.toNullable()
-
-    def contents(facts: DataFrame, name: str) -> DataFrame:
-        # As a struct, the month of undated facts joins like any other.
-        filed = F.struct(month_of("encounter_date").alias("month")).alias("filed")
-        values = F.struct(*NATURAL_COLUMNS).cast(value_types).alias(name)
-        return facts.select("encounter_id", filed, values)
+    compared = [column for column in NATURAL_COLUMNS[1:] if column != "patient_id"]
+    held = Star(store).facts("encounter_id", "patient_key", *compared)
+    due = DerivedStar(tables).facts("encounter_id", "patient_id", *compared)
+    values, value_types = F.struct(*compared), due.select(*compared).schema.toNullable()
+    held = held.select("encounter_id", "patient_key", values.alias("stored"))
+    due = due.select(F.col("encounter_id").alias("due_id"), "patient_id", values.alias("expected"))
 
     stored, expected = F.col("stored"), F.col("expected")
+    filed, belongs = (month_of(side["encounter_date"]) for side in (stored, expected))
+    # An equality would become a join key, and shuffle the expected facts once more.
+    same_month = F.struct(filed).between(F.struct(belongs), F.struct(belongs))
+    paired = held.join(due, (F.col("encounter_id") == F.col("due_id")) & same_month, "full").select(
+        F.coalesce("encounter_id", "due_id").alias("encounter_id"),
+        F.coalesce(filed, belongs).alias("month"),
+        # No member has a negative key; a null would gather all missing facts in one task.
+        F.coalesce("patient_key", -1 - F.pmod(F.hash("due_id"), F.lit(2**30))).alias("patient_key"),
+        "patient_id",
+        expected.isNotNull().alias("is_due"),
+        (stored.cast(value_types) != expected.cast(value_types)).alias("differs"),
+    )
+    # Patients are looked up last, when the rows are narrow.
+    members = store["dim_patient"].select("patient_key", F.col("patient_id").alias("member"))
+    members = members.withColumn("is_stored", F.lit(True))
+    is_stored, is_due = F.col("is_stored").isNotNull(), F.col("is_due")
+    differs = F.col("differs") | ~F.col("member").eqNullSafe(F.col("patient_id"))
     return (
-        contents(held, "stored")
-        .join(contents(due, "expected"), ["encounter_id", "filed"], "full")
-        .groupBy("filed.month")
+        lookup(paired, members, "patient_key", "left", sample_from=store[FACT])
+        .where(is_stored | is_due)
+        .groupBy("month")
         .agg(
-            F.count(stored).alias("stored_facts"),
-            F.count_if(stored.isNull()).alias("missing_facts"),
-            F.count_if(expected.isNull()).alias("surplus_facts"),
-            F.count_if(stored != expected).alias("changed_facts"),
+            F.count_if(is_stored).alias("stored_facts"),
+            F.count_if(~is_stored).alias("missing_facts"),
+            F.count_if(~is_due).alias("surplus_facts"),
+            F.count_if(is_stored & is_due & differs).alias("changed_facts"),
         )
         .withColumn("month", month_label("month"))
     )
