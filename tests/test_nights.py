@@ -13,8 +13,10 @@ from tests.hospital import at, eight_encounters, on
 from tests.stars import assert_facts_as_defined, assert_is_star_of, keys_of
 from wardstar import plans, streaming
 from wardstar.operators.constraints import CheckFailed
+from wardstar.operators.joins import KeyFilter
 from wardstar.plans.bridges import BRIDGES
 from wardstar.plans.facts import FACT, REJECTS, rejected_encounters
+from wardstar.plans.restatement import restate_warehouse
 from wardstar.schemas import SOURCE, STAR
 from wardstar.sources.store import Store
 from wardstar.sources.tables import Tables, open_tables
@@ -185,3 +187,10 @@ def test_a_stream_quarantines_the_encounters_of_an_unknown_patient(spark, hospit
     assert set(keys_of(loaded, FACT)) == {4, 5, 6}
     reasons = dict.fromkeys([1, 2, 3, 8], "patient") | {7: "provider_department"}
     assert_same_rows(loaded[REJECTS].select("encounter_id", "reason"), reasons.items())
+
+
+def test_a_whole_extract_is_compared_with_the_bridges_without_narrowing_them(spark, tiny, root):
+    with patch.object(KeyFilter, "matching", autospec=True, side_effect=KeyFilter.matching) as spy:
+        restate_warehouse(open_tables(spark, tiny), Store(spark, root))
+    assert not any("bridge_id" in call.args[1].columns for call in spy.call_args_list)
+    assert keys_of(Store(spark, root), FACT) == FIRST_KEYS
