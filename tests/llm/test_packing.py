@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,7 +16,12 @@ from tokenizers import Tokenizer
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, odd_documents, prose
 from wardstar.llm.jobs import tokenizer_file
-from wardstar.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
+from wardstar.llm.packing import (
+    TextEncoder,
+    assemble_sequences,
+    first_fit_decreasing,
+    pack_documents,
+)
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -83,3 +90,21 @@ def test_sequences_are_assembled_and_padded(spark):
 def test_no_rows_or_no_text(spark, rows):
     pieces = pack_documents(documents_of(spark, rows), tokenizer_file(BYTE_LEVEL))
     assert_same_rows(pieces.drop("sequence_id", "offset"), expected_pieces(rows, BYTE_LEVEL, 1024))
+
+
+def test_a_word_is_tokenised_once_whatever_clings_to_it():
+    encoder = TextEncoder(Tokenizer.from_file(tokenizer_file(BYTE_LEVEL)).to_str())
+    with patch.object(encoder, "_ids", side_effect=encoder._ids) as spy:
+        encoder.encode(pa.array(["a ward ward, ward. ward!\nNext ward?"]))
+    assert "".join(call.args[0] for call in spy.call_args_list).count("ward") == 1
+
+
+def test_cutting_texts_into_words_changes_no_id():
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL)), random.Random(0)
+    encoder = TextEncoder(tokenizer.to_str())
+    # Noise made up for the test, from the characters that decide where a text is split.
+    parts = [*"   \n\n\n\t\r\x1c\xa0''.,(@[`{_1sdtZé中", "ll", "re", "the"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(40)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected

@@ -22,10 +22,29 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_safe
 
 
-def map_chunks(texts: pa.Array, tokenize: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Further safe cuts, which part words from the signs and line breaks that cling to them.
+
+    They lie where ASCII letters give way to other ASCII, and after a line break that has printable
+    ASCII on both sides.
+    """
+    lowered = data | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_printable = (data > 0x20) & (data < 0x7F)
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_safe[2:-1] |= (data[1:-1] == 0x0A) & is_printable[:-2] & is_printable[2:]
+    return is_safe
+
+
+def map_chunks(
+    texts: pa.Array,
+    tokenize: Callable[[pa.Array], pa.ListArray],
+    find_cuts: Callable[[np.ndarray], np.ndarray] = safe_cuts,
+) -> pa.ListArray:
     """For each text, what `tokenize` makes of its chunks between safe cuts, end to end."""
     data, offsets = flat_bytes(texts)
-    is_cut = safe_cuts(data)
+    is_cut = find_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binary_array(data, cuts).view(pa.string())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardstar.llm import arrays
-from wardstar.llm.chunks import map_chunks, safe_cuts
+from wardstar.llm.chunks import map_chunks, safe_cuts, word_cuts
 from wardstar.llm.corpus import texts_of
 
 PIECES = (
@@ -63,7 +64,7 @@ def pack_documents(
     definition = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, used = TextEncoder(definition.value), 0
+        encoder, used = _encoder(definition.value), 0
         for group in arrays.blocks(batches, "text", group_bytes):
             first_id = group["lane"][0].as_py() * SEQUENCES_PER_LANE + used
             ids = encoder.encode(group["text"])
@@ -148,10 +149,15 @@ class TextEncoder:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        return map_chunks(chunks, self._encode_words, word_cuts)
+
+    def _encode_words(self, chunks: pa.Array) -> pa.ListArray:
         # The tokenizer is fastest on many chunks in one text, so they stay joined where it is safe.
         data, offsets = arrays.flat_bytes(chunks)
         is_cut = ~safe_cuts(data)[offsets]
         is_cut[::CHUNKS_PER_CALL] = True
+        # A lone space would lose the neighbour that makes it safe to join.
+        is_cut[:-1] |= np.diff(offsets) == 1
         joined = arrays.binary_array(data, offsets[is_cut]).view(pa.string())
         ids = np.concatenate([self._ids(text) for text in joined.to_pylist() or [""]])
         token_offsets = arrays.offsets_of(self._token_bytes[ids])
@@ -162,6 +168,12 @@ class TextEncoder:
         return np.array(encoding.ids, np.int32)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder serves all tasks of a Python worker, as reading a definition is slow."""
+    return TextEncoder(definition)
+
+
 def _pack_group(
     doc_ids: pa.Array, token_lists: pa.ListArray, capacity: int, end_id: int, first_id: int
 ) -> tuple[pa.RecordBatch, int]:
