@@ -14,17 +14,21 @@ from tests.comparison import (
     settings,
     small_batches,
 )
-from tests.hospital import eight_encounters
+from tests.hospital import at, eight_encounters, on
+from tests.stars import assert_is_star_of
 from wardstar import plans, reports
-from wardstar.operators import baskets, joins, keys, sizing
+from wardstar.functions.clinical import DEFAULT_LOAD_DATE
+from wardstar.operators import baskets, joins, keys, scans, sizing
 from wardstar.operators.changes import overlaid
 from wardstar.operators.constraints import orphans
-from wardstar.plans.bridges import BRIDGES
-from wardstar.plans.facts import CHILDREN, FACT_PARTITION
+from wardstar.plans.bridges import BRIDGES, append_links
+from wardstar.plans.facts import CHILDREN, FACT, FACT_PARTITION, append_facts
+from wardstar.plans.refresh import refresh_stages
 from wardstar.schemas import STAR
 from wardstar.scratch import materialize
 from wardstar.sources.catalog import current_database
 from wardstar.sources.store import Store
+from wardstar.sources.tables import open_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -57,6 +61,10 @@ def rows_shuffled(stages):
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def most_rows_per_task(stages):
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+
+
 @pytest.fixture
 def large(spark):
     """60,000 stored rows, under a broadcast limit that only a few rows meet."""
@@ -83,6 +91,41 @@ def test_pairs_are_formed_in_more_tasks_than_the_session_has_partitions(spark, a
     assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords()) > 24
 
 
+def test_the_star_is_joined_and_numbered_in_tasks_of_bounded_size(spark, hospital):
+    ids, day = range(1, 1_001), "2024-01-05"
+    grown = {
+        "encounters": [(n, n % 3 + 1, 1, "ER", at(day), None, 1) for n in ids],
+        "encounter_diagnoses": [(n, n, 1, 1) for n in ids],
+        "encounter_procedures": [(n, n, 1, on(day)) for n in ids],
+        "billing": [(n, n, *eight_encounters()["billing"][0][2:]) for n in ids],
+    }
+    source, store = open_tables(spark, hospital(**eight_encounters() | grown)), Store(spark)
+    next(refresh_stages(store, source, DEFAULT_LOAD_DATE))
+    one_partition = NO_BROADCASTS | {"spark.sql.shuffle.partitions": "1"}
+    with settings(spark, one_partition), patch.multiple(sizing, TASK_ROWS=400, MIN_PIECE_ROWS=20):
+        with recorded_stages(spark) as stages:
+            facts = append_facts(store, source)
+            append_links(store, source, facts, BRIDGES)
+    assert most_rows_per_task(stages) <= 400
+    for name in (FACT, *BRIDGES):
+        assert_same_rows(store[name].select(STAR[name].key), zip(ids))
+    assert_is_star_of(store, source)
+
+
+@pytest.mark.parametrize("size, shuffles", [(3, 1), (60_000, 2)], ids=["even", "hot"])
+def test_chained_scans_stay_in_the_tasks_that_their_rows_need(spark, large, size, shuffles):
+    rows = large.selectExpr("id", f"id DIV {size} AS visit")
+    with patch.multiple(sizing, TASK_ROWS=6_000, MIN_PIECE_ROWS=20):
+        timeline = scans.ordered(rows, ["id"], ["visit"]).scan(place=scans.running_count())
+        scanned = timeline.scan_backwards(last=scans.running_max("place")).rows
+    with recorded_stages(spark) as stages:
+        found = scanned.select("id", "place", "last").collect()
+    assert sorted(found) == [(n, n % size + 1, size) for n in range(60_000)]
+    assert most_rows_per_task(stages) <= 1_500
+    # A hot group passes through the first scan once more, to sum up its slices for the second.
+    assert rows_shuffled(stages) < shuffles * 61_000
+
+
 def test_catalog_buckets_follow_the_rows_of_all_tables_that_share_them(spark, tiny, tmp_path):
     rows = sum(len(eight_encounters()[name]) for name in ("encounters", *CHILDREN))
     with patch.object(sizing, "TASK_ROWS", 2):
