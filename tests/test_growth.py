@@ -1,11 +1,12 @@
 """Larger tables get more tasks rather than larger ones, and no row is shuffled without need."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.comparison import (
     as_if_large,
@@ -54,7 +55,18 @@ def recorded_stages(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(metrics.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    stages += {stage.stageId(): stage for job in jobs for stage in stages_of(job, metrics)}.values()
+
+
+def stages_of(job, metrics):
+    """A long session forgets skipped stages at once. Every stage that ran must still be known."""
+    known = []
+    for stage in job.stageIds:
+        with suppress(Py4JJavaError):
+            known.append(metrics.lastStageAttempt(stage))
+    completed = sum(stage.status().name() == "COMPLETE" for stage in known)
+    assert completed >= metrics.job(job.jobId).numCompletedStages()
+    return known
 
 
 def rows_shuffled(stages):
